@@ -62,20 +62,25 @@ def session_fields_with_variant(raw: DataFrame, extra: list[str] | None = None)
     return parsed.select(*[typed(f) for f in SESSION_FIELDS], *lineage, _V)
 
 
-def flatten_hits(raw: DataFrame) -> DataFrame:
+def _session_field(name: str) -> Field:
+    return next(f for f in SESSION_FIELDS if f.name == name)
+
+
+def flatten_hits(raw: DataFrame, parent_date: bool = False) -> DataFrame:
     """One typed row per element of each record's ``hits_sample`` array.
 
     Records whose hits_sample is absent, null, not an array or empty give no
     rows (an inner unnest).  Non-object elements give a row of NULL hit fields.
-    Carries ``position`` and the parent's ``ingest_seq`` for ordering.
+    Carries ``position`` and the parent's ``ingest_seq`` for ordering, and the
+    parent's typed ``date`` when ``parent_date`` is set.
     """
     lineage = ["record_id", "load_timestamp", "source_endpoint", "ingest_seq"]
     parsed = with_parsed(raw, lineage)
-    fv = next(f for f in SESSION_FIELDS if f.name == "fullVisitorId")
-    vid = next(f for f in SESSION_FIELDS if f.name == "visitId")
+    parent = [typed(_session_field("fullVisitorId")), typed(_session_field("visitId"))]
+    if parent_date:
+        parent.append(typed(_session_field("date")))
     exploded = parsed.select(
-        typed(fv),
-        typed(vid),
+        *parent,
         *lineage,
         F.posexplode(json_array(F.col(_V), HITS_ARRAY)).alias("position", "_h"),
     )
@@ -85,6 +90,7 @@ def flatten_hits(raw: DataFrame) -> DataFrame:
         *[typed(f, "_h") for f in HIT_FIELDS],
         F.col("position").cast("bigint").alias("position"),
         *lineage,
+        *(["date"] if parent_date else []),
     )
 
 
