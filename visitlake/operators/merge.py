@@ -24,6 +24,7 @@ def upsert(
     source: DataFrame,
     keys: Sequence[str],
     scope: str | None = None,
+    touched_only: bool = False,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``; returns the whole target after it.
 
@@ -36,7 +37,8 @@ def upsert(
     cannot match and skip the join entirely; on a table partitioned by that
     column the join side reads only the touched partitions.  The set of
     distinct scope values is bounded by the calendar span of the batch, not
-    its size, which is what makes broadcasting it safe.
+    its size, which is what makes broadcasting it safe.  ``touched_only``
+    returns only the rows of touched scopes (for a partition overwrite).
     """
     cols = target.columns
     src = source.select(*cols)
@@ -62,11 +64,40 @@ def upsert(
         ]
     )
     out = merged.unionByName(t_null).unionByName(s_null)
-    if untouched is not None:
+    if untouched is not None and not touched_only:
         out = out.unionByName(untouched)
     return out
 
 
+def upsert_table(
+    spark: SparkSession,
+    path: str,
+    source: DataFrame,
+    keys: Sequence[str],
+    partition_by: str | None = None,
+    required: Sequence[str] = (),
+    table: str = "mart",
+) -> int:
+    """Upsert ``source`` into the Parquet table at ``path`` in place.
+
+    With ``partition_by`` (a key column, such as the session date) the table
+    is stored partitioned by it and only the partitions the source touches
+    are read for the join and rewritten; the rest of the table is not
+    touched.  A missing table is created from the source.  Returns the rows
+    written.
+    """
+    parts = [partition_by] if partition_by else []
+    others = [k for k in keys if k != partition_by]
+    if not path_exists(spark, path):
+        guarded = require_not_null(source, required, table)
+        return replace_table(spark, guarded, path, parts, cluster_by=others, reads_target=False)
+    target = spark.read.parquet(path).select(*source.columns)
+    if partition_by:
+        merged = upsert(target, source, keys, scope=partition_by, touched_only=True)
+        return replace_table(spark, require_not_null(merged, required, table), path, parts, dynamic=True, cluster_by=others)
+    return replace_table(spark, require_not_null(upsert(target, source, keys), required, table), path)
+
+
 def require_not_null(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
     """Fail the write if a required column holds NULL (Parquet has no NOT NULL)."""
 
@@ -97,28 +128,41 @@ def replace_table(
     path: str,
     partition_by: Sequence[str] = (),
     dynamic: bool = False,
+    cluster_by: Sequence[str] = (),
+    reads_target: bool = True,
 ) -> int:
     """Replace the table at ``path`` with ``df``, which may read ``path`` itself.
 
-    ``df`` is first written in full to a staging folder beside the table; any
-    failure there (a NULL-key guard, a lost job) leaves the table untouched.
-    Only then is the table overwritten from the staged copy, and the staging
-    folder made here is removed.  With ``dynamic`` only the partitions present
-    in ``df`` are replaced.  Returns the number of rows written.
+    When ``reads_target`` is set, ``df`` is first written in full to a
+    staging folder beside the table; any failure there (a NULL-key guard, a
+    lost job) leaves the table untouched.  Only then is the table overwritten
+    from the staged copy, and the staging folder made here is removed.  With
+    ``dynamic`` only the partitions present in ``df`` are replaced.
+
+    Partitioned writes are range-partitioned on the partition columns and
+    ``cluster_by`` first: a small partition lands in one file, while a
+    partition holding a large share of the rows is split over many tasks.
+    Returns the number of rows written.
     """
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
+        df = df.repartitionByRange(*partition_by, *cluster_by)
+
+    def write(frame: DataFrame, target: str, mode_dynamic: bool) -> None:
+        w = frame.write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        if mode_dynamic:
+            w = w.option("partitionOverwriteMode", "dynamic")
+        w.parquet(target)
+
+    if not reads_target:
+        write(df, path, dynamic)
+        return spark.read.parquet(path).count() if not dynamic else df.count()
+    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
+    write(df, staging, False)
     staged = spark.read.parquet(staging)
     rows = staged.count()
-    out = staged.write.mode("overwrite")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    if dynamic:
-        out = out.option("partitionOverwriteMode", "dynamic")
-    out.parquet(path)
+    write(staged, path, dynamic)
     _fs_delete(spark, staging)
     return rows
 
