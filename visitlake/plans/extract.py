@@ -21,7 +21,8 @@ from visitlake.operators.merge import replace_table
 from visitlake.session import new_run_folder
 from visitlake.sources.feed_pages import read_feed_records
 from visitlake.sources.landing import read_envelopes, write_landing
-from visitlake.sources.tables import read_table
+from visitlake.sources import live_feed
+from visitlake.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -237,3 +238,30 @@ def load_landing_to_raw_tables(spark: SparkSession, files: DataFrame, out: str)
         counts[table] = replace_table(spark, part, f"{out}/raw/{table}")
     read_envelopes(files)[1].write.mode("append").parquet(f"{out}/quarantine/landing_files")
     return counts
+
+
+# ------------------------------------------------------------- live feed
+def live_feed_source(spark: SparkSession, base: str, start_date=None, end_date=None) -> DataFrame:
+    """The session feed read through the paginated data source, one task per day.
+
+    Here the source replays the responses captured in ``feed_pages`` (no
+    network); the days default to the span of the captured session requests.
+    """
+    pages = read_table(spark, base, "feed_pages")
+    if start_date is None or end_date is None:
+        day = to_compact_date(_param(F.col("params"), "date"))
+        span = session_sequences(pages).agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+        start_date = start_date or span["lo"]
+        end_date = end_date or span["hi"]
+    if start_date is None:
+        return spark.createDataFrame([], live_feed.SCHEMA)
+    return live_feed.read_feed(
+        spark,
+        endpoint=SESSIONS_ENDPOINT,
+        start_date=str(start_date),
+        end_date=str(end_date),
+        transport="capture",
+        capture_path=table_path(base, "feed_pages"),
+        pause=0,
+        on_error="skip",
+    )
