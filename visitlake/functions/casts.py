@@ -42,3 +42,38 @@ def to_iso_date(text: Column) -> Column:
 def null_placeholder(text: Column) -> Column:
     """NULL for the exact placeholder text; near variants are kept unchanged."""
     return F.nullif(text, F.lit(PLACEHOLDER))
+
+
+# The same rules as SQL text, for building wide projections in one call.
+def _q(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def int_rule_sql(x: str) -> str:
+    return f"CASE WHEN {x} RLIKE {_q(_INT_TEXT)} THEN try_cast({x} AS BIGINT) END"
+
+
+def bool_rule_sql(x: str) -> str:
+    return f"CASE lower({x}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def compact_date_sql(x: str) -> str:
+    return f"CASE WHEN {x} RLIKE {_q(_COMPACT_DATE_TEXT)} THEN try_to_date({x}, 'yyyyMMdd') END"
+
+
+def iso_date_sql(x: str) -> str:
+    return f"CASE WHEN {x} RLIKE {_q(_ISO_DATE_TEXT)} THEN try_to_date({x}, 'yyyy-M-d') END"
+
+
+def placeholder_sql(x: str) -> str:
+    return f"nullif({x}, {_q(PLACEHOLDER)})"
+
+
+RULE_SQL = {
+    "text": lambda x: x,
+    "geo": placeholder_sql,
+    "int": int_rule_sql,
+    "bool": bool_rule_sql,
+    "compact_date": compact_date_sql,
+    "iso_date": iso_date_sql,
+}

@@ -30,6 +30,22 @@ def json_text(v: Column | str, path: str = "$") -> Column:
     return F.when(~looks_nested, s).when(~is_container, s)
 
 
+def json_raw_text(v: Column | str, path: str = "$") -> Column:
+    """Text of the value at ``path`` before the container test (objects as JSON)."""
+    return F.try_variant_get(v, path, "string")
+
+
+def scalar_only(text: Column, v: Column | str, path: str) -> Column:
+    """``text`` unless the value at ``path`` is an object or array.
+
+    Only texts that start like a container pay for the variant type lookup.
+    """
+    looks_nested = text.startswith("{") | text.startswith("[")
+    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    return F.when(~looks_nested, text).when(~is_container, text)
+
+
 def json_array(v: Column | str, path: str) -> Column:
     """Elements of the JSON array at ``path`` as ``array<variant>``.
 
@@ -37,3 +53,21 @@ def json_array(v: Column | str, path: str) -> Column:
     ``explode`` of it yields no rows, as a lateral unnest would.
     """
     return F.try_variant_get(v, path, "array<variant>")
+
+
+def _q(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def raw_text_sql(v: str, path: str) -> str:
+    """SQL for :func:`json_raw_text`."""
+    return f"try_variant_get({v}, {_q(path)}, 'string')"
+
+
+def scalar_only_sql(text: str, v: str, path: str) -> str:
+    """SQL for :func:`scalar_only`."""
+    kind = f"schema_of_variant(try_variant_get({v}, {_q(path)}, 'variant'))"
+    return (
+        f"CASE WHEN NOT (startswith({text}, '{{') OR startswith({text}, '[')) THEN {text} "
+        f"WHEN NOT (startswith({kind}, 'OBJECT') OR startswith({kind}, 'ARRAY')) THEN {text} END"
+    )

@@ -18,13 +18,14 @@ from visitlake.entities import (
     Field,
 )
 from visitlake.functions.casts import (
+    RULE_SQL,
     null_placeholder,
     to_bool_rule,
     to_compact_date,
     to_int_rule,
     to_iso_date,
 )
-from visitlake.functions.json import json_array, json_text, parse_json
+from visitlake.functions.json import json_array, json_text, parse_json, raw_text_sql, scalar_only_sql
 
 _V = "_v"
 
@@ -43,23 +44,57 @@ def typed(field: Field, v: Column | str = _V) -> Column:
     return _RULES[field.rule](json_text(v, field.path)).cast(field.spark_type).alias(field.name)
 
 
+def typed_columns(df: DataFrame, fields, keep: list[str], v: str = _V) -> DataFrame:
+    """``fields`` typed from variant column ``v``, plus ``keep``.
+
+    The text of every field is read in one projection and typed in the next,
+    so a rule that looks at its text twice (a pattern test, then a cast) does
+    not read the variant twice.
+    """
+    kept = [f"`{c}`" for c in keep]
+    raw_texts = df.selectExpr(*kept, f"`{v}`", *[f"{raw_text_sql(v, f.path)} AS `_r_{f.name}`" for f in fields])
+    texts = raw_texts.selectExpr(
+        *kept, *[f"{scalar_only_sql(f'`_r_{f.name}`', v, f.path)} AS `_t_{f.name}`" for f in fields]
+    )
+    return texts.selectExpr(
+        *[f"CAST({RULE_SQL[f.rule](f'`_t_{f.name}`')} AS {f.spark_type.simpleString()}) AS `{f.name}`" for f in fields],
+        *kept,
+    )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over every core before CPU-heavy parsing.
+
+    A scan yields at most one task per Parquet row group, so a table stored
+    as a few large files can leave most of the cluster idle while JSON is
+    parsed.  When the input is read from fewer files than the default
+    parallelism it is redistributed round-robin; a large table, stored as
+    many files, is left as it is and parsed where it is read.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if 0 < len(files) < target:
+        return df.repartition(target)
+    return df
+
+
 def with_parsed(raw: DataFrame, keep: list[str], text_col: str = "raw_json") -> DataFrame:
     """``keep`` columns plus ``_v``, the record parsed once into a variant."""
-    return raw.select(*keep, F.explode(F.array(parse_json(F.col(text_col)))).alias(_V))
+    return spread(raw).select(*keep, F.explode(F.array(parse_json(F.col(text_col)))).alias(_V))
 
 
 def flatten_sessions(raw: DataFrame) -> DataFrame:
     """One typed row per raw session record: the 20 session columns, lineage, ingest_seq."""
     lineage = ["record_id", "load_timestamp", "source_endpoint", "ingest_seq"]
-    parsed = with_parsed(raw, lineage)
-    return parsed.select(*[typed(f) for f in SESSION_FIELDS], *lineage)
+    return typed_columns(with_parsed(raw, lineage), SESSION_FIELDS, lineage)
 
 
 def session_fields_with_variant(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Flattened session columns plus the parsed record ``_v`` for further paths."""
     lineage = ["record_id", "load_timestamp", "source_endpoint", "ingest_seq"] + list(extra or [])
-    parsed = with_parsed(raw, lineage)
-    return parsed.select(*[typed(f) for f in SESSION_FIELDS], *lineage, _V)
+    return typed_columns(with_parsed(raw, lineage), SESSION_FIELDS, [*lineage, _V])
 
 
 def _session_field(name: str) -> Field:
@@ -84,10 +119,12 @@ def flatten_hits(raw: DataFrame, parent_date: bool = False) -> DataFrame:
         *lineage,
         F.posexplode(json_array(F.col(_V), HITS_ARRAY)).alias("position", "_h"),
     )
-    return exploded.select(
+    keep = ["fullVisitorId", "visitId", "position", *lineage, *(["date"] if parent_date else [])]
+    hits = typed_columns(exploded, HIT_FIELDS, keep, "_h")
+    return hits.select(
         "fullVisitorId",
         "visitId",
-        *[typed(f, "_h") for f in HIT_FIELDS],
+        *[f.name for f in HIT_FIELDS],
         F.col("position").cast("bigint").alias("position"),
         *lineage,
         *(["date"] if parent_date else []),
@@ -97,5 +134,4 @@ def flatten_hits(raw: DataFrame, parent_date: bool = False) -> DataFrame:
 def flatten_daily_visits(raw: DataFrame) -> DataFrame:
     """Typed ``visit_date`` and ``total_visits`` per raw daily record, with lineage."""
     lineage = ["record_id", "load_timestamp", "source_endpoint", "ingest_seq"]
-    parsed = with_parsed(raw, lineage)
-    return parsed.select(*[typed(f) for f in DAILY_FIELDS], *lineage)
+    return typed_columns(with_parsed(raw, lineage), DAILY_FIELDS, lineage)

@@ -165,9 +165,9 @@ def feed_chain_failures(spark: SparkSession, base: str) -> DataFrame:
         "params",
         F.col("stop_page").alias("pages_read"),
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        F.col("ignored_pages").cast("bigint"),
+        F.col("ignored_pages").cast("bigint").alias("ignored_pages"),
         "outcome",
-        F.col("bad_status").cast("bigint"),
+        F.col("bad_status").cast("bigint").alias("bad_status"),
     )
 
 

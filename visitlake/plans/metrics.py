@@ -321,7 +321,7 @@ def approx_pageview_quantiles(spark: SparkSession, base: str, accuracy: int = 10
     g = _sessions(spark, base).groupBy("channelGrouping").agg(F.count("pageviews").alias("n"), q.alias("_q"))
     return g.select(
         "channelGrouping",
-        F.col("n").cast("bigint"),
+        F.col("n").cast("bigint").alias("n"),
         *[F.col("_q")[i].cast("bigint").alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
     )
 

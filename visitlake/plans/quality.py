@@ -46,7 +46,7 @@ def null_counts(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
         F.lit(table).alias("table_name"),
         _rows_of([(c, F.col(c)) for c in cols], ("column_name", "violations")).alias("_r"),
         "total",
-    ).select("table_name", "_r.column_name", F.col("_r.violations").cast("bigint"), F.col("total").cast("bigint"))
+    ).select("table_name", "_r.column_name", F.col("_r.violations").cast("bigint").alias("violations"), F.col("total").cast("bigint").alias("total"))
 
 
 def dq_not_null(spark: SparkSession, base: str) -> DataFrame:
@@ -93,7 +93,7 @@ def _loss_rows(raw: DataFrame, table: str, fields) -> DataFrame:
         )
     )
     return agg.select(F.lit(table).alias("table_name"), rows.alias("_r")).select(
-        "table_name", "_r.column_name", F.col("_r.present").cast("bigint"), F.col("_r.lost").cast("bigint")
+        "table_name", "_r.column_name", F.col("_r.present").cast("bigint").alias("present"), F.col("_r.lost").cast("bigint").alias("lost")
     )
 
 
@@ -123,7 +123,7 @@ def _rule_rows(df: DataFrame, table: str, rules: Sequence[tuple[str, Column, Col
         )
     )
     return agg.select(F.lit(table).alias("table_name"), rows.alias("_r")).select(
-        "table_name", "_r.rule", F.col("_r.violations").cast("bigint"), F.col("_r.checked").cast("bigint")
+        "table_name", "_r.rule", F.col("_r.violations").cast("bigint").alias("violations"), F.col("_r.checked").cast("bigint").alias("checked")
     )
 
 
@@ -371,7 +371,7 @@ def reject_reason_summary(spark: SparkSession, base: str) -> DataFrame:
         F.max("load_timestamp").alias("last_load"),
     )
     return main.join(repeats, "reject_reason").select(
-        "reject_reason", "rows", "records", F.col("repeated_rows").cast("bigint"), "first_load", "last_load"
+        "reject_reason", "rows", "records", F.col("repeated_rows").cast("bigint").alias("repeated_rows"), "first_load", "last_load"
     )
 
 
