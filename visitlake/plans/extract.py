@@ -201,7 +201,7 @@ def write_landing_files(spark: SparkSession, base: str, out: str | None = None)
 def read_landing_envelopes(spark: SparkSession, base: str) -> DataFrame:
     """One row per element of each archived file's records array."""
     records, _ = read_envelopes(read_table(spark, base, "landing_files"))
-    return records
+    return records.select("path", "endpoint", "position", "record_json")
 
 
 def landing_quarantine(spark: SparkSession, base: str) -> DataFrame:
