@@ -24,6 +24,7 @@ from visitlake.functions.json import json_array, json_text
 from visitlake.operators import flatten as fl
 from visitlake.operators import stage as st
 from visitlake.operators.dedup import copies_and_rank, latest_per_key
+from visitlake.operators.materialize import materialize
 from visitlake.operators.merge import upsert
 from visitlake.sources.tables import read_table
 
@@ -43,8 +44,12 @@ def stage_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reject_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Raw session rows refused by the stage, with the first rule they break."""
-    return st.reject_sessions_from_flat(flatten_sessions(spark, base))
+    """Raw session rows refused by the stage, with the first rule they break.
+
+    The flattened batch feeds both the newest-copy aggregation and the
+    tagging join, so it is computed once.
+    """
+    return st.reject_sessions_from_flat(materialize(flatten_sessions(spark, base)))
 
 
 def rank_session_duplicates(spark: SparkSession, base: str) -> DataFrame:
@@ -59,22 +64,24 @@ def rank_session_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_custom_dimensions(spark: SparkSession, base: str) -> DataFrame:
-    """Custom dimension (index, value) rows of each staged session."""
-    raw = read_table(spark, base, "raw_ga_sessions")
-    parsed = fl.session_fields_with_variant(raw)
-    dims = parsed.select(
+    """Custom dimension (index, value) rows of each staged session.
+
+    The dimension array rides along, as JSON text, through the choice of the
+    newest copy of each session, so the raw batch is parsed once.
+    """
+    parsed = fl.session_fields_with_variant(read_table(spark, base, "raw_ga_sessions"))
+    flat = parsed.withColumn("_dims", F.to_json(json_array(F.col("_v"), "$.customDimensions"))).drop("_v")
+    kept = st.newest_sessions(flat)
+    dims = kept.select(
         *SESSION_KEY,
-        "record_id",
-        F.posexplode(json_array(F.col("_v"), "$.customDimensions")).alias("position", "_d"),
-    ).select(
+        F.posexplode(json_array(F.try_parse_json(F.col("_dims")), "$")).alias("position", "_d"),
+    )
+    return dims.select(
         *SESSION_KEY,
-        "record_id",
         F.col("position").cast("bigint").alias("position"),
         to_int_rule(json_text("_d", "$.index")).alias("index"),
         json_text("_d", "$.value").alias("value"),
     )
-    kept = st.newest_sessions(fl.flatten_sessions(raw)).select("record_id")
-    return dims.join(kept, "record_id", "left_semi").select(*SESSION_KEY, "position", "index", "value")
 
 
 # -------------------------------------------------------------------- hits
@@ -140,19 +147,20 @@ def daily_merge_source(flat_daily: DataFrame) -> DataFrame:
 def merge_sessions(spark: SparkSession, base: str) -> DataFrame:
     """The session mart after upserting the staged sessions on the session key."""
     mart = read_table(spark, base, "mart_ga_sessions").select(*SESSION_MART_COLUMNS)
-    return upsert(mart, session_merge_source(fl.flatten_sessions(read_table(spark, base, "raw_ga_sessions"))), SESSION_KEY, scope="date")
+    source = materialize(session_merge_source(fl.flatten_sessions(read_table(spark, base, "raw_ga_sessions"))))
+    return upsert(mart, source, SESSION_KEY, scope="date")
 
 
 def merge_hits(spark: SparkSession, base: str) -> DataFrame:
     """The hit mart after upserting the staged hits on visitor, visit and hit number."""
     mart = read_table(spark, base, "mart_ga_hits").select(*HIT_MART_COLUMNS)
-    return upsert(mart, hit_merge_source(_flat_hits(spark, base)), HIT_KEY)
+    return upsert(mart, materialize(hit_merge_source(_flat_hits(spark, base))), HIT_KEY)
 
 
 def merge_daily_visits(spark: SparkSession, base: str) -> DataFrame:
     """The daily mart after upserting the newest staged row of each day."""
     mart = read_table(spark, base, "mart_daily_visits").select("visit_date", "total_visits", *LINEAGE)
-    return upsert(mart, daily_merge_source(_flat_daily(spark, base)), DAILY_KEY)
+    return upsert(mart, materialize(daily_merge_source(_flat_daily(spark, base))), DAILY_KEY)
 
 
 def merge_change_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -197,7 +205,7 @@ def replay_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Session mart after upserting corrected payloads of rejects that now pass."""
     flat = fl.flatten_sessions(replay_raw(spark, base))
     mart = read_table(spark, base, "mart_ga_sessions").select(*SESSION_MART_COLUMNS)
-    return upsert(mart, session_merge_source(flat), SESSION_KEY, scope="date")
+    return upsert(mart, materialize(session_merge_source(flat)), SESSION_KEY, scope="date")
 
 
 def replay_rejects_failing(spark: SparkSession, base: str) -> DataFrame:
@@ -232,4 +240,4 @@ def backfill_date_range(spark: SparkSession, base: str, start_date=None, end_dat
         read_table(spark, base, "raw_ga_sessions"), read_table(spark, base, "raw_daily_visits"), start_date, end_date
     )
     mart = read_table(spark, base, "mart_ga_sessions").select(*SESSION_MART_COLUMNS)
-    return upsert(mart, session_merge_source(fl.flatten_sessions(sessions)), SESSION_KEY, scope="date")
+    return upsert(mart, materialize(session_merge_source(fl.flatten_sessions(sessions))), SESSION_KEY, scope="date")
