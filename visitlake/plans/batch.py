@@ -23,7 +23,7 @@ from visitlake.functions.casts import to_compact_date, to_int_rule, to_iso_date
 from visitlake.functions.json import json_array, json_text
 from visitlake.operators import flatten as fl
 from visitlake.operators import stage as st
-from visitlake.operators.dedup import copies_and_rank, latest_per_key
+from visitlake.operators.dedup import copies_and_rank_spread, latest_per_key
 from visitlake.operators.materialize import materialize
 from visitlake.operators.merge import upsert
 from visitlake.sources.tables import read_table
@@ -53,11 +53,15 @@ def reject_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rank_session_duplicates(spark: SparkSession, base: str) -> DataFrame:
-    """Copies of each session key ranked newest first (rank 1 survives)."""
+    """Copies of each session key ranked newest first (rank 1 survives).
+
+    Ranks come from a global order rather than a window per key, so a key
+    with a huge number of copies is still ranked by many tasks.
+    """
     keyed = st.session_keys_present(flatten_sessions(spark, base)).select(
         "record_id", *SESSION_KEY, "load_timestamp", "ingest_seq"
     )
-    ranked = copies_and_rank(keyed, SESSION_KEY, NEWEST_FIRST)
+    ranked = copies_and_rank_spread(keyed, SESSION_KEY, NEWEST_FIRST)
     return ranked.select(
         "record_id", *SESSION_KEY, "load_timestamp", "ingest_seq", F.col("copies").cast("bigint"), F.col("rank").cast("int")
     )

@@ -3,7 +3,8 @@
 Metrics that group by a visitor rely on partial aggregation, so a crawler
 holding a large share of sessions is reduced on the map side before any
 shuffle.  Windows only run over already-aggregated, calendar-bounded series
-(one row per day) or over the k rows of a top-k.
+(one row per day), over the k rows of a top-k, or over one row per date;
+ordering within a session uses a distributed global order instead.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlake.functions.dates import epoch_hour_utc, monday_of
+from visitlake.operators.dedup import with_global_position
 from visitlake.sources.tables import read_table
 
 HIT_VALUE_COLUMNS = ("fullVisitorId", "visitId", "hitNumber", "time", "type", "isInteraction", "pagePath", "pageTitle", "hostname")
@@ -181,14 +183,21 @@ def exit_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_transitions(spark: SparkSession, base: str) -> DataFrame:
-    """Counts of moves from one page to the next within sessions."""
+    """Counts of moves from one page to the next within sessions.
+
+    Page hits get their position in a global order (session, time, hit
+    number, path); a hit's successor is the row at the next position when it
+    belongs to the same session.  The join is on the unique position, so a
+    session with a huge number of hits does not land in one task.
+    """
     hits = _page_hits(spark, base).where(F.col("hitNumber").isNotNull() & F.col("pagePath").isNotNull())
-    w = Window.partitionBy("fullVisitorId", "visitId").orderBy(
-        F.col("time").asc_nulls_last(), F.col("hitNumber").asc(), F.col("pagePath").asc()
+    order = [F.col("fullVisitorId"), F.col("visitId"), F.col("time").asc_nulls_last(), F.col("hitNumber"), F.col("pagePath")]
+    pos = with_global_position(hits.select("fullVisitorId", "visitId", "time", "hitNumber", "pagePath"), order)
+    cur = pos.select("fullVisitorId", "visitId", F.col("pagePath").alias("from_path"), (F.col("_pos") + 1).alias("_next"))
+    nxt = pos.select(
+        F.col("fullVisitorId").alias("_fv"), F.col("visitId").alias("_vid"), F.col("pagePath").alias("to_path"), F.col("_pos").alias("_next")
     )
-    pairs = hits.select(
-        "fullVisitorId", "visitId", F.col("pagePath").alias("from_path"), F.lead("pagePath").over(w).alias("to_path")
-    ).where(F.col("to_path").isNotNull())
+    pairs = cur.join(nxt, "_next").where((F.col("fullVisitorId") == F.col("_fv")) & (F.col("visitId") == F.col("_vid")))
     return pairs.groupBy("from_path", "to_path").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("fullVisitorId", "visitId").alias("sessions")
     )
