@@ -25,6 +25,7 @@ def upsert(
     keys: Sequence[str],
     scope: str | None = None,
     touched_only: bool = False,
+    broadcast_scope: bool = True,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``; returns the whole target after it.
 
@@ -39,6 +40,8 @@ def upsert(
     distinct scope values is bounded by the calendar span of the batch, not
     its size, which is what makes broadcasting it safe.  ``touched_only``
     returns only the rows of touched scopes (for a partition overwrite).
+    With ``broadcast_scope`` off (a scope not bounded by the calendar),
+    adaptive execution picks the join strategy from the measured size.
     """
     cols = target.columns
     src = source.select(*cols)
@@ -48,8 +51,10 @@ def upsert(
     tgt = target
     if scope is not None:
         touched_scopes = src.where(F.col(scope).isNotNull()).select(scope).distinct()
-        untouched = target.join(F.broadcast(touched_scopes), scope, "left_anti")
-        tgt = target.join(F.broadcast(touched_scopes), scope, "left_semi")
+        if broadcast_scope:
+            touched_scopes = F.broadcast(touched_scopes)
+        untouched = target.join(touched_scopes, scope, "left_anti")
+        tgt = target.join(touched_scopes, scope, "left_semi")
 
     t_null = tgt.where(~key_ok)
     s_null = src.where(~key_ok)
@@ -77,15 +82,23 @@ def upsert_table(
     partition_by: str | None = None,
     required: Sequence[str] = (),
     table: str = "mart",
+    derived_partition: tuple[str, Column] | None = None,
 ) -> int:
     """Upsert ``source`` into the Parquet table at ``path`` in place.
 
     With ``partition_by`` (a key column, such as the session date) the table
     is stored partitioned by it and only the partitions the source touches
     are read for the join and rewritten; the rest of the table is not
-    touched.  A missing table is created from the source.  Returns the rows
-    written.
+    touched.  ``derived_partition`` (name, expression over key columns) does
+    the same with a stored column computed from the key, for tables whose key
+    holds no date.  A missing table is created from the source.  Returns the
+    rows written.
     """
+    bounded = derived_partition is None
+    if derived_partition is not None:
+        name, expr = derived_partition
+        source = source.withColumn(name, expr)
+        partition_by = name
     parts = [partition_by] if partition_by else []
     others = [k for k in keys if k != partition_by]
     if not path_exists(spark, path):
@@ -93,7 +106,7 @@ def upsert_table(
         return replace_table(spark, guarded, path, parts, cluster_by=others, reads_target=False)
     target = spark.read.parquet(path).select(*source.columns)
     if partition_by:
-        merged = upsert(target, source, keys, scope=partition_by, touched_only=True)
+        merged = upsert(target, source, keys, scope=partition_by, touched_only=True, broadcast_scope=bounded)
         return replace_table(spark, require_not_null(merged, required, table), path, parts, dynamic=True, cluster_by=others)
     return replace_table(spark, require_not_null(upsert(target, source, keys), required, table), path)
 
