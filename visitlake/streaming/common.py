@@ -17,12 +17,14 @@ def batch_output(spark: SparkSession, folder: str, batch_id: int, build: Callabl
     """Write one micro-batch's rows to ``{folder}/batch_id={id}`` once.
 
     A replayed batch (after a stop between the write and the checkpoint
-    commit) finds the committed folder and does not write it again; a write
-    interrupted before its commit marker is redone in full.
+    commit) finds the committed folder and does not write it again.  A write
+    interrupted before its job commit left no data files (the output
+    committer moves files into place only at commit), so it is simply
+    written again; nothing is deleted.
     """
     target = f"{folder.rstrip('/')}/batch_id={batch_id}"
     if not path_exists(spark, f"{target}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(target)
+        build().write.mode("append").parquet(target)
     return target
 
 
