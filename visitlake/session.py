@@ -7,13 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution for runtime
-# coalescing and skew splitting, and no web UI.
+# coalescing and skew splitting, checkpoint files removed once unreferenced,
+# and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
