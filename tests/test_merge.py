@@ -71,3 +71,11 @@ def test_partitioned_upsert_rewrites_only_touched_days(spark, scratch):
     after = spark.read.parquet(path).select("k", "d", "v", "lt")
     assert rows(after) == rows(upsert(target, source, ["k", "d"]))
     assert [f for f in os.listdir(os.path.join(path, "d=2024-01-02")) if f.endswith(".parquet")] == day2
+
+
+def test_null_safe_merge_updates_rows_without_a_hit_number(spark):
+    schema = "k string, n bigint, v string"
+    target = spark.createDataFrame([("a", None, "old"), ("b", 2, "keep")], schema)
+    source = spark.createDataFrame([("a", None, "new")], schema)
+    out = Counter(tuple(r) for r in upsert(target, source, ["k", "n"], null_safe=True).collect())
+    assert out == Counter([("a", None, "new"), ("b", 2, "keep")])

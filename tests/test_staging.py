@@ -129,3 +129,24 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     a = st.stage_sessions_from_flat(fl.flatten_sessions(raw.repartition(1)))
     b = st.stage_sessions_from_flat(fl.flatten_sessions(raw.repartition(13)))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_strict_mode_raises_on_malformed_keys(spark, scratch):
+    import pytest
+
+    raw = raw_rows(spark, [("a", 0, session(date="20240230"), 1), ("b", 0, session(), 2)])
+    raw.write.parquet(os.path.join(scratch, "raw_ga_sessions.parquet"))
+    assert batch.stage_sessions(spark, scratch).count() == 1
+    with pytest.raises(batch.StrictModeError):
+        batch.stage_sessions(spark, scratch, strict=True)
+
+
+def test_duplicate_keys_and_date_spine(spark):
+    from visitlake.functions.dates import date_spine
+    from visitlake.plans.quality import duplicate_keys
+
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "k string")
+    assert [tuple(r) for r in duplicate_keys(df, ["k"]).collect()] == [("a", 2)]
+    d = spark.createDataFrame([("2024-01-30", "2024-02-02"), ("2024-02-02", "2024-01-30")], "s string, e string")
+    out = d.select(F.size(date_spine(F.to_date("s"), F.to_date("e"))).alias("n")).collect()
+    assert [r.n for r in out] == [4, 0]

@@ -26,6 +26,7 @@ def upsert(
     scope: str | None = None,
     touched_only: bool = False,
     broadcast_scope: bool = True,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``; returns the whole target after it.
 
@@ -42,6 +43,9 @@ def upsert(
     returns only the rows of touched scopes (for a partition overwrite).
     With ``broadcast_scope`` off (a scope not bounded by the calendar),
     adaptive execution picks the join strategy from the measured size.
+    ``null_safe`` makes NULL key components match each other (so a hit
+    without a hit number is updated rather than added again); the source must
+    then be unique under that comparison too.
     """
     cols = target.columns
     src = source.select(*cols)
@@ -56,19 +60,29 @@ def upsert(
         untouched = target.join(touched_scopes, scope, "left_anti")
         tgt = target.join(touched_scopes, scope, "left_semi")
 
-    t_null = tgt.where(~key_ok)
-    s_null = src.where(~key_ok)
-    t = tgt.where(key_ok)
-    s = src.where(key_ok).withColumn(_MATCH, F.lit(True))
-
-    joined = t.alias("t").join(s.alias("s"), on=list(keys), how="full_outer")
-    merged = joined.select(
-        *[
-            F.col(c) if c in keys else F.when(F.col(f"s.{_MATCH}"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-            for c in cols
-        ]
-    )
-    out = merged.unionByName(t_null).unionByName(s_null)
+    if null_safe:
+        s = src.withColumn(_MATCH, F.lit(True))
+        cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+        joined = tgt.alias("t").join(s.alias("s"), on=cond, how="full_outer")
+        out = joined.select(
+            *[
+                F.when(F.col(f"s.{_MATCH}"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
+                for c in cols
+            ]
+        )
+    else:
+        t_null = tgt.where(~key_ok)
+        s_null = src.where(~key_ok)
+        t = tgt.where(key_ok)
+        s = src.where(key_ok).withColumn(_MATCH, F.lit(True))
+        joined = t.alias("t").join(s.alias("s"), on=list(keys), how="full_outer")
+        merged = joined.select(
+            *[
+                F.col(c) if c in keys else F.when(F.col(f"s.{_MATCH}"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
+                for c in cols
+            ]
+        )
+        out = merged.unionByName(t_null).unionByName(s_null)
     if untouched is not None and not touched_only:
         out = out.unionByName(untouched)
     return out

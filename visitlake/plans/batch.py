@@ -38,8 +38,34 @@ def flatten_sessions(spark: SparkSession, base: str) -> DataFrame:
     return fl.flatten_sessions(read_table(spark, base, "raw_ga_sessions"))
 
 
-def stage_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Validated, deduplicated sessions: one row per key, newest load wins."""
+class StrictModeError(ValueError):
+    """A value present in the feed could not be typed and strict mode is on."""
+
+
+def raise_on_losses(raw: DataFrame, fields, what: str) -> None:
+    """Fail when a value present in the JSON turns NULL on typing.
+
+    By default such rows are quarantined (a bad key) or keep a NULL (other
+    columns); strict mode stops the batch instead, before anything is written.
+    """
+    parsed = fl.with_parsed(raw, [])
+    lost = parsed.agg(
+        *[F.count_if(json_text("_v", f.path).isNotNull() & fl.typed(f).isNull()).alias(f.name) for f in fields]
+    ).first()
+    bad = {k: v for k, v in lost.asDict().items() if v}
+    if bad:
+        raise StrictModeError(f"{what}: values that do not type, per column: {bad}")
+
+
+def stage_sessions(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Validated, deduplicated sessions: one row per key, newest load wins.
+
+    With ``strict`` a malformed date or visit id raises instead of sending
+    the row to the rejects.
+    """
+    if strict:
+        keys = [f for f in fl.SESSION_FIELDS if f.name in ("date", "visitId")]
+        raise_on_losses(read_table(spark, base, "raw_ga_sessions"), keys, "raw_ga_sessions")
     return st.stage_sessions_from_flat(flatten_sessions(spark, base))
 
 
@@ -113,8 +139,14 @@ def _flat_daily(spark: SparkSession, base: str) -> DataFrame:
     return fl.flatten_daily_visits(read_table(spark, base, "raw_daily_visits"))
 
 
-def stage_daily_visits(spark: SparkSession, base: str) -> DataFrame:
-    """Daily-visits rows whose visit_date parses, typed; every load is kept."""
+def stage_daily_visits(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Daily-visits rows whose visit_date parses, typed; every load is kept.
+
+    With ``strict`` a visit_date that is present but malformed raises.
+    """
+    if strict:
+        day = [f for f in fl.DAILY_FIELDS if f.name == "visit_date"]
+        raise_on_losses(read_table(spark, base, "raw_daily_visits"), day, "raw_daily_visits")
     return st.stage_daily_from_flat(_flat_daily(spark, base))
 
 

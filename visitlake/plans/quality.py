@@ -60,6 +60,11 @@ def dq_not_null(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def duplicate_keys(df: DataFrame, keys) -> DataFrame:
+    """Key values held by more than one row, with how many (``n``)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+
 def dq_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     """(fullVisitorId, visitId) pairs held by two or more staged sessions."""
     staged = batch.stage_sessions(spark, base)

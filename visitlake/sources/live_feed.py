@@ -15,6 +15,8 @@ Options:
   max_pages     stop after this many pages (default: no limit)
   on_error      ``raise`` (default) fails the read on a non-200 page;
                 ``skip`` drops that request's records
+  stamp_source_date  ``true`` (default) sets ``_source_date`` (the requested
+                day, ``yyyyMMdd``) in each session record
   transport     ``http`` (default) or ``capture``
   base_url, api_key, api_key_header   for ``http``
   capture_path  for ``capture``: a Parquet table of captured responses
@@ -122,6 +124,8 @@ class FeedReader(DataSourceReader):
         pause = float(o.get("pause", 0.3))
         max_pages = int(o["max_pages"]) if o.get("max_pages") else None
         skip_errors = o.get("on_error", "raise") == "skip"
+        params = dict(partition.params)
+        stamp = params.get("date") if o.get("stamp_source_date", "true").lower() == "true" else None
         page, rows = 1, []
         while True:
             status, body = transport.fetch(partition.endpoint, {**dict(partition.params), "page": page, "limit": limit})
@@ -138,7 +142,13 @@ class FeedReader(DataSourceReader):
                 raise
             records = data.get("records") if isinstance(data, dict) else None
             for i, rec in enumerate(records if isinstance(records, list) else []):
-                rows.append((partition.endpoint, partition.params_text, page, i, json.dumps(rec), fetched_at))
+                if stamp is not None and isinstance(rec, dict):
+                    rec = {**rec, "_source_date": stamp}
+                row = (partition.endpoint, partition.params_text, page, i, json.dumps(rec), fetched_at)
+                if skip_errors:
+                    rows.append(row)
+                else:
+                    yield row
             pagination = data.get("pagination") if isinstance(data, dict) else None
             if not (isinstance(pagination, dict) and pagination.get("has_next") is True):
                 break
@@ -146,7 +156,9 @@ class FeedReader(DataSourceReader):
                 break
             page += 1
             time.sleep(pause)
-        # A request's records are emitted only once its walk has succeeded.
+        # When failures are skipped, a request's records are held until its
+        # walk has succeeded, so a failed request yields nothing; otherwise a
+        # failure fails the task and records stream out page by page.
         yield from rows
 
 
