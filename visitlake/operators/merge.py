@@ -120,11 +120,31 @@ def upsert_table(
         return replace_table(spark, guarded, path, parts, cluster_by=others, reads_target=False)
     target = spark.read.parquet(path).select(*source.columns)
     if partition_by:
+        target = prune_to_touched(target, source, partition_by)
         merged = upsert(target, source, keys, scope=partition_by, touched_only=True, broadcast_scope=bounded)
         return replace_table(spark, require_not_null(merged, required, table), path, parts, dynamic=True, cluster_by=others)
     return replace_table(spark, require_not_null(upsert(target, source, keys), required, table), path)
 
 
+# Most partition values a batch may touch for the target scan to be pruned
+# statically; beyond it the semi-join on the touched values still limits the
+# rows joined, only the scan reads every partition.
+MAX_PRUNED_PARTITIONS = 10_000
+
+
+def prune_to_touched(target: DataFrame, source: DataFrame, column: str) -> DataFrame:
+    """Restrict ``target`` to the ``column`` values present in ``source``.
+
+    The distinct values (at most ``MAX_PRUNED_PARTITIONS`` are fetched, one
+    more to detect overflow) become a literal IN filter, which the Parquet
+    scan turns into partition pruning, so untouched partitions are not read.
+    """
+    values = [r[0] for r in source.where(F.col(column).isNotNull()).select(column).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()]
+    if len(values) > MAX_PRUNED_PARTITIONS:
+        return target
+    return target.where(F.col(column).isin(values))
+
+
 def require_not_null(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
     """Fail the write if a required column holds NULL (Parquet has no NOT NULL)."""
 
