@@ -19,7 +19,7 @@ from visitlake.entities import LINEAGE, NEWEST_FIRST, REASON_DUPLICATE_PK, REASO
 from visitlake.operators import flatten as fl
 from visitlake.operators import stage as st
 from visitlake.operators.dedup import latest_per_key
-from visitlake.operators.merge import path_exists, replace_table
+from visitlake.operators.merge import path_exists, prune_to_touched, replace_table
 from visitlake.streaming.common import batch_output
 
 KEPT_COLUMNS = [*SESSION_COLUMNS, *LINEAGE, "ingest_seq"]
@@ -30,9 +30,8 @@ def _apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, root:
     flat = fl.flatten_sessions(raw_batch).persist(StorageLevel.MEMORY_AND_DISK)
     batch_newest = st.newest_sessions(flat).select(*KEPT_COLUMNS)
     if path_exists(spark, kept_path):
-        current = spark.read.parquet(kept_path).select(*KEPT_COLUMNS)
-        dates = batch_newest.select("date").distinct()
-        current = current.join(F.broadcast(dates), "date", "left_semi").select(*KEPT_COLUMNS)
+        # Only the date partitions this batch touches are read.
+        current = prune_to_touched(spark.read.parquet(kept_path).select(*KEPT_COLUMNS), batch_newest, "date")
     else:
         current = None
     candidates = batch_newest if current is None else batch_newest.unionByName(current)
