@@ -170,7 +170,13 @@ def freshness_by_endpoint(spark: SparkSession, base: str, as_of: dt.datetime | s
     raw = read_table(spark, base, "raw_ga_sessions").select("source_endpoint", "load_timestamp").unionByName(
         read_table(spark, base, "raw_daily_visits").select("source_endpoint", "load_timestamp")
     )
-    ref = F.current_timestamp() if as_of is None else F.to_timestamp(F.lit(str(as_of)))
+    if as_of is None:
+        ref = F.current_timestamp()
+    else:
+        instant = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+        if instant.tzinfo is None:
+            instant = instant.replace(tzinfo=dt.timezone.utc)
+        ref = F.lit(instant)
     g = raw.groupBy("source_endpoint").agg(F.count(F.lit(1)).alias("rows"), F.max("load_timestamp").alias("latest_load"))
     age = F.floor((F.unix_micros(ref) - F.unix_micros("latest_load")) / F.lit(1_000_000))
     return g.select("source_endpoint", "rows", "latest_load", age.cast("bigint").alias("age_seconds"))
