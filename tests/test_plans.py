@@ -41,3 +41,26 @@ def test_upsert_broadcasts_only_the_touched_dates(spark, sf001):
     for line in text.split("\n"):
         if "BroadcastExchange" in line:
             assert "input[0, date" in line
+
+
+def test_upsert_scan_reads_only_touched_partitions(spark, sf001, scratch):
+    import os
+
+    from visitlake.operators.merge import prune_to_touched
+    from visitlake.sources.tables import read_table
+
+    path = os.path.join(scratch, "mart")
+    read_table(spark, sf001, "mart_ga_sessions").write.partitionBy("date").parquet(path)
+    source = read_table(spark, sf001, "mart_ga_sessions").orderBy("date").limit(3)
+    pruned = prune_to_touched(spark.read.parquet(path), source, "date")
+    scan = [ln for ln in plan_text(pruned).split("\n") if "FileScan parquet" in ln][0]
+    assert "PartitionFilters: [" in scan and ("INSET" in scan or " IN (" in scan)
+
+
+def test_dictionary_lookup_fails_for_unknown_tables(spark, sf001):
+    import pytest
+
+    from visitlake.plans import profiling
+
+    with pytest.raises(ValueError):
+        profiling.data_dictionary(spark, sf001, table="no_such_table")
