@@ -18,8 +18,12 @@ def materialize(df: DataFrame) -> DataFrame:
     persisted to executor memory and disk instead.
     """
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    if not sc.getCheckpointDir():
+        kept.count()
+        return kept
+    # Writing checkpoint files re-runs the plan unless it is cached, so the
+    # cache serves both the first pass and the checkpoint write.
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
