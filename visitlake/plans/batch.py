@@ -188,9 +188,16 @@ def merge_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_hits(spark: SparkSession, base: str) -> DataFrame:
-    """The hit mart after upserting the staged hits on visitor, visit and hit number."""
-    mart = read_table(spark, base, "mart_ga_hits").select(*HIT_MART_COLUMNS)
-    return upsert(mart, materialize(hit_merge_source(_flat_hits(spark, base))), HIT_KEY)
+    """The hit mart after upserting the staged hits on visitor, visit and hit number.
+
+    Only hits in the day buckets of visitId (read as epoch seconds) that the
+    batch touches take part in the join; the rest of the mart passes through
+    without a shuffle.
+    """
+    day = F.floor(F.col("visitId") / 86400)
+    mart = read_table(spark, base, "mart_ga_hits").select(*HIT_MART_COLUMNS).withColumn("_day", day)
+    source = materialize(hit_merge_source(_flat_hits(spark, base)).withColumn("_day", day))
+    return upsert(mart, source, HIT_KEY, scope="_day", broadcast_scope=False).drop("_day")
 
 
 def merge_daily_visits(spark: SparkSession, base: str) -> DataFrame:
