@@ -150,3 +150,11 @@ def test_duplicate_keys_and_date_spine(spark):
     d = spark.createDataFrame([("2024-01-30", "2024-02-02"), ("2024-02-02", "2024-01-30")], "s string, e string")
     out = d.select(F.size(date_spine(F.to_date("s"), F.to_date("e"))).alias("n")).collect()
     assert [r.n for r in out] == [4, 0]
+
+
+def test_single_parse_flatten_equals_separate_flattens(spark, odd):
+    raw = spark.read.parquet(os.path.join(odd, "raw_ga_sessions.parquet"))
+    sessions, hits = fl.flatten_sessions_and_hits(raw)
+    for a, b in ((sessions, fl.flatten_sessions(raw)), (hits, fl.flatten_hits(raw))):
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

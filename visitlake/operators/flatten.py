@@ -26,6 +26,7 @@ from visitlake.functions.casts import (
     to_iso_date,
 )
 from visitlake.functions.json import json_array, json_text, parse_json, raw_text_sql, scalar_only_sql
+from visitlake.operators.materialize import materialize
 
 _V = "_v"
 
@@ -135,3 +136,29 @@ def flatten_daily_visits(raw: DataFrame) -> DataFrame:
     """Typed ``visit_date`` and ``total_visits`` per raw daily record, with lineage."""
     lineage = ["record_id", "load_timestamp", "source_endpoint", "ingest_seq"]
     return typed_columns(with_parsed(raw, lineage), DAILY_FIELDS, lineage)
+
+
+def flatten_sessions_and_hits(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Flattened sessions and flattened hits of one raw batch from a single parse.
+
+    The typed session columns and the hit array are computed from one parse
+    and materialized once; the session frame and the unnested hits both read
+    that copy, so a batch feeding both branches is not parsed twice.  The
+    results equal :func:`flatten_sessions` and :func:`flatten_hits`.
+    """
+    lineage = ["record_id", "load_timestamp", "source_endpoint", "ingest_seq"]
+    flat = typed_columns(with_parsed(raw, lineage), SESSION_FIELDS, [*lineage, _V])
+    both = materialize(flat.withColumn("_hits", json_array(F.col(_V), HITS_ARRAY)).drop(_V))
+    sessions = both.drop("_hits")
+    exploded = both.select(
+        "fullVisitorId", "visitId", *lineage, F.posexplode("_hits").alias("position", "_h")
+    )
+    hits = typed_columns(exploded, HIT_FIELDS, ["fullVisitorId", "visitId", "position", *lineage], "_h")
+    hits = hits.select(
+        "fullVisitorId",
+        "visitId",
+        *[f.name for f in HIT_FIELDS],
+        F.col("position").cast("bigint").alias("position"),
+        *lineage,
+    )
+    return sessions, hits
