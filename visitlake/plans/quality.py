@@ -198,9 +198,9 @@ def _parent_ok() -> Column:
 
 def lineage_trace(spark: SparkSession, base: str) -> DataFrame:
     """Where every raw record went: staged, or rejected and why; with its hit counts."""
-    raw_s = read_table(spark, base, "raw_ga_sessions")
-    sessions = _session_tags(materialize(fl.flatten_sessions(raw_s)))
-    hits = fl.flatten_hits(raw_s).groupBy("record_id").agg(
+    flat_s, flat_h = fl.flatten_sessions_and_hits(read_table(spark, base, "raw_ga_sessions"))
+    sessions = _session_tags(flat_s)
+    hits = flat_h.groupBy("record_id").agg(
         F.count_if(_parent_ok()).alias("hits_staged"),
         F.count_if(~_parent_ok()).alias("hits_rejected"),
     )
@@ -246,8 +246,7 @@ def raw_stage_reject_balance(spark: SparkSession, base: str) -> DataFrame:
     raw_d = read_table(spark, base, "raw_daily_visits")
     raw_s = read_table(spark, base, "raw_ga_sessions")
     flat_d = materialize(fl.flatten_daily_visits(raw_d))
-    flat_s = materialize(fl.flatten_sessions(raw_s))
-    flat_h = materialize(fl.flatten_hits(raw_s))
+    flat_s, flat_h = fl.flatten_sessions_and_hits(raw_s)
     return (
         _balance("daily_visits", raw_d, st.stage_daily_from_flat(flat_d), st.reject_daily_from_flat(flat_d), ["record_id"])
         .unionByName(
