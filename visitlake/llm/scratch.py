@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.session import new_run_folder
 
-RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A finished query's shuffle files are deleted at once, and Python workers get
+# their rows in small portions, since a single text may be long.
+SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 class Scratch:
@@ -29,7 +34,7 @@ class Scratch:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Compute ``df`` once, and return a DataFrame that reads the result."""
         path = f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
-        with shuffles_released(self.spark):
+        with settings(self.spark):
             df.write.parquet(path)
         saved = self.spark.read.schema(df.schema).parquet(path)
         self.tables.append((saved, path))
@@ -44,14 +49,16 @@ class Scratch:
 
 
 @contextlib.contextmanager
-def shuffles_released(spark: SparkSession):
-    """Within this block a finished query's shuffle files are deleted at once."""
-    before = spark.conf.get(RELEASE, "false")
-    spark.conf.set(RELEASE, "true")
+def settings(spark: SparkSession):
+    """Apply ``SETTINGS`` within this block only."""
+    before = {key: spark.conf.get(key) for key in SETTINGS}
     try:
+        for key, value in SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(RELEASE, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def fresh(df: DataFrame, *names: str) -> list[str]:
