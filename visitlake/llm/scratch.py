@@ -6,9 +6,12 @@ import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitlake.session import new_run_folder
 
+BROADCAST_ROWS = 500_000
+
 # A finished query's shuffle files are deleted at once, and Python workers get
 # their rows in small portions, since a single text may be long.
 SETTINGS = {
@@ -48,6 +51,14 @@ class Scratch:
             self.tables = [x for x in self.tables if x[0] is not saved]
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, a table of a few plain columns, marked for broadcast if it has few enough rows.
+
+    Beyond ``BROADCAST_ROWS`` the join shuffles instead.  Counting is cheap on a saved table.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 @contextlib.contextmanager
 def settings(spark: SparkSession):
     """Apply ``SETTINGS`` within this block only."""

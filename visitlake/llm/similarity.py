@@ -30,14 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.llm.components import connected_components
-from visitlake.llm.scratch import Scratch
+from visitlake.llm.scratch import Scratch, broadcast_if_small
 from visitlake.llm.words import U, mix, shingle_sets
 from visitlake.sources.tables import read_table
 
 PERCENT = 85
 WORDS = 4
 BAND = 1.5
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 SKETCH_LONGS = 8
 SHARED = 0.05
 
@@ -245,8 +245,8 @@ def link_components(docs: DataFrame, work: Scratch, percent: int = PERCENT, word
     keys = keys.repartition("key").sortWithinPartitions("key", "node")
     shared = work.save(keys.mapInArrow(shared_only, "key bigint, node bigint"), "shared")
 
-    wanted = nodes.join(shared.select("node").distinct(), "node").select("doc_id", "node")
-    texts = docs.join(wanted, "doc_id").select("node", "text")
+    wanted = work.save(nodes.join(shared.select("node").distinct(), "node").select("doc_id", "node"), "wanted")
+    texts = docs.join(broadcast_if_small(wanted), "doc_id").select("node", "text")
     sketch = ", ".join(f"s{i} bigint" for i in range(SKETCH_LONGS))
     sets = work.save(texts.mapInArrow(hold_sets(words), f"node bigint, n bigint, shingles binary, {sketch}").dropDuplicates(["node"]), "shingles")
     labels = merge_components(shared, sets, work, percent)
@@ -265,9 +265,10 @@ def merge_components(shared: DataFrame, sets: DataFrame, work: Scratch, percent:
     links = None
 
     def verified(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-        full = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
+        pairs = broadcast_if_small(work.save(pairs, "pairs"))
+        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
+        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(pairs, "b", "left_semi")
+        full = left.join(right, "b").select("a", "b", "x", "y")
         return work.save(full.mapInArrow(check(percent), "a bigint, b bigint"), "links")
 
     for turn in range(LEADER_ROUNDS):
