@@ -37,9 +37,10 @@ from visitlake.sources.tables import read_table
 PERCENT = 85
 WORDS = 4
 BAND = 1.5
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 3
+PROPOSALS = (4,)
 SKETCH_LONGS = 8
-SHARED = 0.05
+SHARED = 0.01
 
 
 @dataclass(frozen=True)
@@ -283,7 +284,7 @@ def merge_components(shared: DataFrame, sets: DataFrame, work: Scratch, percent:
         chosen = pairs.groupBy("label").agg(F.min(F.struct("order", "a", "b")).alias("p")).select("p.a", "p.b")
         found = verified(chosen)
         links = found if links is None else work.save(links.unionAll(found), "links")
-        labels = relabel(sets, links, work)
+        labels = relabel(sets, links, work, passes=2 if turn < LEADER_ROUNDS - 1 else None)
 
     # Whatever still shares a key across components is compared in full.
     met = shared.join(labels, "node")
@@ -291,13 +292,25 @@ def merge_components(shared: DataFrame, sets: DataFrame, work: Scratch, percent:
     met = work.save(met.join(open_keys, "key").join(sketches, "node"), "open")
     x, y = met.alias("x"), met.alias("y")
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & close(percent))
-    pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    pairs = work.save(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "candidates")
+    for each in PROPOSALS:
+        # One link joins two components, so a few pairs of each are tried before all that are left.
+        one, two = (labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in "ab")
+        apart = pairs.join(one, "a").join(two, "b").where("label_a <> label_b")
+        draw = F.pmod(F.xxhash64("a", "b"), F.lit(each))
+        ends = apart.select("a", "b", draw.alias("draw"), F.explode(F.array("label_a", "label_b")).alias("label"))
+        tried = work.save(ends.groupBy("label", "draw").agg(F.min(F.struct("a", "b")).alias("p")).select("p.a", "p.b").distinct(), "tried")
+        links = work.save(links.unionAll(verified(tried)), "links")
+        labels = relabel(sets, links, work)
+        pairs = work.save(apart.select("a", "b").join(tried, ["a", "b"], "left_anti"), "candidates")
+    one, two = (labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in "ab")
+    pairs = pairs.join(one, "a").join(two, "b").where("label_a <> label_b").select("a", "b")
     return connected_components(links.unionAll(verified(pairs)), work)
 
 
-def relabel(sets: DataFrame, links: DataFrame, work: Scratch) -> DataFrame:
-    """A label for every node, which connected nodes may share; a node without links is its own."""
-    found = connected_components(links, work, passes=2)
+def relabel(sets: DataFrame, links: DataFrame, work: Scratch, passes: int | None = None) -> DataFrame:
+    """The label of every node; a node without links is its own.  Few ``passes`` may leave a component several labels."""
+    found = connected_components(links, work, passes)
     return work.save(sets.select("node").join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "labels")
 
 
