@@ -40,6 +40,8 @@ BAND = 1.5
 LEADER_ROUNDS = 3
 PROPOSALS = (4,)
 SKETCH_LONGS = 8
+WIDE_LONGS = 64
+WIDE_FROM = 500
 SHARED = 0.01
 
 
@@ -182,21 +184,25 @@ def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def hold_sets(words: int):
-    """Arrow batches of node and text to node, n, the shingles as bytes, and a sketch of them.
+    """Arrow batches of node and text to node, n, the shingles as bytes, and sketches of them.
 
     Sketch bit i tells whether an odd number of shingles hashes to i.  Each
     differing shingle changes one bit, so two sketches never differ in more
-    bits than their sets do in shingles.
+    bits than their sets do in shingles.  Larger sets have a wider sketch too,
+    as theirs would be half full of ones whatever they hold.
     """
 
+    def parity(s: np.ndarray, longs: int) -> np.ndarray:
+        return np.packbits(np.bincount((s & U(64 * longs - 1)).astype(np.int64), minlength=64 * longs) & 1).view(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), words, whole_if_short=True))
-            bits = [np.packbits(np.bincount((s & U(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1).view(np.int64) for s in sets]
-            sketch = np.array(bits, np.int64).reshape(-1, SKETCH_LONGS)
+            sketch = np.array([parity(s, SKETCH_LONGS) for s in sets], np.int64).reshape(-1, SKETCH_LONGS)
+            wide = pa.array([parity(s, WIDE_LONGS) if len(s) >= WIDE_FROM else None for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), *(pa.array(np.ascontiguousarray(x)) for x in sketch.T)],
-                ["node", "n", "shingles", *(f"s{i}" for i in range(SKETCH_LONGS))],
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), wide, *(pa.array(np.ascontiguousarray(x)) for x in sketch.T)],
+                ["node", "n", "shingles", "wide", *(f"s{i}" for i in range(SKETCH_LONGS))],
             )
 
     return run
@@ -225,6 +231,13 @@ def close(percent: int):
     return (100 * x >= percent * y) & (100 * y >= percent * x) & ((100 + percent) * apart <= (100 - percent) * (x + y))
 
 
+def close_widely(percent: int):
+    """The same condition on the wide sketches of a and b, where both have one."""
+    bits = F.zip_with("of_a.wide", "of_b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    return F.coalesce((100 + percent) * apart <= (100 - percent) * (F.col("of_a.n") + F.col("of_b.n")), F.lit(True))
+
+
 def link_components(docs: DataFrame, work: Scratch, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """The component of every document under links between similar ones: doc_id, n_shingles, component_id.
 
@@ -249,7 +262,7 @@ def link_components(docs: DataFrame, work: Scratch, percent: int = PERCENT, word
     wanted = work.save(nodes.join(shared.select("node").distinct(), "node").select("doc_id", "node"), "wanted")
     texts = docs.join(broadcast_if_small(wanted), "doc_id").select("node", "text")
     sketch = ", ".join(f"s{i} bigint" for i in range(SKETCH_LONGS))
-    sets = work.save(texts.mapInArrow(hold_sets(words), f"node bigint, n bigint, shingles binary, {sketch}").dropDuplicates(["node"]), "shingles")
+    sets = work.save(texts.mapInArrow(hold_sets(words), f"node bigint, n bigint, shingles binary, wide array<bigint>, {sketch}").dropDuplicates(["node"]), "shingles")
     labels = merge_components(shared, sets, work, percent)
 
     # The smallest doc_id of each component, then of each node, then of each document.
@@ -261,11 +274,14 @@ def link_components(docs: DataFrame, work: Scratch, percent: int = PERCENT, word
 
 def merge_components(shared: DataFrame, sets: DataFrame, work: Scratch, percent: int) -> DataFrame:
     """Connect the nodes that share keys and are similar: node, label."""
-    sketches = sets.drop("shingles")
+    sketches = sets.drop("shingles", "wide")
     labels = sets.select("node", F.col("node").alias("label"))
     links = None
 
     def verified(pairs: DataFrame) -> DataFrame:
+        pairs = broadcast_if_small(work.save(pairs, "pairs"))
+        one, two = (sets.select(F.col("node").alias(c), F.struct("n", "wide").alias(f"of_{c}")) for c in "ab")
+        pairs = one.join(pairs, "a").join(two.join(pairs.select("b").distinct(), "b"), "b").where(close_widely(percent)).select("a", "b")
         pairs = broadcast_if_small(work.save(pairs, "pairs"))
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(pairs, "b", "left_semi")
