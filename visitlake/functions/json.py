@@ -7,12 +7,19 @@ JSON parses to NULL, so every field of a malformed record is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def parse_json(text: Column | str) -> Column:
-    """Parse JSON text into a variant; NULL when the text is not valid JSON."""
+    """Parse JSON text into a variant; NULL when the text is not valid JSON.
+
+    A key that repeats within an object is valid JSON, and its last value
+    counts.  Spark refuses such objects unless the session allows them.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 

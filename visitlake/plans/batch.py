@@ -20,7 +20,7 @@ from visitlake.entities import (
     SESSIONS_ENDPOINT,
 )
 from visitlake.functions.casts import to_compact_date, to_int_rule, to_iso_date
-from visitlake.functions.json import json_array, json_text
+from visitlake.functions.json import json_array, json_text, parse_json
 from visitlake.operators import flatten as fl
 from visitlake.operators import stage as st
 from visitlake.operators.dedup import copies_and_rank_spread, latest_per_key
@@ -104,7 +104,7 @@ def session_custom_dimensions(spark: SparkSession, base: str) -> DataFrame:
     kept = st.newest_sessions(flat)
     dims = kept.select(
         *SESSION_KEY,
-        F.posexplode(json_array(F.try_parse_json(F.col("_dims")), "$")).alias("position", "_d"),
+        F.posexplode(json_array(parse_json(F.col("_dims")), "$")).alias("position", "_d"),
     )
     return dims.select(
         *SESSION_KEY,
@@ -259,8 +259,8 @@ def replay_rejects_failing(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- backfill
 def backfill_batch(raw_sessions: DataFrame, raw_daily: DataFrame, start_date, end_date) -> tuple[DataFrame, DataFrame]:
     """Raw rows of a date range: sessions by requested day, daily rows by visit date."""
-    sess_day = to_compact_date(F.try_variant_get(F.try_parse_json("raw_json"), "$._source_date", "string"))
-    day = to_iso_date(F.try_variant_get(F.try_parse_json("raw_json"), "$.visit_date", "string"))
+    sess_day = to_compact_date(F.try_variant_get(parse_json("raw_json"), "$._source_date", "string"))
+    day = to_iso_date(F.try_variant_get(parse_json("raw_json"), "$.visit_date", "string"))
 
     def in_range(c):
         cond = c.isNotNull()

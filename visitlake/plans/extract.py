@@ -136,7 +136,7 @@ def extract_both_feeds(spark: SparkSession, base: str, start_date=None, end_date
         (SESSIONS_ENDPOINT, sessions_raw_batch, "raw_ga_sessions"),
     ):
         batch, stops = build(pages, start_date, end_date)
-        n = extract_to_raw(spark, batch, endpoint, f"{out}/raw/{table}", out)
+        n = extract_to_raw(spark, batch, endpoint, table_path(f"{out}/raw", table), out)
         counts = stops.agg(
             F.count_if(F.col("outcome") == "ok").alias("ok"), F.count_if(F.col("outcome") == "failed").alias("failed")
         ).first()
@@ -235,7 +235,7 @@ def load_landing_to_raw_tables(spark: SparkSession, files: DataFrame, out: str)
     counts = {}
     for endpoint, table in ((SESSIONS_ENDPOINT, "raw_ga_sessions"), (DAILY_ENDPOINT, "raw_daily_visits")):
         part = raw.where(F.col("source_endpoint") == endpoint)
-        counts[table] = replace_table(spark, part, f"{out}/raw/{table}")
+        counts[table] = replace_table(spark, part, table_path(f"{out}/raw", table))
     read_envelopes(files)[1].write.mode("append").parquet(f"{out}/quarantine/landing_files")
     return counts
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,9 +24,17 @@ from visitlake.operators.merge import path_exists, replace_table, upsert_table
 from visitlake.sources.landing import read_envelopes
 from visitlake.streaming.common import batch_output
 
-# Sequence numbers of one batch stay below this offset, so numbering by
-# batch first keeps them increasing across batches.
-_BATCH_STRIDE = 1 << 48
+# A sequence number holds the batch in its upper bits, then the writing task
+# and the row within it, so that numbers increase across batches.  At a batch
+# a minute the batch's 24 bits last for 15 years.
+_TASK_BITS, _ROW_BITS = 12, 27
+
+
+def _batch_seq(batch_id: int) -> Column:
+    """The sequence number of a row numbered by task (from bit 33 on) and row in ``_seq``."""
+    task, row = F.shiftright("_seq", 33), F.col("_seq").bitwiseAND(F.lit((1 << 33) - 1))
+    base = F.lit(batch_id << (_TASK_BITS + _ROW_BITS)).cast("bigint")
+    return base + task * F.lit(1 << _ROW_BITS).cast("bigint") + row
 
 
 def _apply_batch(spark: SparkSession, files: DataFrame, batch_id: int, root: str, nonce: str) -> None:
@@ -49,7 +57,7 @@ def _apply_batch(spark: SparkSession, files: DataFrame, batch_id: int, root: str
             "load_timestamp",
             "source_endpoint",
             "raw_json",
-            (F.lit(batch_id).cast("bigint") * F.lit(_BATCH_STRIDE) + F.col("_seq")).alias("ingest_seq"),
+            _batch_seq(batch_id).alias("ingest_seq"),
         )
 
     raw_path = batch_output(spark, f"{root}/raw/raw_ga_sessions", batch_id, raw_rows)
