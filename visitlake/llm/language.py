@@ -119,11 +119,17 @@ def softmax(x: np.ndarray) -> np.ndarray:
 def fit(texts: list[str], langs: list[str], idf: np.ndarray) -> LanguageModel:
     """Fit weights and temperature to labelled texts; every fifth text only serves the temperature."""
     languages = sorted(set(langs))
-    known = [(*f, languages.index(lang)) for t, lang in zip(texts, langs, strict=True) if len((f := features(t))[0])]
-    used = np.unique(np.concatenate([np.zeros(0, np.int64), *(f for f, _, _ in known)]))
+    seen, known = np.zeros(1 << FEATURE_BITS, bool), []
+    for text, lang in zip(texts, langs, strict=True):
+        found, counts = features(text)
+        if len(found):
+            seen[found] = True
+            known.append((found.astype(np.int32), weigh(found, counts, idf).astype(np.float32), languages.index(lang)))
+    used = np.flatnonzero(seen)
     row = np.zeros(1 << FEATURE_BITS, np.int32)
     row[used] = np.arange(1, len(used) + 1)
-    known = [(row[f], weigh(f, c, idf), y) for f, c, y in known]
+    for k, (found, x, y) in enumerate(known):
+        known[k] = row[found], x, y
     train = [x for i, x in enumerate(known) if i % CALIBRATION_SHARE or len(known) < 50]
     z, n = np.zeros((2, len(used) + 1, len(languages)))
 
