@@ -14,10 +14,9 @@ BROADCAST_ROWS = 500_000
 
 # A finished query's shuffle files are deleted at once, and Python workers get
 # their rows in small portions, since a single text may be long.
-SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
-}
+RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PORTION = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXT_ROWS = 1000
 
 
 class Scratch:
@@ -34,10 +33,13 @@ class Scratch:
         self.root = new_run_folder(spark, job)
         self.tables: list[tuple[DataFrame, str]] = []
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Compute ``df`` once, and return a DataFrame that reads the result."""
+    def save(self, df: DataFrame, name: str, rows: int = TEXT_ROWS) -> DataFrame:
+        """Compute ``df`` once, and return a DataFrame that reads the result.
+
+        Python functions in it get ``rows`` rows at a time.
+        """
         path = f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
-        with settings(self.spark):
+        with settings(self.spark, {RELEASE: "true", PORTION: str(rows)}):
             df.write.parquet(path)
         saved = self.spark.read.schema(df.schema).parquet(path)
         self.tables.append((saved, path))
@@ -60,11 +62,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 @contextlib.contextmanager
-def settings(spark: SparkSession):
-    """Apply ``SETTINGS`` within this block only."""
-    before = {key: spark.conf.get(key) for key in SETTINGS}
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Apply session settings within this block only."""
+    before = {key: spark.conf.get(key) for key in values}
     try:
-        for key, value in SETTINGS.items():
+        for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:

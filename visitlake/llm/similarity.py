@@ -262,7 +262,7 @@ def link_components(docs: DataFrame, work: Scratch, percent: int = PERCENT, word
     wanted = work.save(nodes.join(shared.select("node").distinct(), "node").select("doc_id", "node"), "wanted")
     texts = docs.join(broadcast_if_small(wanted), "doc_id").select("node", "text")
     sketch = ", ".join(f"s{i} bigint" for i in range(SKETCH_LONGS))
-    sets = work.save(texts.mapInArrow(hold_sets(words), f"node bigint, n bigint, shingles binary, wide array<bigint>, {sketch}").dropDuplicates(["node"]), "shingles")
+    sets = work.save(texts.mapInArrow(hold_sets(words), f"node bigint, n bigint, shingles binary, wide array<bigint>, {sketch}").dropDuplicates(["node"]), "shingles", rows=200)
     labels = merge_components(shared, sets, work, percent)
 
     # The smallest doc_id of each component, then of each node, then of each document.
@@ -286,7 +286,7 @@ def merge_components(shared: DataFrame, sets: DataFrame, work: Scratch, percent:
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(pairs, "b", "left_semi")
         full = left.join(right, "b").select("a", "b", "x", "y")
-        return work.save(full.mapInArrow(check(percent), "a bigint, b bigint"), "links")
+        return work.save(full.mapInArrow(check(percent), "a bigint, b bigint"), "links", rows=100)
 
     for turn in range(LEADER_ROUNDS):
         # Each key is led by the node that comes first in this round's order; each component proposes one link.
