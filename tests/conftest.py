@@ -16,7 +16,7 @@ def spark():
     s = build_session(
         "local[*]",
         app_name="visitlake-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"},
+        conf={"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"},
     )
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():

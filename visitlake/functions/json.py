@@ -23,6 +23,51 @@ def parse_json(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+# A number that the parser would respell (with a fraction, an exponent or more
+# than 18 digits), after text in which there is none.  Strings are passed whole.
+_RESPELT = (
+    r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE]))*+)'
+    r"((?>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?))(?!\s*+:)"
+)
+_MAY_BE_RESPELT = r"[0-9](?:[.eE]|[0-9]{18})"
+
+# Only standard JSON, as for variants.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def numbers_as_written(text: Column) -> Column:
+    """JSON text whose numbers keep their spelling when they are read as text.
+
+    A variant holds ``3.0`` as 3 and ``1e3`` as 1000.0, so such numbers become
+    strings.  Text that is not valid JSON stays so.
+    """
+    return F.when(text.rlike(_MAY_BE_RESPELT), F.regexp_replace(text, _RESPELT, '$1"$2"')).otherwise(text)
+
+
+def is_json(text: Column, parsed: Column) -> Column:
+    """Whether ``text`` is valid JSON, given its variant.
+
+    A document above the size limit of variants has none, so where there is no
+    variant the text is read through as the first of two objects in an array.
+    The second is found in its place only if the document ends where the text
+    does.  Large documents other than objects do not pass.
+    """
+    end = F.length(text).cast("string")
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":'), end, F.lit("}]")), "array<struct<end: string>>", _STRICT)
+    return F.when(parsed.isNotNull(), F.lit(True)).otherwise(F.coalesce(F.get(both, F.lit(1))["end"] == end, F.lit(False)))
+
+
+def top_level(text: Column, schema: str) -> Column:
+    """Fields of a JSON object of any size; each variant in ``schema`` is parsed by itself."""
+    return F.from_json(text, schema, _STRICT)
+
+
+def array_field(text: Column, parsed: Column, field: str) -> Column:
+    """Elements of the array ``field`` of a JSON object of any size, given its variant."""
+    large = top_level(text, f"{field} array<variant>")[field]
+    return F.when(parsed.isNotNull(), json_array(parsed, f"$.{field}")).when(is_json(text, parsed), large)
+
+
 def json_text(v: Column | str, path: str = "$") -> Column:
     """Scalar text at ``path``: a string as is, a number as written, true/false.
 

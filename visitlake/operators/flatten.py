@@ -25,7 +25,7 @@ from visitlake.functions.casts import (
     to_int_rule,
     to_iso_date,
 )
-from visitlake.functions.json import json_array, json_text, parse_json, raw_text_sql, scalar_only_sql
+from visitlake.functions.json import json_array, json_text, numbers_as_written, parse_json, raw_text_sql, scalar_only_sql
 from visitlake.operators.materialize import materialize
 
 _V = "_v"
@@ -82,8 +82,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def with_parsed(raw: DataFrame, keep: list[str], text_col: str = "raw_json") -> DataFrame:
-    """``keep`` columns plus ``_v``, the record parsed once into a variant."""
-    return spread(raw).select(*keep, F.explode(F.array(parse_json(F.col(text_col)))).alias(_V))
+    """``keep`` columns plus ``_v``, the record parsed once into a variant, numbers spelled as written."""
+    return spread(raw).select(*keep, F.explode(F.array(parse_json(numbers_as_written(F.col(text_col))))).alias(_V))
 
 
 def flatten_sessions(raw: DataFrame) -> DataFrame:

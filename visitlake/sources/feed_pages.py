@@ -7,7 +7,8 @@ records, when a page reached before that stop is missing, has a status other
 than 200 or an unparsable body.  Pages after the stop are ignored.
 
 The stop is found with a window over each sequence's pages, so sequences are
-walked in parallel and nothing is collected.
+walked in parallel and nothing is collected.  Bodies are reduced to what the
+walk asks of them first and do not pass through the window's shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlake.functions.json import json_array, parse_json
+from visitlake.functions.json import array_field, is_json, parse_json, top_level
 
 OK_STATUS = 200
 
@@ -28,8 +29,9 @@ STOP_MAX_PAGES = "max pages"
 FAILING_KINDS = (STOP_MISSING, STOP_STATUS, STOP_UNPARSABLE)
 
 
-def _has_next(v) -> F.Column:
-    x = F.try_variant_get(v, "$.pagination.has_next", "variant")
+def _has_next(body: F.Column, v: F.Column) -> F.Column:
+    large = top_level(body, "pagination struct<has_next: variant>")["pagination"]["has_next"]
+    x = F.when(v.isNotNull(), F.try_variant_get(v, "$.pagination.has_next", "variant")).otherwise(large)
     return F.coalesce(
         (F.schema_of_variant(x) == "BOOLEAN") & F.try_variant_get(x, "$", "boolean"),
         F.lit(False),
@@ -49,8 +51,11 @@ def sequence_stops(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
         "params",
         "page",
         "status",
+        "body",
         parse_json(F.col("body")).alias("_v"),
     )
+    body, v = F.col("body"), F.col("_v")
+    p = p.withColumns({"_parses": is_json(body, v), "_next": _has_next(body, v)}).drop("body", "_v")
     w = Window.partitionBy("request_id").orderBy("page")
     p = p.withColumn("_rn", F.row_number().over(w).cast("bigint")).withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy("request_id"))
@@ -60,8 +65,8 @@ def sequence_stops(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     kind = (
         F.when(F.col("page") != F.col("_rn"), F.lit(STOP_MISSING))
         .when(F.col("status") != OK_STATUS, F.lit(STOP_STATUS))
-        .when(F.col("_v").isNull(), F.lit(STOP_UNPARSABLE))
-        .when(~_has_next(F.col("_v")), F.lit(STOP_LAST))
+        .when(~F.col("_parses"), F.lit(STOP_UNPARSABLE))
+        .when(~F.col("_next"), F.lit(STOP_LAST))
     )
     at = F.when(F.col("page") != F.col("_rn"), F.col("_rn")).otherwise(F.col("page"))
     cand = p.select(
@@ -120,13 +125,13 @@ def walk_records(pages: DataFrame, stops: DataFrame) -> DataFrame:
     """
     ok = stops.where(F.col("outcome") == "ok").select("request_id", "stop_page")
     kept = pages.join(ok, "request_id").where(F.col("page") <= F.col("stop_page"))
-    parsed = kept.select(
+    parsed = kept.withColumn("_v", parse_json(F.col("body"))).select(
         "request_id",
         "endpoint",
         "params",
         "page",
         "fetched_at",
-        F.posexplode(json_array(parse_json(F.col("body")), "$.records")).alias("position", "_r"),
+        F.posexplode(array_field(F.col("body"), F.col("_v"), "records")).alias("position", "_r"),
     )
     return parsed.select(
         "request_id",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.entities import DAILY_ENDPOINT, SESSIONS_ENDPOINT
-from visitlake.functions.json import json_array, parse_json
+from visitlake.functions.json import array_field, is_json, parse_json
 
 FILE_PREFIX = {SESSIONS_ENDPOINT: "ga_sessions_raw", DAILY_ENDPOINT: "daily_visits_raw"}
 RECORDS_PER_FILE = 400
@@ -101,15 +101,15 @@ def read_envelopes(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     path and reason; a body without a ``records`` array gives no rows.
     """
     extra = ["written_at"] if "written_at" in files.columns else []
-    parsed = files.select("path", "endpoint", *extra, parse_json(F.col("body")).alias("_v"))
-    quarantine = parsed.where(F.col("_v").isNull()).select(
+    parsed = files.select("path", "endpoint", *extra, "body", parse_json(F.col("body")).alias("_v"))
+    quarantine = parsed.where(~is_json(F.col("body"), F.col("_v"))).select(
         "path", "endpoint", F.lit(REASON_UNPARSABLE).alias("reason")
     )
     recs = parsed.select(
         "path",
         "endpoint",
         *extra,
-        F.posexplode(json_array(F.col("_v"), "$.records")).alias("position", "_r"),
+        F.posexplode(array_field(F.col("body"), F.col("_v"), "records")).alias("position", "_r"),
     ).select(
         "path",
         "endpoint",
