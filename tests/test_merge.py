@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from visitlake.operators.merge import replace_table, require_not_null, upsert, upsert_table
+from visitlake.operators.merge import replace_table, require_not_null, switch_in, upsert, upsert_table
 
 SCHEMA = "k string, d date, v string, lt timestamp"
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
@@ -45,13 +45,37 @@ def test_null_key_never_matches_and_duplicate_targets_are_all_updated(spark):
 
 def test_replace_table_can_rewrite_itself(spark, scratch):
     path = os.path.join(scratch, "t")
-    spark.createDataFrame([("a", D1, "x", OLD)], SCHEMA).write.parquet(path)
+    replace_table(spark, spark.createDataFrame([("a", D1, "x", OLD)], SCHEMA), path)
     current = spark.read.parquet(path)
     n = replace_table(spark, current.withColumn("v", F.lit("y")), path)
     assert n == 1 and spark.read.parquet(path).first().v == "y"
     assert sorted(os.listdir(scratch)) == ["t"]
 
 
+def test_replaced_version_of_another_owner_stays(spark, scratch):
+    path = os.path.join(scratch, "t")
+    spark.createDataFrame([("a", D1, "x", OLD)], SCHEMA).write.parquet(path)
+    replace_table(spark, spark.createDataFrame([("b", D1, "y", NEW)], SCHEMA), path)
+    assert spark.read.parquet(path).first().k == "b"
+    (old,) = [name for name in os.listdir(scratch) if name != "t"]
+    assert spark.read.parquet(os.path.join(scratch, old)).first().k == "a"
+
+
+def test_failed_switch_leaves_the_table_whole(spark, scratch):
+    path = os.path.join(scratch, "t")
+    spark.createDataFrame([("a", D1, "x", OLD)], SCHEMA).write.parquet(path)
+    with pytest.raises(Exception):
+        switch_in(spark, os.path.join(scratch, "no_such_table"), path)
+    assert spark.read.parquet(path).first().k == "a"
+
+
+def test_upsert_after_an_interrupted_switch_keeps_all_rows(spark, scratch):
+    path = os.path.join(scratch, "t")
+    spark.createDataFrame([("a", D1, "x", OLD)], SCHEMA).write.parquet(f"{path}.__replaced-0")
+    upsert_table(spark, path, spark.createDataFrame([("b", D1, "y", NEW)], SCHEMA), ["k", "d"])
+    assert sorted(r.k for r in spark.read.parquet(path).collect()) == ["a", "b"]
+
+
 def test_null_guard_fails_and_leaves_table_intact(spark, scratch):
     path = os.path.join(scratch, "t")
     spark.createDataFrame([("a", D1, "x", OLD)], SCHEMA).write.parquet(path)

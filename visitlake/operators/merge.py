@@ -115,9 +115,10 @@ def upsert_table(
         partition_by = name
     parts = [partition_by] if partition_by else []
     others = [k for k in keys if k != partition_by]
+    restore_interrupted(spark, path)
     if not path_exists(spark, path):
         guarded = require_not_null(source, required, table)
-        return replace_table(spark, guarded, path, parts, cluster_by=others, reads_target=False)
+        return replace_table(spark, guarded, path, parts, cluster_by=others)
     target = spark.read.parquet(path).select(*source.columns)
     if partition_by:
         target = prune_to_touched(target, source, partition_by)
@@ -126,22 +127,15 @@ def upsert_table(
     return replace_table(spark, require_not_null(upsert(target, source, keys), required, table), path)
 
 
-# Most partition values a batch may touch for the target scan to be pruned
-# statically; beyond it the semi-join on the touched values still limits the
-# rows joined, only the scan reads every partition.
-MAX_PRUNED_PARTITIONS = 10_000
-
-
 def prune_to_touched(target: DataFrame, source: DataFrame, column: str) -> DataFrame:
     """Restrict ``target`` to the ``column`` values present in ``source``.
 
-    The distinct values (at most ``MAX_PRUNED_PARTITIONS`` are fetched, one
-    more to detect overflow) become a literal IN filter, which the Parquet
-    scan turns into partition pruning, so untouched partitions are not read.
+    The distinct values become a literal IN filter, which the Parquet scan
+    turns into partition pruning, so untouched partitions are not read.  They
+    are the partitions that the merge goes on to write, whose names the write
+    holds in the driver as well.
     """
-    values = [r[0] for r in source.where(F.col(column).isNotNull()).select(column).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()]
-    if len(values) > MAX_PRUNED_PARTITIONS:
-        return target
+    values = [r[0] for r in source.where(F.col(column).isNotNull()).select(column).distinct().collect()]
     return target.where(F.col(column).isin(values))
 
 
@@ -155,20 +149,60 @@ def require_not_null(df: DataFrame, cols: Sequence[str], table: str) -> DataFram
     return df.select(*[guard(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def _fs_delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(p, True)
+def _at(spark: SparkSession, path: str):
+    """The file system of ``path``, and ``path`` as it takes it."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _at(spark, path)
     return bool(fs.exists(p))
 
 
+_REPLACED = ".__replaced-"
+
+# Tables whose present version this process has written.
+_written: set[str] = set()
+
+
+def switch_in(spark: SparkSession, new: str, path: str) -> None:
+    """Make the finished table at ``new`` the table at ``path``, by renames alone.
+
+    The version before it moves to ``{path}.__replaced-...`` and comes back if
+    the switch fails.  It is removed afterwards if this process wrote it; one
+    that was there before stays for its owner to remove.
+    """
+    fs, target = _at(spark, path)
+    _, staged = _at(spark, new)
+    _, old = _at(spark, f"{path}{_REPLACED}{uuid.uuid4().hex[:12]}")
+    had = fs.exists(target)
+    if had and not fs.rename(target, old):
+        raise OSError(f"cannot move the present version of {path}")
+    done = False
+    try:
+        done = fs.rename(staged, target)
+    finally:
+        if had and not done:
+            fs.rename(old, target)
+    if not done:
+        raise OSError(f"cannot move the new version to {path}")
+    if had and path in _written:
+        fs.delete(old, True)
+    _written.add(path)
+    spark.catalog.refreshByPath(path)
+
+
+def restore_interrupted(spark: SparkSession, path: str) -> None:
+    """Bring back the table at ``path`` if a process ended between the two renames of a switch."""
+    fs, target = _at(spark, path)
+    if not fs.exists(target):
+        _, pattern = _at(spark, f"{path}{_REPLACED}*")
+        found = sorted(fs.globStatus(pattern) or [], key=lambda x: x.getModificationTime())
+        if found:
+            fs.rename(found[-1].getPath(), target)
+
+
 def replace_table(
     spark: SparkSession,
     df: DataFrame,
@@ -176,41 +210,35 @@ def replace_table(
     partition_by: Sequence[str] = (),
     dynamic: bool = False,
     cluster_by: Sequence[str] = (),
-    reads_target: bool = True,
 ) -> int:
     """Replace the table at ``path`` with ``df``, which may read ``path`` itself.
 
-    When ``reads_target`` is set, ``df`` is first written in full to a
-    staging folder beside the table; any failure there (a NULL-key guard, a
-    lost job) leaves the table untouched.  Only then is the table overwritten
-    from the staged copy, and the staging folder made here is removed.  With
-    ``dynamic`` only the partitions present in ``df`` are replaced.
+    ``df`` is first written in full to a staging folder beside the table; any
+    failure there (a NULL-key guard, a lost job) leaves the table untouched.
+    The staged table then takes the old one's place (``switch_in``).  With
+    ``dynamic`` only the partitions present in ``df`` are replaced, from the
+    staged copy; Spark moves them in when all of them are written.
 
     Partitioned writes are range-partitioned on the partition columns and
     ``cluster_by`` first: a small partition lands in one file, while a
     partition holding a large share of the rows is split over many tasks.
     Returns the number of rows written.
     """
+    path = path.rstrip("/")
     if partition_by:
         df = df.repartitionByRange(*partition_by, *cluster_by)
-
-    def write(frame: DataFrame, target: str, mode_dynamic: bool) -> None:
-        w = frame.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        if mode_dynamic:
-            w = w.option("partitionOverwriteMode", "dynamic")
-        w.parquet(target)
-
-    if not reads_target:
-        write(df, path, dynamic)
-        return spark.read.parquet(path).count() if not dynamic else df.count()
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-    write(df, staging, False)
-    staged = spark.read.parquet(staging)
+    staging = f"{path}.__staging-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*partition_by).parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
     rows = staged.count()
-    write(staged, path, dynamic)
-    _fs_delete(spark, staging)
+    if not dynamic:
+        switch_in(spark, staging, path)
+        return rows
+    if partition_by:
+        staged = staged.repartitionByRange(*partition_by, *cluster_by)
+    staged.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
+    fs, made = _at(spark, staging)
+    fs.delete(made, True)
     return rows
 
 

@@ -83,7 +83,7 @@ def start_landing_to_marts(
     mart_path = f"{root}/mart/mart_ga_sessions"
     if initial_mart is not None:
         if not path_exists(spark, mart_path):
-            replace_table(spark, initial_mart.select(*SESSION_COLUMNS, *LINEAGE), mart_path, ["date"], reads_target=False)
+            replace_table(spark, initial_mart.select(*SESSION_COLUMNS, *LINEAGE), mart_path, ["date"])
     checkpoint = f"{root}/_checkpoint"
     nonce = hashlib.sha256(checkpoint.encode("utf-8")).hexdigest()
     writer = files_stream.writeStream.foreachBatch(lambda df, bid: _apply_batch(spark, df, bid, root, nonce)).option(
