@@ -30,6 +30,8 @@ from visitlake.operators.materialize import materialize
 
 _V = "_v"
 
+PARSE_PARTITIONS = "visitlake.parse.partitions"
+
 _RULES = {
     "text": lambda t: t,
     "geo": null_placeholder,
@@ -64,21 +66,15 @@ def typed_columns(df: DataFrame, fields, keep: list[str], v: str = _V) -> DataFr
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over every core before CPU-heavy parsing.
+    """Deal the rows to ``visitlake.parse.partitions`` partitions, where that setting is given.
 
     A scan yields at most one task per Parquet row group, so a table stored
     as a few large files can leave most of the cluster idle while JSON is
-    parsed.  When the input is read from fewer files than the default
-    parallelism it is redistributed round-robin; a large table, stored as
-    many files, is left as it is and parsed where it is read.
+    parsed.  A job over such a table sets the number of partitions; without
+    it every record is parsed where it is read, and nothing is shuffled.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if 0 < len(files) < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions and not df.isStreaming else df
 
 
 def with_parsed(raw: DataFrame, keep: list[str], text_col: str = "raw_json") -> DataFrame:

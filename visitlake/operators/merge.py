@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from visitlake.operators.stage import all_not_null
 
 _MATCH = "_from_source"
+_TOUCHED = "_touched"
 
 
 def upsert(
@@ -49,43 +50,41 @@ def upsert(
     """
     cols = target.columns
     src = source.select(*cols)
-    key_ok = all_not_null(keys)
+    joinable = F.lit(True) if null_safe else all_not_null(keys)
 
-    untouched = None
-    tgt = target
-    if scope is not None:
-        touched_scopes = src.where(F.col(scope).isNotNull()).select(scope).distinct()
+    # The target is read once for the rows that can match and once for all others.
+    tgt = target.where(joinable)
+    if scope is None:
+        others = target.where(~joinable)
+    else:
+        touched = src.where(F.col(scope).isNotNull()).select(scope).distinct().withColumn(_TOUCHED, F.lit(True))
         if broadcast_scope:
-            touched_scopes = F.broadcast(touched_scopes)
-        untouched = target.join(touched_scopes, scope, "left_anti")
-        tgt = target.join(touched_scopes, scope, "left_semi")
+            touched = F.broadcast(touched)
+        tgt = tgt.join(touched, scope, "left_semi")
+        in_scope = F.col(_TOUCHED).isNotNull()
+        marked = target.join(touched, scope, "left")
+        others = marked.where(in_scope & ~joinable if touched_only else ~in_scope | ~joinable).select(*cols)
 
     if null_safe:
         s = src.withColumn(_MATCH, F.lit(True))
         cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
         joined = tgt.alias("t").join(s.alias("s"), on=cond, how="full_outer")
-        out = joined.select(
-            *[
-                F.when(F.col(f"s.{_MATCH}"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-                for c in cols
-            ]
-        )
-    else:
-        t_null = tgt.where(~key_ok)
-        s_null = src.where(~key_ok)
-        t = tgt.where(key_ok)
-        s = src.where(key_ok).withColumn(_MATCH, F.lit(True))
-        joined = t.alias("t").join(s.alias("s"), on=list(keys), how="full_outer")
         merged = joined.select(
             *[
-                F.col(c) if c in keys else F.when(F.col(f"s.{_MATCH}"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
+                F.when(F.col(f"s.{_MATCH}"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
                 for c in cols
             ]
         )
-        out = merged.unionByName(t_null).unionByName(s_null)
-    if untouched is not None and not touched_only:
-        out = out.unionByName(untouched)
-    return out
+        return merged.unionByName(others)
+    s = src.where(joinable).withColumn(_MATCH, F.lit(True))
+    joined = tgt.alias("t").join(s.alias("s"), on=list(keys), how="full_outer")
+    merged = joined.select(
+        *[
+            F.col(c) if c in keys else F.when(F.col(f"s.{_MATCH}"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
+            for c in cols
+        ]
+    )
+    return merged.unionByName(others).unionByName(src.where(~joinable))
 
 
 def upsert_table(

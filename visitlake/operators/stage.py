@@ -40,6 +40,16 @@ def newest_sessions(flat: DataFrame) -> DataFrame:
     return latest_per_key(session_keys_present(flat), SESSION_KEY, NEWEST_FIRST)
 
 
+def newest_record_ids(flat: DataFrame) -> DataFrame:
+    """The record_id of the newest load of each session key."""
+    return newest_sessions(flat.select(*SESSION_KEY, *NEWEST_FIRST)).select("record_id")
+
+
+def staged_session_keys(flat: DataFrame) -> DataFrame:
+    """The session keys that the stage holds, each once."""
+    return session_keys_present(flat).select(*SESSION_KEY).distinct()
+
+
 def stage_sessions_from_flat(flat: DataFrame) -> DataFrame:
     """Stage rows: the 20 typed columns and lineage of the newest copy of each key."""
     return newest_sessions(flat).select(*SESSION_COLUMNS, *LINEAGE)
@@ -53,7 +63,7 @@ def reject_sessions_from_flat(flat: DataFrame) -> DataFrame:
     is on the unique record_id, so a key with many copies cannot skew it.
     """
     cols = [*SESSION_COLUMNS, *LINEAGE]
-    kept = newest_sessions(flat).select("record_id", F.lit(True).alias("_kept"))
+    kept = newest_record_ids(flat).withColumn("_kept", F.lit(True))
     tagged = flat.join(kept, "record_id", "left")
     reason = F.when(~all_not_null(SESSION_KEY), F.lit(REASON_MISSING_PK)).when(
         F.col("_kept").isNull(), F.lit(REASON_DUPLICATE_PK)

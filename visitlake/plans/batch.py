@@ -31,6 +31,9 @@ from visitlake.sources.tables import read_table
 SESSION_MART_COLUMNS = [*SESSION_COLUMNS, *LINEAGE]
 HIT_MART_COLUMNS = [*HIT_COLUMNS, *LINEAGE]
 
+# Visit ids may name any day, so the days of a batch are counted before they are broadcast.
+BROADCAST_DAYS = 1_000_000
+
 
 # ---------------------------------------------------------------- sessions
 def flatten_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -101,7 +104,7 @@ def session_custom_dimensions(spark: SparkSession, base: str) -> DataFrame:
     """
     parsed = fl.session_fields_with_variant(read_table(spark, base, "raw_ga_sessions"))
     flat = parsed.withColumn("_dims", F.to_json(json_array(F.col("_v"), "$.customDimensions"))).drop("_v")
-    kept = st.newest_sessions(flat)
+    kept = st.newest_sessions(flat.select(*SESSION_KEY, *NEWEST_FIRST, "_dims"))
     dims = kept.select(
         *SESSION_KEY,
         F.posexplode(json_array(parse_json(F.col("_dims")), "$")).alias("position", "_d"),
@@ -124,8 +127,15 @@ def flatten_hits(spark: SparkSession, base: str) -> DataFrame:
     return _flat_hits(spark, base).select(*HIT_COLUMNS, "position", *LINEAGE)
 
 
-def stage_hits(spark: SparkSession, base: str) -> DataFrame:
-    """Hits of sessions with a visitor id and a valid visit id; not deduplicated."""
+def stage_hits(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Hits of sessions with a visitor id and a valid visit id; not deduplicated.
+
+    With ``strict`` a malformed visit id raises instead of sending the
+    session's hits to the rejects.
+    """
+    if strict:
+        key = [f for f in fl.SESSION_FIELDS if f.name == "visitId"]
+        raise_on_losses(read_table(spark, base, "raw_ga_sessions"), key, "raw_ga_sessions")
     return st.stage_hits_from_flat(_flat_hits(spark, base))
 
 
@@ -197,7 +207,8 @@ def merge_hits(spark: SparkSession, base: str) -> DataFrame:
     day = F.floor(F.col("visitId") / 86400)
     mart = read_table(spark, base, "mart_ga_hits").select(*HIT_MART_COLUMNS).withColumn("_day", day)
     source = materialize(hit_merge_source(_flat_hits(spark, base)).withColumn("_day", day))
-    return upsert(mart, source, HIT_KEY, scope="_day", broadcast_scope=False).drop("_day")
+    few = source.select("_day").distinct().count() <= BROADCAST_DAYS
+    return upsert(mart, source, HIT_KEY, scope="_day", broadcast_scope=few).drop("_day")
 
 
 def merge_daily_visits(spark: SparkSession, base: str) -> DataFrame:
@@ -208,7 +219,7 @@ def merge_daily_visits(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_change_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per session date: mart sessions a merge inserts, updates and leaves untouched."""
-    src = stage_sessions(spark, base).select(*SESSION_KEY, F.lit(True).alias("_s"))
+    src = st.staged_session_keys(flatten_sessions(spark, base)).withColumn("_s", F.lit(True))
     mart = read_table(spark, base, "mart_ga_sessions").select(*SESSION_KEY, F.lit(True).alias("_t"))
     j = src.join(mart, list(SESSION_KEY), "full_outer")
     s, t = F.col("_s").isNotNull(), F.col("_t").isNotNull()

@@ -158,8 +158,7 @@ def _hit_order() -> Column:
 def landing_pages(spark: SparkSession, base: str) -> DataFrame:
     """Entrance pages with entrances, bounced sessions and bounce rate."""
     owner = first_session(_sessions(spark, base), "bounces")
-    hits = _page_hits(spark, base).join(owner.select("fullVisitorId", "visitId"), ["fullVisitorId", "visitId"])
-    entrance = hits.groupBy("fullVisitorId", "visitId").agg(F.min(_hit_order()).alias("_e"))
+    entrance = _page_hits(spark, base).groupBy("fullVisitorId", "visitId").agg(F.min(_hit_order()).alias("_e"))
     per_session = entrance.join(owner, ["fullVisitorId", "visitId"]).select(F.col("_e.pagePath").alias("pagePath"), "bounces")
     g = per_session.where(F.col("pagePath").isNotNull()).groupBy("pagePath").agg(
         F.count(F.lit(1)).alias("entrances"), F.count_if(F.col("bounces") > 0).alias("bounced")

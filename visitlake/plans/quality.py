@@ -67,8 +67,8 @@ def duplicate_keys(df: DataFrame, keys) -> DataFrame:
 
 def dq_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     """(fullVisitorId, visitId) pairs held by two or more staged sessions."""
-    staged = batch.stage_sessions(spark, base)
-    g = staged.groupBy("fullVisitorId", "visitId").agg(
+    keys = st.staged_session_keys(batch.flatten_sessions(spark, base))
+    g = keys.groupBy("fullVisitorId", "visitId").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("date").alias("dates"),
         F.min("date").alias("first_date"),
@@ -154,8 +154,9 @@ def dq_value_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_hits(spark: SparkSession, base: str) -> DataFrame:
     """Staged hits whose (fullVisitorId, visitId) has no staged session."""
-    parents = batch.stage_sessions(spark, base).select("fullVisitorId", "visitId")
-    return batch.stage_hits(spark, base).join(parents, ["fullVisitorId", "visitId"], "left_anti")
+    flat_sessions, flat_hits = fl.flatten_sessions_and_hits(read_table(spark, base, "raw_ga_sessions"))
+    parents = st.staged_session_keys(flat_sessions).select("fullVisitorId", "visitId")
+    return st.stage_hits_from_flat(flat_hits).join(parents, ["fullVisitorId", "visitId"], "left_anti")
 
 
 def mart_orphan_hits(spark: SparkSession, base: str) -> DataFrame:
@@ -184,7 +185,7 @@ def freshness_by_endpoint(spark: SparkSession, base: str, as_of: dt.datetime | s
 
 def _session_tags(flat: DataFrame) -> DataFrame:
     """record_id, lineage and outcome ('staged' or the reject reason) of raw sessions."""
-    kept = st.newest_sessions(flat).select("record_id", F.lit(True).alias("_kept"))
+    kept = st.newest_record_ids(flat).withColumn("_kept", F.lit(True))
     tagged = flat.join(kept, "record_id", "left")
     outcome = F.when(F.col("_kept"), F.lit("staged")).otherwise(
         F.when(~st.all_not_null(SESSION_KEY), F.lit("Missing PK field")).otherwise(F.lit("Duplicate PK"))
@@ -334,7 +335,7 @@ def hit_count_consistency(spark: SparkSession, base: str) -> DataFrame:
     """Staged sessions whose reported hit total is missing or below their sample size."""
     parsed = fl.session_fields_with_variant(read_table(spark, base, "raw_ga_sessions"))
     flat = parsed.withColumn("sampled", F.coalesce(F.size(json_array(F.col("_v"), "$.hits_sample")), F.lit(0)).cast("bigint")).drop("_v")
-    kept = st.newest_sessions(flat)
+    kept = st.newest_sessions(flat.select(*SESSION_KEY, *NEWEST_FIRST, "hits", "sampled"))
     return kept.where(F.col("hits").isNull() | (F.col("sampled") > F.col("hits"))).select(*SESSION_KEY, "hits", "sampled")
 
 
@@ -353,7 +354,7 @@ def source_date_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, base: str, max_lag_days: int = 7) -> DataFrame:
     """Staged sessions loaded more than ``max_lag_days`` after their date (UTC days)."""
-    staged = batch.stage_sessions(spark, base)
+    staged = st.newest_sessions(batch.flatten_sessions(spark, base).select(*SESSION_KEY, *NEWEST_FIRST))
     lag = F.datediff(utc_date(F.col("load_timestamp")), F.col("date")).cast("int")
     return staged.select(*SESSION_KEY, "load_timestamp", lag.alias("lag_days")).where(F.col("lag_days") > max_lag_days)
 
