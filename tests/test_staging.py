@@ -141,6 +141,27 @@ def test_strict_mode_raises_on_malformed_keys(spark, scratch):
         batch.stage_sessions(spark, scratch, strict=True)
 
 
+def test_strict_hits_raise_on_a_malformed_visit_id(spark, scratch):
+    import pytest
+
+    raw = raw_rows(spark, [("a", 0, session(visit="abc"), 1), ("b", 0, session(), 2)])
+    raw.write.parquet(os.path.join(scratch, "raw_ga_sessions.parquet"))
+    assert [r.record_id for r in batch.stage_hits(spark, scratch).collect()] == ["b"]
+    with pytest.raises(batch.StrictModeError):
+        batch.stage_hits(spark, scratch, strict=True)
+
+
+def test_rows_are_dealt_out_before_parsing_only_where_set(spark):
+    raw = raw_rows(spark, [(str(i), 0, session(visit=i + 1), i) for i in range(20)]).coalesce(1)
+    assert fl.with_parsed(raw, []).rdd.getNumPartitions() == 1
+    spark.conf.set(fl.PARSE_PARTITIONS, "5")
+    try:
+        dealt = fl.with_parsed(raw, [])
+        assert dealt.rdd.getNumPartitions() == 5 and dealt.count() == 20
+    finally:
+        spark.conf.unset(fl.PARSE_PARTITIONS)
+
+
 def test_duplicate_keys_and_date_spine(spark):
     from visitlake.functions.dates import date_spine
     from visitlake.plans.quality import duplicate_keys

@@ -30,7 +30,7 @@ from visitlake.operators.materialize import materialize
 
 _V = "_v"
 
-PARSE_PARTITIONS = "visitlake.parse.partitions"
+PARSE_PARTITIONS = "spark.visitlake.parse.partitions"
 
 _RULES = {
     "text": lambda t: t,
@@ -66,7 +66,7 @@ def typed_columns(df: DataFrame, fields, keep: list[str], v: str = _V) -> DataFr
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows to ``visitlake.parse.partitions`` partitions, where that setting is given.
+    """Deal the rows to ``spark.visitlake.parse.partitions`` partitions, where that setting is given.
 
     A scan yields at most one task per Parquet row group, so a table stored
     as a few large files can leave most of the cluster idle while JSON is
