@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,34 @@ def test_word_scores_equal_their_formula(spark, docs, texts, empty):
     assert perplexity.score_texts(docs, model, others, work).count() == len(texts)
 
 
+def test_rare_words_have_classes_of_their_own(spark, monkeypatch):
+    """Made-up words of two kinds take turns; their endings do not tell the kinds apart."""
+    draw = random.Random(3)
+    kinds = [[f"{kind}{i}xx" for i in range(600)] for kind in "pq"]
+    speak = lambda order: " ".join(draw.choice(kinds[k]) for k in order)
+    train = spark.createDataFrame([(speak([0, 1] * 10),) for _ in range(600)], "text string")
+    rows = [(i, speak([0, 1] * 10 if i % 2 else [0] * 10 + [1] * 10)) for i in range(40)]
+    tests = spark.createDataFrame(rows, "doc_id bigint, text string")
+
+    def gain():
+        work = Scratch(spark, "test")
+        return {r["doc_id"]: r["score"] - r["base_score"] for r in perplexity.score_texts(tests, *perplexity.learn(train, work), work).collect()}
+
+    monkeypatch.setattr(perplexity, "FIRST", 20)
+    carried = gain()
+    assert min(carried[i] for i in carried if i % 2) > max(carried[i] for i in carried if not i % 2) + 5
+    monkeypatch.setattr(perplexity, "FREQUENT", 100)
+    assert gain() == pytest.approx(carried)
+
+
+def test_exchange_ends_where_no_single_move_helps():
+    steps = np.random.default_rng(4).integers(0, 9, (30, 30)).astype(float)
+    likelihood = lambda of: perplexity.likelihood(np.eye(4)[of].T @ steps @ np.eye(4)[of])
+    of = perplexity.exchange(steps, classes=4, passes=100)
+    for u, b in itertools.product(range(29), range(1, 4)):
+        assert likelihood(np.where(np.arange(30) == u, b, of)) <= likelihood(of) + 1e-6
+
+
 def test_rules_measure_what_they_say(docs, texts, empty):
     ledger = rules.keep_ledger(docs)
     for r in ledger.collect():

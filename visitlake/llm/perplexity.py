@@ -1,13 +1,14 @@
 """Scoring texts with a class-based bigram model.
 
-Words are sorted into classes by exchange clustering: word by word, each moves
-to the class that makes the observed word sequence likeliest.  The probability
-of a word is that of its class after the class before, times that of the word
-within its class.  The commonest words are clustered one by one; all others
-enter the clustering as groups with the same ending.
-
-Words are counted over all training texts.  The counts of frequent words
-travel to every task, in a table of bounded size; the counts of all others
+Words are sorted into classes by exchange clustering: each word moves to the
+class that makes the observed word sequence likeliest.  The probability of a
+word is that of its class after the class before, times that of the word
+within its class.  The commonest words are clustered first, one after another;
+from then on all words of the training texts choose their classes side by
+side, by the classes they stand next to.
+
+Words are counted over all training texts.  The counts and classes of frequent
+words travel to every task, in a table of bounded size; those of all others
 reach the texts by a join.
 """
 
@@ -15,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.llm.language import held_out
@@ -28,42 +30,44 @@ from visitlake.llm.words import BYTE_VALUE_FOLDED, run_hashes, text_blocks, word
 from visitlake.sources.tables import read_table
 
 FREQUENT = 400_000
-SINGLE = 500
-ENDINGS = 50
+FIRST = 500
 CLASSES = 24
 EXCHANGES = 8
+PASSES = 4
 ADDED = 0.1
+ROWS = 1 << 16
+UNKNOWN = 255
 
+# The end of a text is a token like a word, and has class 0 to itself.
+END = 0
 
-def block_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of a block of texts as hashes, the group of each by its last two bytes, and each row's bounds."""
-    starts, ends, rows = word_spans(data, bounds)
-    words = run_hashes(data, starts, ends, BYTE_VALUE_FOLDED).astype(np.int64)
-    last = data[ends - 1].astype(np.int64)
-    before = np.where(ends - starts > 1, data[np.maximum(ends - 2, 0)], 0).astype(np.int64)
-    return words, (before * 131 + last) % ENDINGS, rows
+# What a word stands next to: a class after it, a class before it, or itself.  The last cell holds its count and class.
+BEFORE = CLASSES
+ITSELF = 2 * CLASSES
+OWN_ROW = ITSELF + 1
+CELLS = OWN_ROW + 1
 
 
-def add_up(words: np.ndarray, endings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One entry for each distinct word."""
-    words, first, place = np.unique(words, return_index=True, return_inverse=True)
-    return words, endings[first], np.bincount(place, weights=counts, minlength=len(words)).astype(np.int64)
+def block_tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a block of texts as hashes, with an end after each text; and each text's bounds."""
+    starts, ends, rows = word_spans(data, bounds)
+    words = run_hashes(data, starts, ends, BYTE_VALUE_FOLDED).astype(np.int64)
+    return np.insert(words, rows[1:], END), rows + np.arange(len(rows))
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of text to word, ending and n; a word may come several times."""
+    """Arrow batches of text to word and n; a word may come several times."""
     held, size = [], 0
-    schema = pa.schema([("word", pa.int64()), ("ending", pa.int32()), ("n", pa.int64())])
 
     def flush() -> pa.RecordBatch:
-        words, endings, counts = add_up(*(np.concatenate(x) for x in zip(*held, strict=True)))
+        words, place = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
+        counts = np.bincount(place, weights=np.concatenate([n for _, n in held])).astype(np.int64)
         held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(endings.astype(np.int32)), pa.array(counts)], schema=schema)
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
 
     for batch in batches:
         for _, _, data, bounds in text_blocks(batch.column(0)):
-            words, endings, _ = block_words(data, bounds)
-            held.append(add_up(words, endings, np.ones(len(words))))
+            held.append(np.unique(block_tokens(data, bounds)[0], return_counts=True))
             size += len(held[-1][0])
             if size > 1 << 20:
                 yield flush()
@@ -74,46 +78,96 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class ClassModel:
-    """What every task knows: the frequent words and, once clustered, the classes.
+    """What every task knows: the frequent words with their counts and classes, and how classes follow each other."""
 
-    Units are the single words, then the endings, then the end of a text.
-    """
-
-    words: np.ndarray  # sorted hashes of the frequent words
+    words: np.ndarray  # sorted hashes, with the end of a text
     counts: np.ndarray
-    single: np.ndarray  # sorted hashes of the words clustered one by one
-    texts: int
+    classes: np.ndarray
     tokens: int
     distinct: int
-    steps: np.ndarray | None = None  # log10 probability of a unit's class after another's, less the class's word total
+    unseen: int  # the class of words met for the first time
+    steps: np.ndarray  # log10 probability of a class after another, less the class's word total
+
 
-    def units(self, words: np.ndarray, endings: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each token, with an end after each row; and each row's bounds."""
-        unit = len(self.single) + endings
-        if len(self.single):
-            at = np.minimum(np.searchsorted(self.single, words), len(self.single) - 1)
-            unit = np.where(self.single[at] == words, at, unit)
-        end = len(self.single) + ENDINGS
-        return np.insert(unit, rows[1:], end), rows + np.arange(len(rows))
+def places(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Where each token is in the sorted ``words``; -1 if it is not."""
+    if not len(words):
+        return np.full(len(tokens), -1, np.int32)
+    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
+    return np.where(words[at] == tokens, at, -1).astype(np.int32)
 
 
-def count_steps(model: ClassModel):
-    """Arrow batches of text to counts of one unit after another: cell, n."""
+def encode(words: np.ndarray):
+    """Arrow batches of text to blocks of tokens: their places in ``words``, and the hashes of those that it lacks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(model.single) + ENDINGS + 1
-        total = np.zeros(size * size, np.int64)
         for batch in batches:
-            for _, _, data, bounds in text_blocks(batch.column(0), 1 << 21):
-                unit, _ = model.units(*block_words(data, bounds))
-                before = np.concatenate([[size - 1], unit[:-1]])  # a text begins as if after an end
-                total += np.bincount(before * size + unit, minlength=size * size)
+            for _, _, data, bounds in text_blocks(batch.column(0)):
+                tokens, _ = block_tokens(data, bounds)
+                at = places(words, tokens)
+                others = pa.array([tokens[at < 0]], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array([at.tobytes()], pa.binary()), others], ["at", "others"])
+
+    return run
+
+
+def decode(words: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and the hashes of each block's tokens, after the end that comes before its first text."""
+    end = places(words, np.array([END]))
+    for batch in batches:
+        for at, others in zip(batch.column(0), batch.column(1), strict=True):
+            at = np.concatenate([end, np.frombuffer(at.as_buffer(), np.int32)])
+            tokens = words[at]
+            tokens[at < 0] = others.values.to_numpy()
+            yield at, tokens
+
+
+def count_steps(words: np.ndarray, unit: np.ndarray, size: int):
+    """Blocks of tokens to counts of one unit after another: cell, n.  The last of ``unit`` is that of words not in ``words``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for at, _ in decode(words, batches):
+            total += np.bincount(unit[at[:-1]] * size + unit[at[1:]], minlength=size * size)
         cell = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
 
     return run
 
 
+def square(counts: DataFrame, size: int) -> np.ndarray:
+    """The sums of cell and n as a table of ``size`` rows and columns."""
+    found = counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size * size)
+    table[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return table.reshape(size, size)
+
+
+def weight(x: np.ndarray) -> np.ndarray:
+    """What a count adds to the log likelihood."""
+    return x * np.log(np.maximum(x, 1))
+
+
+def likelihood(table: np.ndarray) -> float:
+    """The log likelihood of the classes' sequence, up to a constant for given words."""
+    return float(weight(table).sum() - weight(table.sum(0)).sum() - weight(table.sum(1)).sum())
+
+
+def fits(word: np.ndarray, cell: np.ndarray, n: np.ndarray, words: int, table: np.ndarray) -> np.ndarray:
+    """The log likelihood, for each word in each class, of the classes it stands next to.
+
+    Word ``word[i]`` stands ``n[i]`` times next to ``cell[i]``; ``table``
+    counts one class after another.
+    """
+    near = np.zeros((words, CELLS))
+    near[word, cell] = n
+    table = table + ADDED
+    after, before = np.log(table / table.sum(1, keepdims=True)), np.log(table / table.sum(0))
+    out = near[:, :BEFORE] @ after.T + near[:, BEFORE:ITSELF] @ before + near[:, ITSELF, None] * np.diag(after)
+    out[:, 0] = -np.inf
+    return out
+
+
 def exchange(steps: np.ndarray, classes: int = CLASSES, passes: int = EXCHANGES) -> np.ndarray:
     """The class of each unit; the last unit, the end of a text, has class 0 to itself.
 
@@ -139,7 +193,7 @@ def exchange(steps: np.ndarray, classes: int = CLASSES, passes: int = EXCHANGES)
             row, column = f(between + out) - f(between), f(between.T + into) - f(between.T)
             corner = np.diag(between)
             gain = row.sum(1) - np.diag(row) + column.sum(1) - np.diag(column) + f(corner + out + into + own) - f(corner)
-            left, right = between.sum(1), between.sum(0)
+            left, right = between.sum(1) + into, between.sum(0) + out
             gain -= f(left + out.sum() + own) - f(left) + f(right + into.sum() + own) - f(right)
             gain[0] = -np.inf
             b = int(np.argmax(gain))
@@ -154,10 +208,156 @@ def exchange(steps: np.ndarray, classes: int = CLASSES, passes: int = EXCHANGES)
     return of
 
 
+def meet(words: np.ndarray, classes: np.ndarray):
+    """Blocks of tokens to how often each word stands next to each class: word, and n and cell in one number.
+
+    Neighbours that are not in ``words``, or have no class yet, are left out.
+    """
+    of = np.append(classes, -1)  # a place of -1 has no class
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(words) * CELLS, np.int32)
+
+        def rows(word: np.ndarray, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(word), pa.array(n.astype(np.int64) * CELLS + cell)], ["word", "near"])
+
+        for at, tokens in decode(words, batches):
+            same = tokens[1:] == tokens[:-1]
+            near = of[at]
+            after = np.where(same, ITSELF, near[1:])
+            before = np.where(same | (near[:-1] < 0), -1, BEFORE + near[:-1])
+            for place, token, cell in ((at[:-1], tokens[:-1], after), (at[1:], tokens[1:], before)):
+                known = (place >= 0) & (cell >= 0)
+                np.add.at(total, place[known].astype(np.int64) * CELLS + cell[known], 1)
+                rare = (place < 0) & (cell >= 0)
+                if rare.any():
+                    yield rows(token[rare], cell[rare], np.ones(rare.sum()))
+        for lo in range(0, len(total), CELLS << 14):
+            found = lo + np.flatnonzero(total[lo : lo + (CELLS << 14)])
+            yield rows(words[found // CELLS], found % CELLS, total[found])
+
+    return run
+
+
+def beside_others(words: np.ndarray):
+    """Blocks of tokens to the pairs whose neighbour is not in ``words``: word, side (the first cell for it), other."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for at, tokens in decode(words, batches):
+            apart = tokens[1:] != tokens[:-1]
+            after, before = np.flatnonzero(apart & (at[1:] < 0)), np.flatnonzero(apart & (at[:-1] < 0))
+            word, other = np.concatenate([tokens[after], tokens[before + 1]]), np.concatenate([tokens[after + 1], tokens[before]])
+            side = np.repeat(np.array([0, BEFORE], np.int32), [len(after), len(before)])
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(side), pa.array(other)], ["word", "side", "other"])
+
+    return run
+
+
+def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by word to one row for each word: word, n, class, and the numbers for all it stands next to.
+
+    The last word of a batch waits for the next, where it may go on.
+    """
+    word, near = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in chain(batches, [None]):
+        end = len(word)
+        if batch is not None:
+            word, near = (np.concatenate([x, y.to_numpy()]) for x, y in zip((word, near), batch.columns, strict=True))
+            end = int(np.searchsorted(word, word[-1])) if len(word) else 0
+        if not end:
+            continue
+        new = np.diff(word[:end], prepend=word[0]) != 0
+        n, cell = np.divmod(near[:end], CELLS)
+        key = np.cumsum(new) * CELLS + cell
+        order = np.argsort(key, kind="stable")
+        starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+        sums, cells = np.add.reduceat(n[order], starts), cell[order][starts]
+        own = np.flatnonzero(cells == OWN_ROW)  # the last of each word
+        bounds = np.concatenate([[0], own - np.arange(len(own))])
+        count, of = np.divmod(sums[own], CLASSES + 1)
+        packed = (sums * CELLS + cells)[cells != OWN_ROW]
+        packed = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer((8 * bounds).astype(np.int32)), pa.py_buffer(packed)])
+        owners = word[:end][order][starts][own]
+        yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(count), pa.array((of - 1).astype(np.int32)), packed], ["word", "n", "class", "near"])
+        word, near = word[end:], near[end:]
+
+
+def neighbours(batch: pa.RecordBatch, size: int = 2000) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few words at a time: their hashes, classes, and the word, cell and n of all they stand next to."""
+    for lo in range(0, len(batch), size):
+        part = batch.slice(lo, size)
+        near = part.column(3)
+        bounds = np.frombuffer(near.buffers()[1], np.int32)[near.offset : near.offset + len(near) + 1]
+        data = near.buffers()[2]
+        n, cell = np.divmod(np.frombuffer(data[bounds[0] : bounds[-1]] if data else b"", np.int64), CELLS)
+        yield part.column(0).to_numpy(), part.column(2).to_numpy(), np.repeat(np.arange(len(part)), np.diff(bounds) // 8), cell, n
+
+
+def count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gathered words to counts of one class after another: cell, n."""
+    total = np.zeros(CLASSES * CLASSES, np.int64)
+    for batch in batches:
+        for _, old, word, cell, n in neighbours(batch):
+            mine = old[word]
+            follows = (mine >= 0) & ((cell < BEFORE) | (cell == ITSELF))
+            after = np.where(cell == ITSELF, mine, cell)
+            np.add.at(total, (mine * CLASSES + after)[follows], n[follows])
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "n"])
+
+
+def choose(table: np.ndarray):
+    """Gathered words to word, n and the class that fits best between the classes each stands next to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.int64)]
+            for words, old, word, cell, n in neighbours(batch):
+                best = np.argmax(fits(word, cell, n, len(old), table), 1)
+                # Words that only stand next to words without a class are dealt out until those have one.
+                lone = np.bincount(word, minlength=len(old)) == 0
+                best[lone] = 1 + words[lone] % (CLASSES - 1)
+                found.append(np.where(words == END, 0, best))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate(found).astype(np.int32))], ["word", "n", "class"])
+
+    return run
+
+
+def cluster(stream: DataFrame, words: np.ndarray, frequent: Column, placed: DataFrame, work: Scratch) -> tuple[DataFrame, np.ndarray]:
+    """Let every word choose its class, several times over: word, n and class; and the counts of one class after another.
+
+    ``placed`` has all words with their first classes, -1 for none yet;
+    ``frequent`` is the condition for those in ``words``.  In a pass all words
+    choose at once, against the classes of the pass before.  That can overshoot,
+    so the likeliest state is returned.
+    """
+    loose = work.save(stream.mapInArrow(beside_others(words), "word bigint, side int, other bigint"), "loose", ROWS)
+    best, reached = None, -np.inf
+    for turn in range(PASSES + 1):
+        carried = placed.where(frequent).select("word", "class").toArrow()
+        classes = carried["class"].to_numpy()[np.argsort(carried["word"].to_numpy())]
+        near = stream.mapInArrow(meet(words, classes), "word bigint, near bigint")
+        others = loose.join(placed.where(~frequent & (F.col("class") >= 0)).select(F.col("word").alias("other"), "class"), "other")
+        others = others.groupBy("word", (F.col("side") + F.col("class")).alias("cell")).agg(F.count("*").alias("n"))
+        others = others.select("word", F.col("n") * CELLS + F.col("cell"))
+        own = placed.select("word", (F.col("n") * (CLASSES + 1) + F.col("class") + 1) * CELLS + OWN_ROW)
+        near = near.unionAll(others).unionAll(own).repartition("word").sortWithinPartitions("word")
+        near = work.save(near.mapInArrow(gather, "word bigint, n bigint, class int, near binary"), "near", ROWS)
+        table = square(near.mapInArrow(count_classes, "cell bigint, n bigint"), CLASSES)
+        # Before the first pass most words have no class, so its likelihood says nothing.
+        if turn:
+            if likelihood(table) <= reached:
+                break
+            best, reached = (placed, table), likelihood(table)
+        if turn < PASSES:
+            placed = work.save(near.mapInArrow(choose(table), "word bigint, n bigint, class int"), "classes", ROWS)
+        work.drop(near)
+    work.drop(loose)
+    return best
+
+
 def learn(texts: DataFrame, work: Scratch) -> tuple[ClassModel, DataFrame]:
-    """Fit a model to a column of texts.  Also returns the counts of all words that the model does not carry."""
-    counts = texts.mapInArrow(count_words, "word bigint, ending int, n bigint")
-    counts = work.save(counts.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "words")
+    """Fit a model to a column of texts.  Also returns word, n and class of all words that the model does not carry."""
+    counts = work.save(texts.mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
     # Words are frequent from the lowest count on that few enough of them reach.
     levels = sorted(((r["n"], r["count"]) for r in counts.groupBy("n").count().collect()), reverse=True)
     least, room = levels[0][0] + 1 if levels else 1, FREQUENT
@@ -165,66 +365,93 @@ def learn(texts: DataFrame, work: Scratch) -> tuple[ClassModel, DataFrame]:
         if words > room:
             break
         least, room = n, room - words
-    frequent = counts.where(F.col("n") >= least).toPandas().sort_values("word")
-    word, count = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    top = np.lexsort((word, -count))[:SINGLE]
-    rows = texts.count()
-    model = ClassModel(word, count, np.sort(word[top]), rows, rows + sum(n * k for n, k in levels), (rows > 0) + sum(k for _, k in levels))
-
-    size = len(model.single) + ENDINGS + 1
-    found = texts.mapInArrow(count_steps(model), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    steps = np.zeros(size * size)
-    steps[found["cell"].to_numpy()] = found["n"].to_numpy()
-    steps = steps.reshape(size, size)
-    of = exchange(steps)
+    frequent = (F.col("n") >= least) | (F.col("word") == END)
+    carried = counts.where(frequent).toPandas().sort_values("word")
+    word, count = carried["word"].to_numpy(np.int64), carried["n"].to_numpy(np.int64)
+
+    table = np.zeros((CLASSES, CLASSES))
+    placed = counts.withColumn("class", F.lit(0))
+    if levels:
+        stream = work.save(texts.mapInArrow(encode(word), "at binary, others array<bigint>"), "stream")
+        # The commonest words get their first classes among themselves, all others standing as one.
+        top = np.lexsort((word, -count))
+        top = top[word[top] != END][:FIRST]
+        unit = np.full(len(word) + 1, len(top))
+        unit[top], unit[np.searchsorted(word, END)] = np.arange(len(top)), len(top) + 1
+        size = len(top) + 2
+        of = exchange(square(stream.mapInArrow(count_steps(word, unit, size), "cell bigint, n bigint"), size))
+        first = work.spark.createDataFrame([(END, 0), *zip(word[top].tolist(), of.tolist())], "word bigint, class int")
+        placed = counts.join(F.broadcast(first), "word", "left").select("word", "n", F.coalesce("class", F.lit(-1)).alias("class"))
+        placed, table = cluster(stream, word, frequent, placed, work)
+        work.drop(stream)
 
     # Words within a class share its total, and leave room for one word never seen.
-    held, kinds = np.zeros(size), np.zeros(size)
-    for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("k")).collect():
-        held[len(model.single) + r["ending"]], kinds[len(model.single) + r["ending"]] = r["n"], r["k"]
-    for i, w in enumerate(model.single):
-        at = np.searchsorted(word, w)
-        held[i], kinds[i] = count[at], 1
-        group = len(model.single) + frequent["ending"].iloc[at]
-        held[group], kinds[group] = held[group] - count[at], kinds[group] - 1
-    member = np.eye(CLASSES)[of]
-    between = member.T @ steps @ member + ADDED
-    step = np.log10(between / between.sum(1, keepdims=True))
-    within = np.log10(member.T @ held + ADDED * (member.T @ kinds + 1))
-    within[0] = 0.0  # an end is always the same token
-    model.steps = (step - within)[of][:, of]
-    return model, counts.where(F.col("n") < least).select("word", "n")
-
-
-def score_known(model: ClassModel):
-    """Arrow batches of doc_id and text to what the carried counts tell, and the words they lack."""
+    held, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
+    for r in placed.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("k")).collect():
+        held[r["class"]], kinds[r["class"]] = r["n"], r["k"]
+    step = np.log10((table + ADDED) / (table + ADDED).sum(1, keepdims=True))
+    within = np.log10(held + ADDED * (kinds + 1))
+    within[0] = np.log10(held[0] + ADDED)  # an end is always the same token
+    carried = placed.where(frequent).select("word", "class").toPandas().sort_values("word")
+    classes = carried["class"].to_numpy(np.int32)
+    # A new word is most likely of the class that has the most different words.
+    unseen = 1 + int(np.argmax(kinds[1:]))
+    model = ClassModel(word, count, classes, sum(n * k for n, k in levels), sum(k for _, k in levels), unseen, step - within)
+    return model, placed.where(~frequent)
+
+
+def look_up(model: ClassModel):
+    """Arrow batches of doc_id and text to what the carried words tell, each token's class, and the words they lack."""
+    logs, classes = np.append(np.log10(model.counts + ADDED), 0.0), np.append(model.classes, UNKNOWN).astype(np.uint8)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, done = TaskContext.get().partitionId() << 40, 0
         for batch in batches:
-            tokens, known, shared, score, rare = [], [], [], [], []
-            for _, _, data, bounds in text_blocks(batch.column(1)):
-                words, endings, rows = block_words(data, bounds)
-                at = np.minimum(np.searchsorted(model.words, words), max(len(model.words) - 1, 0))
-                hit = model.words[at] == words if len(model.words) else np.zeros(len(words), bool)
-                counted = np.zeros(len(words))
-                counted[hit] = np.log10(model.counts[at[hit]] + ADDED)
-                unit, ends = model.units(words, endings, rows)
-                before = np.concatenate([[len(model.steps) - 1], unit[:-1]])
-                sums = lambda x, b: np.diff(np.concatenate([[0], np.cumsum(x)])[b])
-                tokens.append(np.diff(ends))
-                known.append(sums(hit, rows))
-                shared.append(sums(counted, rows))
-                score.append(sums(model.steps[before, unit], ends))
-                missing = np.concatenate([[0], np.cumsum(~hit)])[rows]
-                rare.append((words[~hit], missing))
-            lists = [pa.ListArray.from_arrays(pa.array(m, pa.int32()), pa.array(w)) for w, m in rare]
-            columns = [np.concatenate([*x, np.zeros(0, kind)]).astype(kind) for x, kind in ((tokens, np.int64), (known, np.int64), (shared, float), (score, float))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(task + done + np.arange(len(batch))), batch.column(0), *map(pa.array, columns), pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int64()))],
-                ["row", "doc_id", "n_tokens", "known", "counted", "steps", "rare"],
-            )
-            done += len(batch)
+            for lo, hi, data, bounds in text_blocks(batch.column(1)):
+                tokens, rows = block_tokens(data, bounds)
+                at = places(model.words, tokens)
+                of, new = np.where(tokens == END, 0, classes[at]).astype(np.uint8), at < 0
+                sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[rows])
+                offsets = pa.py_buffer(rows.astype(np.int32))
+                missing = np.concatenate([[0], np.cumsum(new)])[rows]
+                columns = [
+                    pa.array(task + done + np.arange(hi - lo)),
+                    batch.column(0).slice(lo, hi - lo),
+                    pa.array(np.diff(rows)),
+                    pa.array(sums(~new).astype(np.int64)),
+                    pa.array(sums(logs[at])),
+                    pa.Array.from_buffers(pa.binary(), hi - lo, [None, offsets, pa.py_buffer(of)]),
+                    pa.ListArray.from_arrays(pa.array(missing, pa.int32()), pa.array(tokens[new])),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "known", "counted", "classes", "others"])
+                done += hi - lo
+
+    return run
+
+
+def add_steps(model: ClassModel):
+    """Add up the steps between the classes of each text's tokens.
+
+    The last two columns are the classes and, for tokens whose class was
+    joined, their number among those that lacked one with the class.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for lo in range(0, len(whole), 200):
+                batch = whole.slice(lo, 200)
+                of = [np.frombuffer(x.as_buffer(), np.uint8) for x in batch.column(batch.num_columns - 2)]
+                bounds = np.cumsum([0, *map(len, of)])
+                of = np.concatenate(of)
+                lacking = np.flatnonzero(of == UNKNOWN)
+                of = np.where(of == UNKNOWN, model.unseen, of)
+                joined = batch.column(batch.num_columns - 1)
+                number, found = np.divmod(joined.flatten().to_numpy(), CLASSES)
+                sizes = joined.value_lengths().fill_null(0).to_numpy()
+                of[lacking[np.repeat(np.searchsorted(lacking, bounds[:-1]), sizes) + number]] = found
+                steps = model.steps[np.concatenate([[0], of[:-1]]), of]  # a text begins as if after an end
+                columns = [*batch.columns[:-2], pa.array(np.add.reduceat(steps, bounds[:-1]))]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-2], "steps"])
 
     return run
 
@@ -238,21 +465,24 @@ def score_texts(docs: DataFrame, model: ClassModel, others: DataFrame, work: Scr
     unknown and equally likely.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row bigint, doc_id {kind}, n_tokens bigint, known bigint, counted double, steps double, rare array<bigint>"
-    part = work.save(docs.select("doc_id", "text").mapInArrow(score_known(model), schema), "known")
-    rare = part.select("row", F.explode("rare").alias("word")).join(others, "word").groupBy("row")
-    rare = rare.agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + ADDED)).alias("more"))
+    schema = f"row bigint, doc_id {kind}, n_tokens bigint, known bigint, counted double, classes binary, others array<bigint>"
+    part = work.save(docs.select("doc_id", "text").mapInArrow(look_up(model), schema), "known")
+    rare = part.select("row", F.posexplode("others").alias("number", "word")).join(others, "word").groupBy("row")
+    joined = F.collect_list(F.col("number").cast("bigint") * CLASSES + F.col("class")).alias("joined")
+    rare = rare.agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + ADDED)).alias("more"), joined)
     # Words met for the first time count as 0.
-    never = F.size("rare") - F.coalesce("more_known", F.lit(0))
-    words = F.col("counted") + F.coalesce("more", F.lit(0.0)) + never * float(np.log10(ADDED))
+    known = F.col("known") + F.coalesce("more_known", F.lit(0))
+    counted = F.col("counted") + F.coalesce("more", F.lit(0.0)) + (F.col("n_tokens") - known) * float(np.log10(ADDED))
+    full = part.join(rare, "row", "left").select("doc_id", "n_tokens", known.alias("n_known"), counted.alias("words"), "classes", "joined")
+    full = full.mapInArrow(add_steps(model), f"doc_id {kind}, n_tokens bigint, n_known bigint, words double, steps double")
     base = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))
-    return part.join(rare, "row", "left").select(
+    return full.select(
         "doc_id",
         "n_tokens",
-        (F.col("known") + F.coalesce("more_known", F.lit(0)) + int(model.texts > 0)).alias("n_known"),
+        "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (words + float(np.log10(model.texts + ADDED)) - F.col("n_tokens") * base).alias("base_score"),
-        (words + F.col("steps")).alias("score"),
+        (F.col("words") - F.col("n_tokens") * base).alias("base_score"),
+        (F.col("words") + F.col("steps")).alias("score"),
     )
 
 
