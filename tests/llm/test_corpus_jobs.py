@@ -215,6 +215,8 @@ def test_benchmark_items_are_found_inside_texts(spark, docs, texts, empty):
 def test_site_lines_are_dropped_only_within_the_site(spark):
     page = lambda i, host: (i, f"https://{host}/{i}", f"<html><script>var a</script><nav>Menu</nav><p>Text <b>{i}</b></p></html>")
     pages = [page(i, "a.example") for i in range(6)] + [page(9, "b.example"), (10, None, "<p>Menu</p>"), (11, "https://a.example/x", None)]
+    pages += [page(i, "small.example") for i in (12, 13)]
     pages = spark.createDataFrame(pages, "page_id bigint, url string, html string")
     got = {r["page_id"]: r["text"] for r in boilerplate.drop_boilerplate(pages, Scratch(spark, "test")).collect()}
     assert got[0] == "Text 0" and got[9] == "Menu\nText 9" and got[10] == "Menu" and got[11] == ""
+    assert (got[12], got[13]) == ("Text 12", "Text 13")
