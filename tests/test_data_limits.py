@@ -1,12 +1,15 @@
 """Inputs that are valid but unusual keep all their data."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import raw_rows
+from tests.helpers import T0, raw_rows
 from visitlake.functions.json import numbers_as_written, parse_json
 from visitlake.operators.flatten import flatten_daily_visits, flatten_hits, flatten_sessions
 from visitlake.operators.stage import stage_sessions_from_flat
+from visitlake.plans.extract import landing_raw_rows, sessions_raw_batch
 from visitlake.plans.profiling import payload_profile
 from visitlake.sources.feed_pages import read_feed_records
 from visitlake.sources.landing import read_envelopes
@@ -39,9 +42,11 @@ def test_repeated_keys_are_valid(spark):
 
 
 def test_landing_numbers_grow_past_many_batches(spark):
-    rows = spark.createDataFrame([(0,), (5,), (3 << 33,)], "_seq bigint")
-    numbers = [r[0] for b in (32_767, 32_768, 5_000_000) for r in rows.select(_batch_seq(b)).orderBy(F.col("_seq")).collect()]
+    rows = spark.createDataFrame([(0, 0), (0, 5), (65_535, 0)], "unit bigint, position bigint")
+    numbers = [r[0] for b in (32_767, 32_768, 5_000_000) for r in rows.select(_batch_seq(b)).orderBy("unit", "position").collect()]
     assert numbers == sorted(set(numbers)) and numbers[0] > 0
+    with pytest.raises(Exception, match="files per batch"):
+        rows.select(_batch_seq(1).alias("n"), (F.col("unit") + 1).alias("unit"), "position").select(_batch_seq(1)).collect()
 
 
 # A made-up session record with numbers that parsers like to respell.
@@ -64,6 +69,21 @@ def test_numbers_are_read_as_written(spark):
     assert [d["total_visits"] for d in flatten_daily_visits(raw_rows(spark, days)).orderBy("record_id").collect()] == [None, 5]
 
 
+def test_numbers_reach_the_raw_tables_as_served(spark):
+    """From feed pages and from landing files alike, and staging then treats them as it does untouched records."""
+    body = f'{{"records": [{SPELLED}, 12.50], "pagination": {{"has_next": false}}}}'
+    page = [("q", "r", "ga-sessions-data", "date=20240101", 1, 200, body, T0)]
+    pages = spark.createDataFrame(page, "request_id string, run_id string, endpoint string, params string, page bigint, status bigint, body string, fetched_at timestamp")
+    files = spark.createDataFrame([("p", "ga-sessions-data", T0, body)], "path string, endpoint string, written_at timestamp, body string")
+    exact = lambda text: json.loads(text, parse_float=str, parse_int=str)
+    for raw, stamp in ((sessions_raw_batch(pages)[0], {"_source_date": "20240101"}), (landing_raw_rows(files), {})):
+        record, number = raw.orderBy("ingest_seq").collect()
+        assert exact(record["raw_json"]) == exact(SPELLED) | stamp
+        assert number["raw_json"] == "12.50"
+        (staged,) = flatten_sessions(raw.where(F.col("raw_json") != "12.50")).collect()
+        assert (staged["visitId"], staged["pageviews"], staged["hits"], staged["fullVisitorId"]) == (None, None, -3, "12.50")
+
+
 @pytest.mark.parametrize("text", ['{"a": 01.5}', '{"a": 1.5.5}', "{1.5: 2}", '{"a": 1.}', '{"a": 1.5', '{"a": "1.5}', '{"a": 1-2.5}'])
 def test_invalid_numbers_stay_invalid(spark, text):
     parsed = spark.createDataFrame([(text,)], "t string").select(parse_json(numbers_as_written(F.col("t"))).isNull())

@@ -29,19 +29,37 @@ _RESPELT = (
     r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE]))*+)'
     r"((?>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?))(?!\s*+:)"
 )
-_MAY_BE_RESPELT = r"[0-9](?:[.eE]|[0-9]{18})"
+_MAY_BE_RESPELT = r"(?:^|[:,\[])\s*+-?[0-9]++(?:[.eE]|(?<=[0-9]{19}))"
+
+# Marks a string that stands for a number, as it is written within JSON text.
+_NUMBER_MARK = r"\u0001number "
 
 # Only standard JSON, as for variants.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def numbers_as_written(text: Column) -> Column:
+def numbers_as_written(text: Column, mark: str = "") -> Column:
     """JSON text whose numbers keep their spelling when they are read as text.
 
     A variant holds ``3.0`` as 3 and ``1e3`` as 1000.0, so such numbers become
-    strings.  Text that is not valid JSON stays so.
+    strings that begin with ``mark``.  Text that is not valid JSON stays so.
     """
-    return F.when(text.rlike(_MAY_BE_RESPELT), F.regexp_replace(text, _RESPELT, '$1"$2"')).otherwise(text)
+    quoted = '$1"' + mark.replace("\\", "\\\\") + '$2"'
+    return F.when(text.rlike(_MAY_BE_RESPELT), F.regexp_replace(text, _RESPELT, quoted)).otherwise(text)
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text that can be parsed, taken apart and written again without changing a number.
+
+    ``unmark_numbers`` brings the numbers back in what is written.
+    """
+    return numbers_as_written(text, _NUMBER_MARK)
+
+
+def unmark_numbers(text: Column) -> Column:
+    """JSON text with the numbers that ``mark_numbers`` set aside, spelled as they were."""
+    mark = _NUMBER_MARK.replace("\\", "\\\\")
+    return F.when(text.contains(_NUMBER_MARK), F.regexp_replace(text, f'"{mark}([^"]++)"', "$1")).otherwise(text)
 
 
 def is_json(text: Column, parsed: Column) -> Column:

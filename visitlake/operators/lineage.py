@@ -8,7 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.functions.json import parse_json
+from visitlake.functions.json import mark_numbers, parse_json, unmark_numbers
+from visitlake.operators.dedup import with_global_position
+
+# A JSON array has fewer than 2^31 elements, which leaves room for 2^32 units.
+POSITION_BITS = 31
 
 
 def new_nonce() -> str:
@@ -33,15 +37,19 @@ def record_uuid(nonce: str, *parts: Column | str) -> Column:
     )
 
 
-def with_ingest_seq(df: DataFrame, order: Sequence[str], name: str = "ingest_seq") -> DataFrame:
-    """Adds a unique bigint increasing in ``order``.
+def number_units(units: DataFrame, order: Sequence[str], name: str = "unit") -> DataFrame:
+    """The distinct rows of ``units`` numbered from 0 in ``order``.
 
-    A range-partitioned global sort spreads the rows over many tasks; each
-    task numbers its rows from its partition index upwards, so the numbers
-    follow the sort without funnelling the data through one task.  They are
-    not dense.
+    A unit is what records arrive in: a page of a feed or a landing file.
+    There are far fewer units than records, and only their keys are sorted, so
+    numbering a load never moves its payloads.
     """
-    return df.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    return with_global_position(units.distinct(), order).withColumnRenamed("_pos", name)
+
+
+def ingest_seq(unit: Column, position: Column) -> Column:
+    """A record's place in the load order, from its unit's number and its 0-based position within it."""
+    return (unit * F.lit(1 << POSITION_BITS).cast("bigint") + position).cast("bigint")
 
 
 def stamp_source_date(record_json: Column, day_text: Column) -> Column:
@@ -49,9 +57,9 @@ def stamp_source_date(record_json: Column, day_text: Column) -> Column:
 
     A record that is not a JSON object is returned unchanged.
     """
-    fields = F.try_variant_get(parse_json(record_json), "$", "map<string,variant>")
+    fields = F.try_variant_get(parse_json(mark_numbers(record_json)), "$", "map<string,variant>")
     kept = F.map_filter(fields, lambda k, v: k != F.lit("_source_date"))
     # day_text is yyyyMMdd digits, so quoting it gives a JSON string.
     day = parse_json(F.concat(F.lit('"'), day_text, F.lit('"')))
     stamped = F.map_concat(kept, F.create_map(F.lit("_source_date"), day))
-    return F.coalesce(F.to_json(stamped), record_json)
+    return F.coalesce(unmark_numbers(F.to_json(stamped)), record_json)

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tables of a few plain columns are sent to every executor up to this many rows.
+BROADCAST_ROWS = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -27,3 +31,8 @@ def materialize(df: DataFrame) -> DataFrame:
     saved = kept.checkpoint(eager=True)
     kept.unpersist()
     return saved
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, a materialized table of a few plain columns, marked for broadcast if it has few enough rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

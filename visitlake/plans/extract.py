@@ -16,18 +16,17 @@ from pyspark.sql import functions as F
 
 from visitlake.entities import DAILY_ENDPOINT, SESSIONS_ENDPOINT
 from visitlake.functions.casts import to_compact_date, to_iso_date
-from visitlake.operators.lineage import new_nonce, record_uuid, stamp_source_date, with_ingest_seq
+from visitlake.operators.lineage import ingest_seq, new_nonce, number_units, record_uuid, stamp_source_date
+from visitlake.operators.materialize import broadcast_if_small
 from visitlake.operators.merge import replace_table
 from visitlake.session import new_run_folder
-from visitlake.sources.feed_pages import read_feed_records
+from visitlake.sources.feed_pages import pages_to_read, read_feed_records, sequence_stops, walk_records
 from visitlake.sources.landing import read_envelopes, write_landing
 from visitlake.sources import live_feed
 from visitlake.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
-RAW_COLUMNS = ["record_id", "load_timestamp", "source_endpoint", "raw_json", "ingest_seq"]
-
 
 def _param(params, name: str):
     return F.regexp_extract(params, rf"(?:^|&){name}=([^&]*)", 1)
@@ -60,33 +59,32 @@ def daily_sequences(pages: DataFrame, start_date=None, end_date=None) -> DataFra
     return pages.where(cond)
 
 
-def _raw_batch(records: DataFrame, endpoint: str, raw_json, nonce: str) -> DataFrame:
+def _raw_batch(pages: DataFrame, endpoint: str, raw_json, nonce: str | None) -> tuple[DataFrame, DataFrame]:
+    """(raw rows, sequence stops) of one feed's pages, numbered by load time, request, page and position."""
+    stops = sequence_stops(pages)
+    chosen = number_units(pages_to_read(pages, stops), ["fetched_at", "request_id", "page"])
+    records = walk_records(pages, broadcast_if_small(chosen))
     rows = records.select(
-        record_uuid(nonce, "request_id", "page", "position").alias("record_id"),
+        record_uuid(nonce or new_nonce(), "request_id", "page", "position").alias("record_id"),
         F.col("fetched_at").alias("load_timestamp"),
         F.lit(endpoint).alias("source_endpoint"),
         raw_json.alias("raw_json"),
-        "request_id",
-        "page",
-        "position",
+        ingest_seq(F.col("unit"), F.col("position")).alias("ingest_seq"),
     )
-    seq = with_ingest_seq(rows, ["load_timestamp", "request_id", "page", "position"])
-    return seq.select(*RAW_COLUMNS)
+    return rows, stops
 
 
 def sessions_raw_batch(pages: DataFrame, start_date=None, end_date=None, nonce: str | None = None):
     """(raw rows, sequence stops) of the session feed for a date range."""
-    records, stops = read_feed_records(session_sequences(pages, start_date, end_date))
     day_text = F.date_format(to_compact_date(_param(F.col("params"), "date")), "yyyyMMdd")
-    raw = _raw_batch(records, SESSIONS_ENDPOINT, stamp_source_date(F.col("record_json"), day_text), nonce or new_nonce())
-    return raw, stops
+    return _raw_batch(
+        session_sequences(pages, start_date, end_date), SESSIONS_ENDPOINT, stamp_source_date(F.col("record_json"), day_text), nonce
+    )
 
 
 def daily_raw_batch(pages: DataFrame, start_date=None, end_date=None, nonce: str | None = None):
     """(raw rows, sequence stops) of the daily-visits feed for a date range."""
-    records, stops = read_feed_records(daily_sequences(pages, start_date, end_date))
-    raw = _raw_batch(records, DAILY_ENDPOINT, F.col("record_json"), nonce or new_nonce())
-    return raw, stops
+    return _raw_batch(daily_sequences(pages, start_date, end_date), DAILY_ENDPOINT, F.col("record_json"), nonce)
 
 
 def extract_sessions_raw(spark: SparkSession, base: str, start_date=None, end_date=None) -> DataFrame:
@@ -209,19 +207,23 @@ def landing_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return read_envelopes(read_table(spark, base, "landing_files"))[1]
 
 
+def numbered_files(files: DataFrame) -> DataFrame:
+    """``files`` with ``unit``, each file's place in the order of write time and path."""
+    numbers = broadcast_if_small(number_units(files.select("written_at", "path"), ["written_at", "path"]))
+    same = [files[c].eqNullSafe(numbers[c]) for c in ("written_at", "path")]
+    return files.join(numbers, same).select(*(files[c] for c in files.columns), "unit")
+
+
 def landing_raw_rows(files: DataFrame, nonce: str | None = None) -> DataFrame:
     """Raw rows of landing files: load time is the file's written_at."""
-    records, _ = read_envelopes(files)
-    nonce = nonce or new_nonce()
-    rows = records.select(
-        record_uuid(nonce, "path", "position").alias("record_id"),
+    records, _ = read_envelopes(numbered_files(files))
+    return records.select(
+        record_uuid(nonce or new_nonce(), "path", "position").alias("record_id"),
         F.col("written_at").alias("load_timestamp"),
         F.col("endpoint").alias("source_endpoint"),
         F.col("record_json").alias("raw_json"),
-        "path",
-        "position",
+        ingest_seq(F.col("unit"), F.col("position")).alias("ingest_seq"),
     )
-    return with_ingest_seq(rows, ["load_timestamp", "path", "position"]).select(*RAW_COLUMNS)
 
 
 def load_landing_to_raw(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlake.functions.json import array_field, is_json, parse_json, top_level
+from visitlake.functions.json import array_field, is_json, mark_numbers, parse_json, top_level, unmark_numbers
 
 OK_STATUS = 200
 
@@ -117,34 +117,43 @@ def sequence_stops(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     return out.drop("_status").join(ignored, "request_id")
 
 
-def walk_records(pages: DataFrame, stops: DataFrame) -> DataFrame:
-    """Records of the sequences that did not fail, from pages up to the stop.
+def pages_to_read(pages: DataFrame, stops: DataFrame) -> DataFrame:
+    """The keys of the pages up to the stop of every sequence that did not fail: request_id, page, fetched_at."""
+    ok = stops.where(F.col("outcome") == "ok").select("request_id", "stop_page")
+    keys = pages.select("request_id", "page", "fetched_at").join(ok, "request_id")
+    return keys.where(F.col("page") <= F.col("stop_page")).drop("stop_page")
+
 
-    Columns: request_id, endpoint, params, page, position, record_json,
-    fetched_at.  ``record_json`` is the element re-serialised as compact JSON.
+def walk_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The records of the ``chosen`` pages (``pages_to_read``).
+
+    Columns: request_id, endpoint, params, page, position, record_json, then
+    those of ``chosen``.  ``record_json`` is the element as compact JSON, its
+    numbers spelled as served.
     """
-    ok = stops.where(F.col("outcome") == "ok").select("request_id", "stop_page")
-    kept = pages.join(ok, "request_id").where(F.col("page") <= F.col("stop_page"))
-    parsed = kept.withColumn("_v", parse_json(F.col("body"))).select(
+    own = [c for c in chosen.columns if c not in ("request_id", "page")]
+    kept = pages.select("request_id", "endpoint", "params", "page", mark_numbers(F.col("body")).alias("_body"))
+    parsed = kept.join(chosen, ["request_id", "page"]).withColumn("_v", parse_json(F.col("_body")))
+    records = parsed.select(
         "request_id",
         "endpoint",
         "params",
         "page",
-        "fetched_at",
-        F.posexplode(array_field(F.col("body"), F.col("_v"), "records")).alias("position", "_r"),
+        *own,
+        F.posexplode(array_field(F.col("_body"), F.col("_v"), "records")).alias("position", "_r"),
     )
-    return parsed.select(
+    return records.select(
         "request_id",
         "endpoint",
         "params",
         "page",
         F.col("position").cast("bigint").alias("position"),
-        F.to_json(F.col("_r")).alias("record_json"),
-        "fetched_at",
+        unmark_numbers(F.to_json(F.col("_r"))).alias("record_json"),
+        *own,
     )
 
 
 def read_feed_records(pages: DataFrame, max_pages: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(records, per-sequence stops) of captured feed pages."""
     stops = sequence_stops(pages, max_pages)
-    return walk_records(pages, stops), stops
+    return walk_records(pages, pages_to_read(pages, stops)), stops

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.entities import DAILY_ENDPOINT, SESSIONS_ENDPOINT
-from visitlake.functions.json import array_field, is_json, parse_json
+from visitlake.functions.json import array_field, is_json, mark_numbers, parse_json, unmark_numbers
 
 FILE_PREFIX = {SESSIONS_ENDPOINT: "ga_sessions_raw", DAILY_ENDPOINT: "daily_visits_raw"}
 RECORDS_PER_FILE = 400
@@ -96,12 +96,13 @@ def read_envelopes(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, quarantine) of landing files given as rows with ``path`` and ``body``.
 
     Records: one row per element of each valid body's ``records`` array, with
-    path, endpoint, position and record_json, plus ``written_at`` when the
-    input has it.  A body that is not valid JSON goes to quarantine with its
+    path, endpoint, position and record_json (numbers spelled as in the file), plus ``written_at`` and
+    ``unit`` (the file's number) when the input has them.  A body that is not valid JSON goes to quarantine with its
     path and reason; a body without a ``records`` array gives no rows.
     """
-    extra = ["written_at"] if "written_at" in files.columns else []
-    parsed = files.select("path", "endpoint", *extra, "body", parse_json(F.col("body")).alias("_v"))
+    extra = [c for c in ("written_at", "unit") if c in files.columns]
+    marked = files.select("path", "endpoint", *extra, mark_numbers(F.col("body")).alias("body"))
+    parsed = marked.withColumn("_v", parse_json(F.col("body")))
     quarantine = parsed.where(~is_json(F.col("body"), F.col("_v"))).select(
         "path", "endpoint", F.lit(REASON_UNPARSABLE).alias("reason")
     )
@@ -114,7 +115,7 @@ def read_envelopes(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         "path",
         "endpoint",
         F.col("position").cast("bigint").alias("position"),
-        F.to_json(F.col("_r")).alias("record_json"),
+        unmark_numbers(F.to_json(F.col("_r"))).alias("record_json"),
         *extra,
     )
     return recs, quarantine

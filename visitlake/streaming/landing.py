@@ -19,44 +19,36 @@ from pyspark.sql.streaming import StreamingQuery
 from visitlake.entities import LINEAGE, SESSION_COLUMNS, SESSION_KEY, SESSIONS_ENDPOINT
 from visitlake.operators import flatten as fl
 from visitlake.operators import stage as st
-from visitlake.operators.lineage import record_uuid, with_ingest_seq
+from visitlake.operators.lineage import record_uuid
 from visitlake.operators.merge import path_exists, replace_table, upsert_table
+from visitlake.plans.extract import numbered_files
 from visitlake.sources.landing import read_envelopes
 from visitlake.streaming.common import batch_output
 
-# A sequence number holds the batch in its upper bits, then the writing task
-# and the row within it, so that numbers increase across batches.  At a batch
-# a minute the batch's 24 bits last for 15 years.
-_TASK_BITS, _ROW_BITS = 12, 27
+# A sequence number holds the batch in its upper bits, then the file within the
+# batch and the record within the file, so that numbers increase across
+# batches.  At a batch a minute the batch's 23 bits last for 15 years.
+_FILE_BITS, _RECORD_BITS = 16, 24
 
 
 def _batch_seq(batch_id: int) -> Column:
-    """The sequence number of a row numbered by task (from bit 33 on) and row in ``_seq``."""
-    task, row = F.shiftright("_seq", 33), F.col("_seq").bitwiseAND(F.lit((1 << 33) - 1))
-    base = F.lit(batch_id << (_TASK_BITS + _ROW_BITS)).cast("bigint")
-    return base + task * F.lit(1 << _ROW_BITS).cast("bigint") + row
+    """The sequence number of the record ``position`` of the file ``unit``; fails where one does not fit."""
+    fits = (F.col("unit") < 1 << _FILE_BITS) & (F.col("position") < 1 << _RECORD_BITS)
+    number = F.lit(batch_id << (_FILE_BITS + _RECORD_BITS)) + F.col("unit") * (1 << _RECORD_BITS) + F.col("position")
+    many = f"a batch takes {1 << _FILE_BITS} files of {1 << _RECORD_BITS} records at most; set fewer files per batch"
+    return F.when(fits, number.cast("bigint")).otherwise(F.raise_error(F.lit(many)).cast("bigint"))
 
 
 def _apply_batch(spark: SparkSession, files: DataFrame, batch_id: int, root: str, nonce: str) -> None:
     files = files.where(F.col("endpoint") == SESSIONS_ENDPOINT)
-    records, quarantine = read_envelopes(files)
-    batch_output(spark, f"{root}/quarantine", batch_id, lambda: quarantine)
+    batch_output(spark, f"{root}/quarantine", batch_id, lambda: read_envelopes(files)[1])
 
     def raw_rows() -> DataFrame:
-        rows = records.select(
+        return read_envelopes(numbered_files(files))[0].select(
             record_uuid(nonce, "path", "position").alias("record_id"),
             F.col("written_at").alias("load_timestamp"),
             F.col("endpoint").alias("source_endpoint"),
             F.col("record_json").alias("raw_json"),
-            "path",
-            "position",
-        )
-        seq = with_ingest_seq(rows, ["load_timestamp", "path", "position"], "_seq")
-        return seq.select(
-            "record_id",
-            "load_timestamp",
-            "source_endpoint",
-            "raw_json",
             _batch_seq(batch_id).alias("ingest_seq"),
         )
 
