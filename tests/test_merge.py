@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import shutil
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from visitlake.operators import merge
 from visitlake.operators.merge import replace_table, require_not_null, switch_in, upsert, upsert_table
 
 SCHEMA = "k string, d date, v string, lt timestamp"
@@ -76,6 +78,24 @@ def test_upsert_after_an_interrupted_switch_keeps_all_rows(spark, scratch):
     assert sorted(r.k for r in spark.read.parquet(path).collect()) == ["a", "b"]
 
 
+def test_a_partition_lost_during_a_merge_comes_back(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "mart")
+    target = spark.createDataFrame([("a", D1, "x", OLD), ("b", D1, "y", OLD), ("c", D2, "z", OLD)], SCHEMA)
+    upsert_table(spark, path, target, ["k", "d"], partition_by="d")
+
+    def stop(spark, moves):
+        shutil.rmtree(os.path.join(path, "d=2024-01-01"))  # as if the process ended while it replaced this partition
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(merge, "_make_moves", stop)
+    with pytest.raises(KeyboardInterrupt):
+        upsert_table(spark, path, spark.createDataFrame([("a", D1, "new", NEW)], SCHEMA), ["k", "d"], partition_by="d")
+    monkeypatch.undo()
+    upsert_table(spark, path, spark.createDataFrame([("d", D2, "w", NEW)], SCHEMA), ["k", "d"], partition_by="d")
+    after = sorted((r.k, r.v) for r in spark.read.parquet(path).collect())
+    assert after == [("a", "new"), ("b", "y"), ("c", "z"), ("d", "w")]
+
+
 def test_null_guard_fails_and_leaves_table_intact(spark, scratch):
     path = os.path.join(scratch, "t")
     spark.createDataFrame([("a", D1, "x", OLD)], SCHEMA).write.parquet(path)

@@ -146,10 +146,3 @@ def test_extracted_session_batch(spark, sf001):
         assert r.source_endpoint == "ga-sessions-data"
         assert f"date={day}" in params[json.dumps(doc, sort_keys=True)]
     assert extract.extract_sessions_raw(spark, sf001, "2030-01-02", "2030-01-01").count() == 0
-
-
-def test_live_source_walks_days_and_stamps_the_requested_day(spark, sf001):
-    rows = extract.live_feed_source(spark, sf001).collect()
-    assert rows
-    for r in rows:
-        assert json.loads(r.record_json)["_source_date"] == r.params.split("=")[1]

@@ -1,14 +1,10 @@
 """Operators built to spread a hot key give the same answers as the plain versions."""
 
-import datetime as dt
-import json
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from visitlake.operators.dedup import copies_and_rank, copies_and_rank_spread, latest_per_key, with_global_position
-from visitlake.sources import live_feed
 
 
 @pytest.fixture()
@@ -37,26 +33,3 @@ def test_latest_per_key_on_a_hot_key(spark, hot):
     got = {r.k: r.rid for r in latest_per_key(hot, ["k"], ["t", "rid"]).collect()}
     assert got["hot"] == "r00594"
     assert len(got) == 201
-
-
-def test_live_source_fails_or_skips_on_a_bad_page(spark, scratch):
-    # Captured responses made up for the test: day 1 is fine, day 2 fails on page 2.
-    t = dt.datetime(2024, 1, 3)
-    rows = [
-        ("a", "ga-sessions-data", "date=20240101", 1, 200, json.dumps({"records": [{"x": 1}], "pagination": {"has_next": True}}), t),
-        ("a", "ga-sessions-data", "date=20240101", 2, 200, json.dumps({"records": [], "pagination": {"has_next": True}}), t),
-        ("a", "ga-sessions-data", "date=20240101", 3, 200, json.dumps({"records": [{"x": 2}]}), t),
-        ("b", "ga-sessions-data", "date=20240102", 1, 200, json.dumps({"records": [{"x": 3}], "pagination": {"has_next": True}}), t),
-        ("b", "ga-sessions-data", "date=20240102", 2, 500, '{"error": "boom"}', t),
-    ]
-    path = os.path.join(scratch, "pages.parquet")
-    spark.createDataFrame(rows, "request_id string, endpoint string, params string, page bigint, status bigint, body string, fetched_at timestamp").write.parquet(path)
-    opts = dict(endpoint="ga-sessions-data", start_date="2024-01-01", end_date="2024-01-02", transport="capture", capture_path=path, pause=0)
-    got = live_feed.read_feed(spark, on_error="skip", **opts).collect()
-    assert sorted(json.loads(r.record_json)["x"] for r in got) == [1, 2]
-    assert {json.loads(r.record_json)["_source_date"] for r in got} == {"20240101"}
-    with pytest.raises(Exception):
-        live_feed.read_feed(spark, **opts).collect()
-    # With one page per day the failing second page of day 2 is never requested.
-    capped = live_feed.read_feed(spark, max_pages=1, **opts).collect()
-    assert sorted(json.loads(r.record_json)["x"] for r in capped) == [1, 3]

@@ -8,11 +8,13 @@ every other target row is kept as it is.  Nothing is deleted.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visitlake.operators.stage import all_not_null
 
@@ -96,8 +98,9 @@ def upsert_table(
     required: Sequence[str] = (),
     table: str = "mart",
     derived_partition: tuple[str, Column] | None = None,
+    run: Run | None = None,
 ) -> int:
-    """Upsert ``source`` into the Parquet table at ``path`` in place.
+    """Upsert ``source`` into the Parquet table at ``path`` in place, at once or when ``run`` finishes.
 
     With ``partition_by`` (a key column, such as the session date) the table
     is stored partitioned by it and only the partitions the source touches
@@ -117,13 +120,13 @@ def upsert_table(
     restore_interrupted(spark, path)
     if not path_exists(spark, path):
         guarded = require_not_null(source, required, table)
-        return replace_table(spark, guarded, path, parts, cluster_by=others)
-    target = spark.read.parquet(path).select(*source.columns)
+        return replace_table(spark, guarded, path, parts, cluster_by=others, run=run)
+    target = spark.read.schema(source.schema).parquet(path)  # an empty partitioned table has no file to tell its schema
     if partition_by:
         target = prune_to_touched(target, source, partition_by)
         merged = upsert(target, source, keys, scope=partition_by, touched_only=True, broadcast_scope=bounded)
-        return replace_table(spark, require_not_null(merged, required, table), path, parts, dynamic=True, cluster_by=others)
-    return replace_table(spark, require_not_null(upsert(target, source, keys), required, table), path)
+        return replace_table(spark, require_not_null(merged, required, table), path, parts, dynamic=True, cluster_by=others, run=run)
+    return replace_table(spark, require_not_null(upsert(target, source, keys), required, table), path, run=run)
 
 
 def prune_to_touched(target: DataFrame, source: DataFrame, column: str) -> DataFrame:
@@ -148,14 +151,14 @@ def require_not_null(df: DataFrame, cols: Sequence[str], table: str) -> DataFram
     return df.select(*[guard(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def _at(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The file system of ``path``, and ``path`` as it takes it."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _at(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
@@ -172,9 +175,10 @@ def switch_in(spark: SparkSession, new: str, path: str) -> None:
     the switch fails.  It is removed afterwards if this process wrote it; one
     that was there before stays for its owner to remove.
     """
-    fs, target = _at(spark, path)
-    _, staged = _at(spark, new)
-    _, old = _at(spark, f"{path}{_REPLACED}{uuid.uuid4().hex[:12]}")
+    fs, target = file_system(spark, path)
+    _, staged = file_system(spark, new)
+    _, old = file_system(spark, f"{path}{_REPLACED}{uuid.uuid4().hex[:12]}")
+    fs.mkdirs(target.getParent())
     had = fs.exists(target)
     if had and not fs.rename(target, old):
         raise OSError(f"cannot move the present version of {path}")
@@ -192,11 +196,108 @@ def switch_in(spark: SparkSession, new: str, path: str) -> None:
     spark.catalog.refreshByPath(path)
 
 
+class Run:
+    """Tables that are written aside and then put in place together.
+
+    New data is first written in full below ``folder``, which leaves every
+    table as it is.  ``finish`` then notes all moves in one small file and
+    makes them.  If the process ends before that note, nothing has changed; if
+    it ends later, ``finish_runs`` makes the remaining moves.  Each move can
+    be repeated without harm.
+    """
+
+    NOTE = "moves.json"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.runs = folder.rstrip("/")
+        self.folder = f"{self.runs}/{uuid.uuid4().hex[:12]}"
+        self.moves: list[dict] = []
+
+    def add(self, how: str, staged: str, path: str, **details) -> None:
+        """Plan a move: ``how`` is ``replace``, ``partitions`` (those present in the staged data) or ``append``."""
+        self.moves.append({"how": how, "staged": staged, "path": path, **details})
+
+    def write(self, df: DataFrame, how: str, path: str, parts: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> int:
+        """Write ``df`` aside for the table at ``path``; returns its rows."""
+        staged = f"{self.folder}/{len(self.moves)}-{uuid.uuid4().hex[:6]}"
+        if parts:
+            df = df.repartitionByRange(*parts, *cluster_by)
+        df.write.partitionBy(*parts).parquet(staged)
+        self.add(how, staged, path, parts=list(parts), cluster_by=list(cluster_by), schema=df.schema.jsonValue())
+        return self.spark.read.schema(df.schema).parquet(staged).count()
+
+    def read(self, path: str) -> DataFrame:
+        """The rows that this run has written for the table at ``path``."""
+        return self.spark.read.parquet(next(m["staged"] for m in self.moves if m["path"] == path))
+
+    def finish(self) -> None:
+        """Put everything in place."""
+        fs, note = file_system(self.spark, f"{self.folder}/{self.NOTE}")
+        _, draft = file_system(self.spark, f"{self.folder}/draft")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(self.moves), "utf-8"))
+        out.close()
+        fs.rename(draft, note)
+        _make_moves(self.spark, self.moves)
+        _, folder = file_system(self.spark, self.folder)
+        fs.delete(folder, True)
+        _, runs = file_system(self.spark, self.runs)
+        if not fs.listStatus(runs):
+            fs.delete(runs, False)
+
+
+def finish_runs(spark: SparkSession, folder: str) -> int:
+    """Make the moves left over by runs below ``folder`` that ended early, oldest first; returns how many there were.
+
+    Their folders stay, with the note renamed, for the owner to remove.
+    """
+    fs, pattern = file_system(spark, f"{folder.rstrip('/')}/*/{Run.NOTE}")
+    notes = sorted(fs.globStatus(pattern) or [], key=lambda x: x.getModificationTime())
+    for note in notes:
+        path = note.getPath()
+        _make_moves(spark, json.loads(spark.read.text(path.toString(), wholetext=True).first()[0]))
+        _, done = file_system(spark, f"{path.getParent().toString()}/done.json")
+        fs.rename(path, done)
+    return len(notes)
+
+
+def _make_moves(spark: SparkSession, moves: list[dict]) -> None:
+    for move in moves:
+        fs, staged = file_system(spark, move["staged"])
+        if not fs.exists(staged):  # made before the run was interrupted
+            continue
+        if move["how"] == "replace":
+            switch_in(spark, move["staged"], move["path"])
+        elif move["how"] == "append":
+            _, table = file_system(spark, move["path"])
+            fs.mkdirs(table)
+            for file in fs.listStatus(staged):
+                if file.getPath().getName().startswith("part-"):
+                    fs.rename(file.getPath(), table)
+            spark.catalog.refreshByPath(move["path"])
+        else:
+            # Spark removes an old partition before it moves the new one in.  The staged copy outlasts both.
+            rows = spark.read.schema(StructType.fromJson(move["schema"])).parquet(move["staged"]).repartitionByRange(*move["parts"], *move["cluster_by"])
+            rows.write.mode("overwrite").partitionBy(*move["parts"]).option("partitionOverwriteMode", "dynamic").parquet(move["path"])
+            _, placed = file_system(spark, f"{move['staged']}.placed")
+            fs.rename(staged, placed)
+
+
+def runs_of(path: str) -> str:
+    """Where the runs of a single table are kept."""
+    return f"{path.rstrip('/')}.__runs"
+
+
 def restore_interrupted(spark: SparkSession, path: str) -> None:
-    """Bring back the table at ``path`` if a process ended between the two renames of a switch."""
-    fs, target = _at(spark, path)
+    """Finish what an ended process left half done on the table at ``path``.
+
+    A recorded run is completed.  Without one, a version that was moved away and never replaced comes back.
+    """
+    finish_runs(spark, runs_of(path))
+    fs, target = file_system(spark, path)
     if not fs.exists(target):
-        _, pattern = _at(spark, f"{path}{_REPLACED}*")
+        _, pattern = file_system(spark, f"{path}{_REPLACED}*")
         found = sorted(fs.globStatus(pattern) or [], key=lambda x: x.getModificationTime())
         if found:
             fs.rename(found[-1].getPath(), target)
@@ -209,14 +310,14 @@ def replace_table(
     partition_by: Sequence[str] = (),
     dynamic: bool = False,
     cluster_by: Sequence[str] = (),
+    run: Run | None = None,
 ) -> int:
     """Replace the table at ``path`` with ``df``, which may read ``path`` itself.
 
-    ``df`` is first written in full to a staging folder beside the table; any
-    failure there (a NULL-key guard, a lost job) leaves the table untouched.
-    The staged table then takes the old one's place (``switch_in``).  With
-    ``dynamic`` only the partitions present in ``df`` are replaced, from the
-    staged copy; Spark moves them in when all of them are written.
+    ``df`` is first written in full beside the table; any failure there (a
+    NULL-key guard, a lost job) leaves the table untouched.  With ``dynamic``
+    only the partitions present in ``df`` are replaced.  With ``run`` the
+    table changes when that run finishes, otherwise at once.
 
     Partitioned writes are range-partitioned on the partition columns and
     ``cluster_by`` first: a small partition lands in one file, while a
@@ -224,23 +325,16 @@ def replace_table(
     Returns the number of rows written.
     """
     path = path.rstrip("/")
-    if partition_by:
-        df = df.repartitionByRange(*partition_by, *cluster_by)
-    staging = f"{path}.__staging-{uuid.uuid4().hex[:12]}"
-    df.write.partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    rows = staged.count()
-    if not dynamic:
-        switch_in(spark, staging, path)
-        return rows
-    if partition_by:
-        staged = staged.repartitionByRange(*partition_by, *cluster_by)
-    staged.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
-    fs, made = _at(spark, staging)
-    fs.delete(made, True)
+    own = run or Run(spark, runs_of(path))
+    rows = own.write(df, "partitions" if dynamic else "replace", path, partition_by, cluster_by)
+    if run is None:
+        own.finish()
     return rows
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to an append-only table (the reject history)."""
-    df.write.mode("append").parquet(path)
+def append_table(df: DataFrame, path: str, run: Run | None = None) -> None:
+    """Append rows to an append-only table (the reject history), at once or when ``run`` finishes."""
+    if run is None:
+        df.write.mode("append").parquet(path)
+    else:
+        run.write(df, "append", path)

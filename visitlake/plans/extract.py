@@ -22,7 +22,6 @@ from visitlake.operators.merge import replace_table
 from visitlake.session import new_run_folder
 from visitlake.sources.feed_pages import pages_to_read, read_feed_records, sequence_stops, walk_records
 from visitlake.sources.landing import read_envelopes, write_landing
-from visitlake.sources import live_feed
 from visitlake.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -59,9 +58,9 @@ def daily_sequences(pages: DataFrame, start_date=None, end_date=None) -> DataFra
     return pages.where(cond)
 
 
-def _raw_batch(pages: DataFrame, endpoint: str, raw_json, nonce: str | None) -> tuple[DataFrame, DataFrame]:
+def _raw_batch(pages: DataFrame, endpoint: str, raw_json, nonce: str | None, max_pages: int | None) -> tuple[DataFrame, DataFrame]:
     """(raw rows, sequence stops) of one feed's pages, numbered by load time, request, page and position."""
-    stops = sequence_stops(pages)
+    stops = sequence_stops(pages, max_pages)
     chosen = number_units(pages_to_read(pages, stops), ["fetched_at", "request_id", "page"])
     records = walk_records(pages, broadcast_if_small(chosen))
     rows = records.select(
@@ -74,17 +73,16 @@ def _raw_batch(pages: DataFrame, endpoint: str, raw_json, nonce: str | None) ->
     return rows, stops
 
 
-def sessions_raw_batch(pages: DataFrame, start_date=None, end_date=None, nonce: str | None = None):
+def sessions_raw_batch(pages: DataFrame, start_date=None, end_date=None, nonce: str | None = None, max_pages: int | None = None):
     """(raw rows, sequence stops) of the session feed for a date range."""
     day_text = F.date_format(to_compact_date(_param(F.col("params"), "date")), "yyyyMMdd")
-    return _raw_batch(
-        session_sequences(pages, start_date, end_date), SESSIONS_ENDPOINT, stamp_source_date(F.col("record_json"), day_text), nonce
-    )
+    stamped = stamp_source_date(F.col("record_json"), day_text)
+    return _raw_batch(session_sequences(pages, start_date, end_date), SESSIONS_ENDPOINT, stamped, nonce, max_pages)
 
 
-def daily_raw_batch(pages: DataFrame, start_date=None, end_date=None, nonce: str | None = None):
+def daily_raw_batch(pages: DataFrame, start_date=None, end_date=None, nonce: str | None = None, max_pages: int | None = None):
     """(raw rows, sequence stops) of the daily-visits feed for a date range."""
-    return _raw_batch(daily_sequences(pages, start_date, end_date), DAILY_ENDPOINT, F.col("record_json"), nonce)
+    return _raw_batch(daily_sequences(pages, start_date, end_date), DAILY_ENDPOINT, F.col("record_json"), nonce, max_pages)
 
 
 def extract_sessions_raw(spark: SparkSession, base: str, start_date=None, end_date=None) -> DataFrame:
@@ -240,30 +238,3 @@ def load_landing_to_raw_tables(spark: SparkSession, files: DataFrame, out: str)
         counts[table] = replace_table(spark, part, table_path(f"{out}/raw", table))
     read_envelopes(files)[1].write.mode("append").parquet(f"{out}/quarantine/landing_files")
     return counts
-
-
-# ------------------------------------------------------------- live feed
-def live_feed_source(spark: SparkSession, base: str, start_date=None, end_date=None) -> DataFrame:
-    """The session feed read through the paginated data source, one task per day.
-
-    Here the source replays the responses captured in ``feed_pages`` (no
-    network); the days default to the span of the captured session requests.
-    """
-    pages = read_table(spark, base, "feed_pages")
-    if start_date is None or end_date is None:
-        day = to_compact_date(_param(F.col("params"), "date"))
-        span = session_sequences(pages).agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-        start_date = start_date or span["lo"]
-        end_date = end_date or span["hi"]
-    if start_date is None:
-        return spark.createDataFrame([], live_feed.SCHEMA)
-    return live_feed.read_feed(
-        spark,
-        endpoint=SESSIONS_ENDPOINT,
-        start_date=str(start_date),
-        end_date=str(end_date),
-        transport="capture",
-        capture_path=table_path(base, "feed_pages"),
-        pause=0,
-        on_error="skip",
-    )

@@ -1,27 +1,26 @@
 """The paginated web-analytics feed as a Spark data source.
 
-``spark.read.format("visitlake_feed")`` requests pages 1, 2, ... of one feed
-until ``pagination.has_next`` is not true or ``max_pages`` is reached,
-pausing between pages.  The session feed is requested once per day of the
-range, and each day is its own input partition, so days are fetched in
-parallel on the executors while pages within a day stay sequential (only
-``has_next`` says whether another page exists).  The daily-visits feed is one
-range request.
+``spark.read.format("visitlake_feed")`` makes requests to one endpoint and
+returns every response as a row, in the shape of captured feed pages.  A
+request asks for pages 1, 2, ... until ``pagination.has_next`` is not true,
+a page fails, or ``max_pages`` is reached, pausing between pages.  Failures are
+rows too, with their status (0 if no response came), so that one failed
+request stops no other; ``feed_pages.read_feed_records`` sets them aside.
+
+The requests are dealt to at most ``parallel`` tasks, and each task makes one
+at a time, so the service never sees more than that many at once, however
+large the cluster.  Reading the result twice asks the service twice, so jobs
+save it first.
 
 Options:
   endpoint      ``ga-sessions-data`` (one request per day) or ``daily-visits``
   start_date    first day, ``yyyy-MM-dd``; end_date: last day, inclusive
+  requests      instead of dates: query strings, one a line
+  parallel      requests made at the same time over all tasks (default 8)
   limit         records per page (default 100); pause: seconds between pages (0.3)
   max_pages     stop after this many pages (default: no limit)
-  on_error      ``raise`` (default) fails the read on a non-200 page;
-                ``skip`` drops that request's records
-  stamp_source_date  ``true`` (default) sets ``_source_date`` (the requested
-                day, ``yyyyMMdd``) in each session record
-  transport     ``http`` (default) or ``capture``
-  base_url, api_key, api_key_header   for ``http``
-  capture_path  for ``capture``: a Parquet table of captured responses
-                (endpoint, params, page, status, body, fetched_at); the most
-                recently fetched sequence of each request is replayed
+  run_id        names this read in its rows (default: a new id)
+  base_url, api_key, api_key_header, timeout   of the service
 """
 
 from __future__ import annotations
@@ -32,6 +31,8 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,22 +40,20 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from visitlake.entities import DAILY_ENDPOINT, SESSIONS_ENDPOINT
 
-SCHEMA = "endpoint string, params string, page bigint, position bigint, record_json string, fetched_at timestamp"
+SCHEMA = "request_id string, run_id string, endpoint string, params string, page bigint, status bigint, body string, fetched_at timestamp"
+NO_RESPONSE = 0
 
 
 @dataclass
-class Request(InputPartition):
-    """One paginated request: the endpoint and its query parameters."""
+class Requests(InputPartition):
+    """The query strings that one task requests, one after the other."""
 
-    endpoint: str
-    params: tuple[tuple[str, str], ...]
-
-    @property
-    def params_text(self) -> str:
-        return "&".join(f"{k}={v}" for k, v in self.params)
+    params: list[str]
 
 
 class HttpTransport:
+    """Fetches single pages over HTTP."""
+
     def __init__(self, options: dict):
         self.base_url = options["base_url"].rstrip("/")
         self.headers = {}
@@ -62,107 +61,75 @@ class HttpTransport:
             self.headers[options.get("api_key_header", "x-api-key")] = options["api_key"]
         self.timeout = float(options.get("timeout", 60))
 
-    def fetch(self, endpoint: str, params: dict) -> tuple[int, str]:
-        url = f"{self.base_url}/{endpoint}?{urllib.parse.urlencode(params)}"
-        req = urllib.request.Request(url, headers=self.headers)
+    def fetch(self, endpoint: str, params: str, page: int, limit: int) -> tuple[int, str, dt.datetime]:
+        """Status, body and time of one response."""
+        url = f"{self.base_url}/{endpoint}?{params}&{urllib.parse.urlencode({'page': page, 'limit': limit})}"
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
-
-
-class CaptureTransport:
-    """Replays captured responses: page p of the latest sequence of a request."""
-
-    def __init__(self, options: dict):
-        self.path = options["capture_path"]
-        self._pages: dict[tuple[str, str], dict[int, tuple[int, str]]] = {}
+            with urllib.request.urlopen(urllib.request.Request(url, headers=self.headers), timeout=self.timeout) as response:
+                status, body = response.status, response.read().decode("utf-8")
+        except urllib.error.HTTPError as error:
+            status, body = error.code, error.read().decode("utf-8", "replace")
+        except (OSError, ValueError) as error:  # no connection, a timeout, or bytes that are not text
+            status, body = NO_RESPONSE, str(error)
+        return status, body, dt.datetime.now(dt.timezone.utc)
 
-    def _sequence(self, endpoint: str, params_text: str) -> dict[int, tuple[int, str]]:
-        key = (endpoint, params_text)
-        if key not in self._pages:
-            import pyarrow.compute as pc
-            import pyarrow.parquet as pq
 
-            t = pq.read_table(self.path, columns=["request_id", "endpoint", "params", "page", "status", "body", "fetched_at"])
-            t = t.filter(pc.and_(pc.equal(t["endpoint"], endpoint), pc.equal(t["params"], params_text)))
-            rows = t.to_pylist()
-            latest = max(rows, key=lambda r: r["fetched_at"])["request_id"] if rows else None
-            self._pages[key] = {r["page"]: (r["status"], r["body"]) for r in rows if r["request_id"] == latest}
-        return self._pages[key]
+def days_between(endpoint: str, start: dt.date, end: dt.date) -> list[str]:
+    """The query strings that cover a date range."""
+    if endpoint == DAILY_ENDPOINT:
+        return [f"start_date={start.isoformat()}&end_date={end.isoformat()}"]
+    return [f"date={start + dt.timedelta(days=i):%Y%m%d}" for i in range((end - start).days + 1)]
 
-    def fetch(self, endpoint: str, params: dict) -> tuple[int, str]:
-        page = int(params["page"])
-        rest = "&".join(f"{k}={v}" for k, v in params.items() if k not in ("page", "limit"))
-        return self._sequence(endpoint, rest).get(page, (404, ""))
 
-
-def _transport(options: dict):
-    kind = options.get("transport", "http")
-    return CaptureTransport(options) if kind == "capture" else HttpTransport(options)
+def goes_on(body: str) -> bool:
+    """Whether a page says that another one follows."""
+    try:
+        document = json.loads(body)
+    except ValueError:
+        return False
+    pagination = document.get("pagination") if isinstance(document, dict) else None
+    return isinstance(pagination, dict) and pagination.get("has_next") is True
 
 
 class FeedReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, transport: type):
         self.options = dict(options)
+        self.transport = transport
+        self.endpoint = self.options.get("endpoint", SESSIONS_ENDPOINT)
 
-    def partitions(self) -> list[Request]:
+    def partitions(self) -> list[Requests]:
         o = self.options
-        endpoint = o.get("endpoint", SESSIONS_ENDPOINT)
-        start = dt.date.fromisoformat(o["start_date"])
-        end = dt.date.fromisoformat(o["end_date"])
-        if endpoint == DAILY_ENDPOINT:
-            return [Request(endpoint, (("start_date", start.isoformat()), ("end_date", end.isoformat())))]
-        days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-        return [Request(endpoint, (("date", d.strftime("%Y%m%d")),)) for d in days]
-
-    def read(self, partition: Request):
+        if "requests" in o:
+            wanted = [r for r in o["requests"].split("\n") if r]
+        else:
+            wanted = days_between(self.endpoint, dt.date.fromisoformat(o["start_date"]), dt.date.fromisoformat(o["end_date"]))
+        parallel = int(o.get("parallel", 8))
+        return [Requests(wanted[i::parallel]) for i in range(min(parallel, len(wanted)))] or [Requests([])]
+
+    def read(self, partition: Requests) -> Iterator[tuple]:
+        transport = self.transport(self.options)
+        for params in partition.params:
+            yield from self.pages(transport, params)
+
+    def pages(self, transport, params: str) -> Iterator[tuple]:
+        """The responses to one request, each passed on before the next is asked for."""
         o = self.options
-        transport = _transport(o)
-        limit = int(o.get("limit", 100))
-        pause = float(o.get("pause", 0.3))
-        max_pages = int(o["max_pages"]) if o.get("max_pages") else None
-        skip_errors = o.get("on_error", "raise") == "skip"
-        params = dict(partition.params)
-        stamp = params.get("date") if o.get("stamp_source_date", "true").lower() == "true" else None
-        page, rows = 1, []
+        limit, pause, most = int(o.get("limit", 100)), float(o.get("pause", 0.3)), int(o.get("max_pages", 0))
+        page = 1
         while True:
-            status, body = transport.fetch(partition.endpoint, {**dict(partition.params), "page": page, "limit": limit})
-            fetched_at = dt.datetime.now(dt.timezone.utc)
-            if status != 200:
-                if skip_errors:
-                    return
-                raise RuntimeError(f"{partition.endpoint} {partition.params_text} page {page}: status {status}")
-            try:
-                data = json.loads(body)
-            except ValueError:
-                if skip_errors:
-                    return
-                raise
-            records = data.get("records") if isinstance(data, dict) else None
-            for i, rec in enumerate(records if isinstance(records, list) else []):
-                if stamp is not None and isinstance(rec, dict):
-                    rec = {**rec, "_source_date": stamp}
-                row = (partition.endpoint, partition.params_text, page, i, json.dumps(rec), fetched_at)
-                if skip_errors:
-                    rows.append(row)
-                else:
-                    yield row
-            pagination = data.get("pagination") if isinstance(data, dict) else None
-            if not (isinstance(pagination, dict) and pagination.get("has_next") is True):
-                break
-            if max_pages is not None and page >= max_pages:
-                break
+            status, body, at = transport.fetch(self.endpoint, params, page, limit)
+            yield f"{o['run_id']}/{self.endpoint}?{params}", o["run_id"], self.endpoint, params, page, status, body, at
+            if status != 200 or page == most or not goes_on(body):
+                return
             page += 1
             time.sleep(pause)
-        # When failures are skipped, a request's records are held until its
-        # walk has succeeded, so a failed request yields nothing; otherwise a
-        # failure fails the task and records stream out page by page.
-        yield from rows
 
 
 class FeedDataSource(DataSource):
+    """The feed over HTTP; a subclass can name another ``transport``."""
+
+    transport: type = HttpTransport
+
     @classmethod
     def name(cls) -> str:
         return "visitlake_feed"
@@ -171,17 +138,13 @@ class FeedDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return FeedReader(self.options)
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(FeedDataSource)
+        return FeedReader({"run_id": uuid.uuid4().hex, **self.options}, self.transport)
 
 
-def read_feed(spark: SparkSession, **options) -> DataFrame:
+def read_feed(spark: SparkSession, source: type[FeedDataSource] = FeedDataSource, **options) -> DataFrame:
     """Read the feed with the given options (see the module docstring)."""
-    register(spark)
-    reader = spark.read.format(FeedDataSource.name())
+    spark.dataSource.register(source)
+    reader = spark.read.format(source.name())
     for k, v in options.items():
         if v is not None:
             reader = reader.option(k, str(v))
