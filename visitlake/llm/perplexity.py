@@ -208,8 +208,35 @@ def exchange(steps: np.ndarray, classes: int = CLASSES, passes: int = EXCHANGES)
     return of
 
 
+def pack(word: np.ndarray, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """One row for each word, with all it stands next to in one value: word, no ``near``, ``many``."""
+    order = np.lexsort((cell, word))
+    word, cell = word[order], cell[order]
+    starts = np.flatnonzero((np.diff(word, prepend=0) != 0) | (np.diff(cell, prepend=-1) != 0))
+    sums = np.add.reduceat(n[order], starts).astype(np.int64) * CELLS + cell[starts] if len(starts) else starts
+    word = word[starts]
+    first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+    bounds = pa.py_buffer((8 * np.append(first, len(word))).astype(np.int32))
+    many = pa.Array.from_buffers(pa.binary(), len(first), [None, bounds, pa.py_buffer(sums)])
+    return pa.RecordBatch.from_arrays([pa.array(word[first]), pa.nulls(len(first), pa.int64()), many], ["word", "near", "many"])
+
+
+def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The words and numbers of rows that hold one in ``near`` or several in ``many``."""
+    many = batch.column(2)
+    one = many.is_null().to_numpy(zero_copy_only=False)
+    bounds = np.frombuffer(many.buffers()[1], np.int32)[many.offset : many.offset + len(many) + 1]
+    sizes = np.where(one, 1, np.diff(bounds) // 8)
+    out, single = np.empty(sizes.sum(), np.int64), np.zeros(sizes.sum(), bool)
+    single[(np.cumsum(sizes) - sizes)[one]] = True
+    out[single] = batch.column(1).drop_null().to_numpy()
+    data = many.buffers()[2]
+    out[~single] = np.frombuffer(data[bounds[0] : bounds[-1]] if data else b"", np.int64)
+    return np.repeat(batch.column(0).to_numpy(), sizes), out
+
+
 def meet(words: np.ndarray, classes: np.ndarray):
-    """Blocks of tokens to how often each word stands next to each class: word, and n and cell in one number.
+    """Blocks of tokens to how often each word stands next to each class, as ``pack`` returns it.
 
     Neighbours that are not in ``words``, or have no class yet, are left out.
     """
@@ -217,9 +244,12 @@ def meet(words: np.ndarray, classes: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(words) * CELLS, np.int32)
+        held, size = [], 0  # of words that are not in ``words``
 
-        def rows(word: np.ndarray, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(word), pa.array(n.astype(np.int64) * CELLS + cell)], ["word", "near"])
+        def flush() -> pa.RecordBatch:
+            word, cell = (np.concatenate(x) for x in zip(*held, strict=True))
+            held.clear()
+            return pack(word, cell, np.ones(len(word), np.int64))
 
         for at, tokens in decode(words, batches):
             same = tokens[1:] == tokens[:-1]
@@ -230,11 +260,16 @@ def meet(words: np.ndarray, classes: np.ndarray):
                 known = (place >= 0) & (cell >= 0)
                 np.add.at(total, place[known].astype(np.int64) * CELLS + cell[known], 1)
                 rare = (place < 0) & (cell >= 0)
-                if rare.any():
-                    yield rows(token[rare], cell[rare], np.ones(rare.sum()))
+                held.append((token[rare], cell[rare]))
+                size += len(held[-1][0])
+            if size > 1 << 20:
+                yield flush()
+                size = 0
+        if held:
+            yield flush()
         for lo in range(0, len(total), CELLS << 14):
             found = lo + np.flatnonzero(total[lo : lo + (CELLS << 14)])
-            yield rows(words[found // CELLS], found % CELLS, total[found])
+            yield pack(words[found // CELLS], found % CELLS, total[found])
 
     return run
 
@@ -262,7 +297,7 @@ def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chain(batches, [None]):
         end = len(word)
         if batch is not None:
-            word, near = (np.concatenate([x, y.to_numpy()]) for x, y in zip((word, near), batch.columns, strict=True))
+            word, near = (np.concatenate([x, y]) for x, y in zip((word, near), unpack(batch), strict=True))
             end = int(np.searchsorted(word, word[-1])) if len(word) else 0
         if not end:
             continue
@@ -335,11 +370,11 @@ def cluster(stream: DataFrame, words: np.ndarray, frequent: Column, placed: Data
     for turn in range(PASSES + 1):
         carried = placed.where(frequent).select("word", "class").toArrow()
         classes = carried["class"].to_numpy()[np.argsort(carried["word"].to_numpy())]
-        near = stream.mapInArrow(meet(words, classes), "word bigint, near bigint")
+        near = stream.mapInArrow(meet(words, classes), "word bigint, near bigint, many binary")
         others = loose.join(placed.where(~frequent & (F.col("class") >= 0)).select(F.col("word").alias("other"), "class"), "other")
         others = others.groupBy("word", (F.col("side") + F.col("class")).alias("cell")).agg(F.count("*").alias("n"))
-        others = others.select("word", F.col("n") * CELLS + F.col("cell"))
-        own = placed.select("word", (F.col("n") * (CLASSES + 1) + F.col("class") + 1) * CELLS + OWN_ROW)
+        others = others.select("word", F.col("n") * CELLS + F.col("cell"), F.lit(None))
+        own = placed.select("word", (F.col("n") * (CLASSES + 1) + F.col("class") + 1) * CELLS + OWN_ROW, F.lit(None))
         near = near.unionAll(others).unionAll(own).repartition("word").sortWithinPartitions("word")
         near = work.save(near.mapInArrow(gather, "word bigint, n bigint, class int, near binary"), "near", ROWS)
         table = square(near.mapInArrow(count_classes, "cell bigint, n bigint"), CLASSES)
