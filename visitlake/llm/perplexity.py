@@ -288,6 +288,27 @@ def beside_others(words: np.ndarray):
     return run
 
 
+def hold_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``beside_others`` sorted by other to one row for each other: other, words, sides.
+
+    An other that goes on in the next batch has a row in each.
+    """
+    for batch in batches:
+        other = batch.column(2).to_numpy()
+        first = np.flatnonzero(np.append(True, other[1:] != other[:-1])[: len(other)])
+        bounds = pa.array(np.append(first, len(other)), pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, batch.column(i)) for i in (0, 1)]
+        yield pa.RecordBatch.from_arrays([pa.array(other[first]), *lists], ["other", "words", "sides"])
+
+
+def meet_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``hold_neighbours`` with the other's class to how often each word stands next to each class, as in ``meet``."""
+    for batch in batches:
+        word, side = (batch.column(i).flatten().to_numpy() for i in (0, 1))
+        cell = side + np.repeat(batch.column(2).to_numpy(), batch.column(0).value_lengths().to_numpy())
+        yield pack(word, cell, np.ones(len(word), np.int64))
+
+
 def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by word to one row for each word: word, n, class, and the numbers for all it stands next to.
 
@@ -365,15 +386,16 @@ def cluster(stream: DataFrame, words: np.ndarray, frequent: Column, placed: Data
     choose at once, against the classes of the pass before.  That can overshoot,
     so the likeliest state is returned.
     """
-    loose = work.save(stream.mapInArrow(beside_others(words), "word bigint, side int, other bigint"), "loose", ROWS)
+    loose = stream.mapInArrow(beside_others(words), "word bigint, side int, other bigint")
+    loose = loose.repartition("other").sortWithinPartitions("other")
+    loose = work.save(loose.mapInArrow(hold_neighbours, "other bigint, words array<bigint>, sides array<int>"), "loose", ROWS)
     best, reached = None, -np.inf
     for turn in range(PASSES + 1):
         carried = placed.where(frequent).select("word", "class").toArrow()
         classes = carried["class"].to_numpy()[np.argsort(carried["word"].to_numpy())]
         near = stream.mapInArrow(meet(words, classes), "word bigint, near bigint, many binary")
         others = loose.join(placed.where(~frequent & (F.col("class") >= 0)).select(F.col("word").alias("other"), "class"), "other")
-        others = others.groupBy("word", (F.col("side") + F.col("class")).alias("cell")).agg(F.count("*").alias("n"))
-        others = others.select("word", F.col("n") * CELLS + F.col("cell"), F.lit(None))
+        others = others.select("words", "sides", "class").mapInArrow(meet_others, "word bigint, near bigint, many binary")
         own = placed.select("word", (F.col("n") * (CLASSES + 1) + F.col("class") + 1) * CELLS + OWN_ROW, F.lit(None))
         near = near.unionAll(others).unionAll(own).repartition("word").sortWithinPartitions("word")
         near = work.save(near.mapInArrow(gather, "word bigint, n bigint, class int, near binary"), "near", ROWS)
