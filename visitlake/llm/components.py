@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitlake.llm.scratch import Scratch
 
 
-def connected_components(links: DataFrame, work: Scratch, passes: int | None = None) -> DataFrame:
+def connected_components(links: DataFrame, work: Scratch) -> DataFrame:
     """The smallest node reachable from each linked node: node, label.
 
     ``links`` has the columns a and b.  Every pass hangs each node's larger
@@ -16,13 +16,10 @@ def connected_components(links: DataFrame, work: Scratch, passes: int | None = N
     until all links lead straight to the smallest node.  The number of passes
     grows with the logarithm of the longest chain.  Nodes are only aggregated
     by minimum, so a node with very many links is no burden to one task.
-
-    With ``passes`` it stops after that many.  Nodes of one label are then
-    still connected, but a component may have several labels.
     """
     edges = work.save(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     state = None
-    while passes is None or passes > 0:
+    while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -31,9 +28,6 @@ def connected_components(links: DataFrame, work: Scratch, passes: int | None = N
         after = work.save(small.distinct(), "edges")
         work.drop(edges)
         edges = after
-        if passes is not None:
-            passes -= 1
-            continue
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

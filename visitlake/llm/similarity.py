@@ -13,9 +13,12 @@ so does the work of two.  A cost estimate from the number of sets in the band
 decides how many segments are treated so.
 
 Equal sets are one node throughout.  Links are needed only between sets not
-yet known to be connected: first, nodes are compared with one leading node
-of each segment they share, then components that still meet in a segment are
-compared in full.
+yet known to be connected.  First, nodes are compared with the most central
+node of each segment they share: the one that shares most with others, as the
+original of many edited copies does.  That leaves few links to find.  Nodes
+of different components that still share a segment are then compared through
+sketches, once for each central node that they have in common, and only those
+that look alike are passed on and verified.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.llm.components import connected_components
-from visitlake.llm.scratch import Scratch, broadcast_if_small
+from visitlake.llm.scratch import Scratch, broadcast_if_small, fresh
 from visitlake.llm.words import U, mix, shingle_sets
 from visitlake.sources.tables import read_table
 
@@ -41,7 +44,6 @@ LEADER_ROUNDS = 3
 PROPOSALS = (4,)
 SKETCH_LONGS = 8
 WIDE_LONGS = 64
-WIDE_FROM = 500
 SHARED = 0.01
 
 
@@ -125,13 +127,13 @@ def fingerprint(shingles: np.ndarray) -> int:
 
 
 def describe(words: int):
-    """Arrow batches of doc_id and text to doc_id, n_shingles and the set's node (null if empty)."""
+    """Arrow batches of doc_id, text and copy to doc_id, copy, n_shingles and the set's node (null if empty)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(len(s), fingerprint(s) if len(s) else None) for s in shingle_sets(batch.column(1), words, whole_if_short=True)]
             n, node = zip(*sets, strict=True) if sets else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(node, pa.int64())], ["doc_id", "n_shingles", "node"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(node, pa.int64())], ["doc_id", "copy", "n_shingles", "node"])
 
     return run
 
@@ -184,12 +186,12 @@ def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def hold_sets(words: int):
-    """Arrow batches of node and text to node, n, the shingles as bytes, and sketches of them.
+    """Arrow batches of text to node, n, the shingles as bytes, and sketches of them; texts without words give no row.
 
     Sketch bit i tells whether an odd number of shingles hashes to i.  Each
     differing shingle changes one bit, so two sketches never differ in more
-    bits than their sets do in shingles.  Larger sets have a wider sketch too,
-    as theirs would be half full of ones whatever they hold.
+    bits than their sets do in shingles.  The wide sketch has fewer shingles
+    that share a bit, and so seldom takes two sets for closer than they are.
     """
 
     def parity(s: np.ndarray, longs: int) -> np.ndarray:
@@ -197,11 +199,11 @@ def hold_sets(words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1), words, whole_if_short=True))
+            sets = [s for s in shingle_sets(batch.column(0), words, whole_if_short=True) if len(s)]
             sketch = np.array([parity(s, SKETCH_LONGS) for s in sets], np.int64).reshape(-1, SKETCH_LONGS)
-            wide = pa.array([parity(s, WIDE_LONGS) if len(s) >= WIDE_FROM else None for s in sets], pa.list_(pa.int64()))
+            wide = pa.array([parity(s, WIDE_LONGS) for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), wide, *(pa.array(np.ascontiguousarray(x)) for x in sketch.T)],
+                [pa.array([fingerprint(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), wide, *(pa.array(np.ascontiguousarray(x)) for x in sketch.T)],
                 ["node", "n", "shingles", "wide", *(f"s{i}" for i in range(SKETCH_LONGS))],
             )
 
@@ -232,24 +234,24 @@ def close(percent: int):
 
 
 def close_widely(percent: int):
-    """The same condition on the wide sketches of a and b, where both have one."""
-    bits = F.zip_with("of_a.wide", "of_b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
-    return F.coalesce((100 + percent) * apart <= (100 - percent) * (F.col("of_a.n") + F.col("of_b.n")), F.lit(True))
+    """The same condition on the wide sketches of x and y."""
+    bits = F.zip_with("x.wide", "y.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return (100 + percent) * apart <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
 
 
-def link_components(docs: DataFrame, work: Scratch, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
-    """The component of every document under links between similar ones: doc_id, n_shingles, component_id.
+def group_similar(docs: DataFrame, work: Scratch, percent: int, words: int) -> DataFrame:
+    """Every row's group of near copies: doc_id, copy, n_shingles, first.
 
-    ``docs`` has doc_id (an integer) and text.  component_id is the smallest
-    doc_id that links lead to.  A text of fewer than ``words`` words has its
-    whole sequence as its one shingle; null texts and texts without words have
-    none and link with nothing.  Every row gives a row, repeated ones too.
+    ``copy`` is a hash of the text, which tells apart rows of one doc_id.
+    ``first`` has the doc_id and copy of the group's row with the smallest
+    doc_id; it is null for a text without words.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    known = work.save(docs.mapInArrow(describe(words), f"doc_id {kind}, n_shingles bigint, node bigint"), "sets")
-    nodes = work.save(known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "nodes")
+    known = work.save(docs.mapInArrow(describe(words), f"doc_id {kind}, copy bigint, n_shingles bigint, node bigint"), "sets")
+    first = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "copy")
+    nodes = work.save(known.where("node is not null").groupBy("node").agg(F.min(first).alias("first"), F.first("n_shingles").alias("n")), "nodes")
 
     sizes = nodes.groupBy("n").count().collect()  # a row for each size that occurs
     counts: dict[int, int] = {}
@@ -257,19 +259,43 @@ def link_components(docs: DataFrame, work: Scratch, percent: int = PERCENT, word
         counts[band_of(r["n"])] = counts.get(band_of(r["n"]), 0) + r["count"]
     keys = docs.select("text").mapInArrow(index(words, plan_bands(counts, percent), percent), "key bigint, node bigint")
     keys = keys.repartition("key").sortWithinPartitions("key", "node")
-    shared = work.save(keys.mapInArrow(shared_only, "key bigint, node bigint"), "shared")
+    shared = with_leads(work.save(keys.mapInArrow(shared_only, "key bigint, node bigint"), "shared"), work)
 
-    wanted = work.save(nodes.join(shared.select("node").distinct(), "node").select("doc_id", "node"), "wanted")
-    texts = docs.join(broadcast_if_small(wanted), "doc_id").select("node", "text")
+    # One text of each set is enough.  Its row is found by doc_id and copy, as an id may be missing or occur with several texts.
+    wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").select(F.col("first.doc_id").alias("id"), F.col("first.copy").alias("of"))
+    wanted = broadcast_if_small(work.save(wanted, "wanted"))
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("of")), "left_semi").select("text")
     sketch = ", ".join(f"s{i} bigint" for i in range(SKETCH_LONGS))
     sets = work.save(texts.mapInArrow(hold_sets(words), f"node bigint, n bigint, shingles binary, wide array<bigint>, {sketch}").dropDuplicates(["node"]), "shingles", rows=200)
     labels = merge_components(shared, sets, work, percent)
 
-    # The smallest doc_id of each component, then of each node, then of each document.
-    placed = nodes.join(labels, "node", "left").select("node", "doc_id", F.coalesce("label", "node").alias("label"))
-    least = placed.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    placed = placed.join(least, "label").select("node", "component_id")
-    return known.join(placed, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    # The first row of each component, then of each node, then of each document.
+    placed = nodes.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label"))
+    placed = placed.select("node", "label").join(placed.groupBy("label").agg(F.min("first").alias("first")), "label").select("node", "first")
+    return known.join(placed, "node", "left").select("doc_id", "copy", "n_shingles", "first")
+
+
+def with_leads(shared: DataFrame, work: Scratch) -> DataFrame:
+    """``shared``, rows of key and node, with each key's most central node as ``lead``.
+
+    A node is the more central the more rows its keys have in all.
+    """
+    crowd = shared.groupBy("key").agg(F.count("*").alias("crowd"))
+    central = shared.join(crowd, "key").groupBy("node").agg(F.sum("crowd").alias("central"))
+    lead = shared.join(central, "node").groupBy("key").agg(F.max_by("node", F.struct("central", "node")).alias("lead"))
+    return work.save(shared.join(lead, "key"), "shared")
+
+
+def link_components(docs: DataFrame, work: Scratch, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
+    """The component of every document under links between similar ones: doc_id, n_shingles, component_id.
+
+    ``docs`` has doc_id (an integer) and text.  component_id is the smallest
+    doc_id that links lead to, or null where no document of the component has
+    one.  A text of fewer than ``words`` words has its whole sequence as its
+    one shingle; null texts and texts without words have none and link with
+    nothing.  Every row gives a row, repeated ones too; an empty table gives none.
+    """
+    return group_similar(docs, work, percent, words).select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def merge_components(shared: DataFrame, sets: DataFrame, work: Scratch, percent: int) -> DataFrame:
@@ -280,8 +306,8 @@ def merge_components(shared: DataFrame, sets: DataFrame, work: Scratch, percent:
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = broadcast_if_small(work.save(pairs, "pairs"))
-        one, two = (sets.select(F.col("node").alias(c), F.struct("n", "wide").alias(f"of_{c}")) for c in "ab")
-        pairs = one.join(pairs, "a").join(two.join(pairs.select("b").distinct(), "b"), "b").where(close_widely(percent)).select("a", "b")
+        x, y = sets.select("node", "n", "wide").alias("x"), sets.select("node", "n", "wide").alias("y")
+        pairs = x.join(pairs, F.col("x.node") == F.col("a")).join(y, F.col("b") == F.col("y.node")).where(close_widely(percent)).select("a", "b")
         pairs = broadcast_if_small(work.save(pairs, "pairs"))
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(pairs, "b", "left_semi")
@@ -289,25 +315,28 @@ def merge_components(shared: DataFrame, sets: DataFrame, work: Scratch, percent:
         return work.save(full.mapInArrow(check(percent), "a bigint, b bigint"), "links", rows=100)
 
     for turn in range(LEADER_ROUNDS):
-        # Each key is led by the node that comes first in this round's order; each component proposes one link.
+        # Each key is led by its most central node, and in later rounds by any other, drawn for each key by itself.
+        # Each component proposes one link.
         met = shared.join(labels, "node")
-        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "label")
-        leaders = met.groupBy("key").agg(F.min(order).alias("lead"), F.max("label").alias("high"), F.min("label").alias("low")).where("low <> high")
-        pairs = met.join(leaders, "key").where("label <> lead.label")
-        pairs = pairs.select("label", "lead.order", F.col("node").alias("a"), F.col("lead.node").alias("b")).distinct()
+        behind = F.col("node") != F.col("lead") if turn == 0 else F.lit(False)
+        order = F.struct(behind.alias("behind"), F.xxhash64("key", "node", F.lit(turn)).alias("order"), "node", "label")
+        leaders = met.groupBy("key").agg(F.min(order).alias("head"), F.max("label").alias("high"), F.min("label").alias("low")).where("low <> high")
+        pairs = met.join(leaders, "key").where("label <> head.label")
+        pairs = pairs.select("label", F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
         x, y = sketches.alias("x"), sketches.alias("y")
         pairs = pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node")).where(close(percent))
-        chosen = pairs.groupBy("label").agg(F.min(F.struct("order", "a", "b")).alias("p")).select("p.a", "p.b")
+        chosen = pairs.groupBy("label").agg(F.min(F.struct(F.xxhash64("b").alias("order"), "a", "b")).alias("p")).select("p.a", "p.b")
         found = verified(chosen)
         links = found if links is None else work.save(links.unionAll(found), "links")
-        labels = relabel(sets, links, work, passes=2 if turn < LEADER_ROUNDS - 1 else None)
+        labels = relabel(sets, links, work)
 
-    # Whatever still shares a key across components is compared in full.
+    # Nodes that still share a key across components also share its lead, and are compared once for each lead.
     met = shared.join(labels, "node")
     open_keys = met.groupBy("key").agg(F.max("label").alias("high"), F.min("label").alias("low")).where("low <> high").select("key")
-    met = work.save(met.join(open_keys, "key").join(sketches, "node"), "open")
+    met = met.join(open_keys, "key", "left_semi").select("lead", "node", "label").distinct()
+    met = work.save(met.join(sets.drop("shingles"), "node"), "open")
     x, y = met.alias("x"), met.alias("y")
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & close(percent))
+    pairs = x.join(y, (F.col("x.lead") == F.col("y.lead")) & (F.col("x.label") < F.col("y.label")) & close(percent) & close_widely(percent))
     pairs = work.save(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "candidates")
     for each in PROPOSALS:
         # One link joins two components, so a few pairs of each are tried before all that are left.
@@ -324,9 +353,9 @@ def merge_components(shared: DataFrame, sets: DataFrame, work: Scratch, percent:
     return connected_components(links.unionAll(verified(pairs)), work)
 
 
-def relabel(sets: DataFrame, links: DataFrame, work: Scratch, passes: int | None = None) -> DataFrame:
-    """The label of every node; a node without links is its own.  Few ``passes`` may leave a component several labels."""
-    found = connected_components(links, work, passes)
+def relabel(sets: DataFrame, links: DataFrame, work: Scratch) -> DataFrame:
+    """The label of every node; a node without links is its own."""
+    found = connected_components(links, work)
     return work.save(sets.select("node").join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "labels")
 
 
@@ -338,8 +367,13 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_similar(docs: DataFrame, work: Scratch, percent: int = 80, words: int = 5) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest doc_id.
 
-    Rows equal in doc_id and text are one document.  Documents without words, or without a doc_id, stay.
+    Rows equal in doc_id and text are one document; rows that share only the
+    doc_id are judged each by its own text.  A document without a doc_id stays
+    only if no near copy has one.  Documents without words stay.
     """
-    groups = link_components(docs, work, percent, words)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    groups = group_similar(docs, work, percent, words)
+    doc_id, copy = fresh(docs, "dropped_id", "dropped_copy")
+    first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("copy") == F.col("first.copy"))
+    extra = groups.where(F.col("first").isNotNull() & ~first).select(F.col("doc_id").alias(doc_id), F.col("copy").alias(copy)).distinct()
+    dropped = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(copy))
+    return docs.join(extra, dropped, "left_anti").dropDuplicates(["doc_id", "text"])
