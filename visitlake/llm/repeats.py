@@ -95,11 +95,11 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fetch_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of text and wanted runs to what is compared: key, anchor, content, offset, n, text.
+    """Arrow batches of text and wanted runs to what is compared: key, anchor, content, known, offset, n, text.
 
     A run of a busy anchor gives a row without text for each of its strings, with the string's hash as key.
     """
-    schema = pa.schema([("key", pa.int64()), ("anchor", pa.int64()), ("content", pa.int64()), ("offset", pa.int32()), ("n", pa.int32()), ("text", pa.binary())])
+    schema = pa.schema([("key", pa.int64()), ("anchor", pa.int64()), ("content", pa.int64()), ("known", pa.bool_()), ("offset", pa.int32()), ("n", pa.int32()), ("text", pa.binary())])
     for batch in batches:
         whole, single = [], []
         for text, wanted in zip(batch.column(0), batch.column(1), strict=True):
@@ -109,14 +109,14 @@ def fetch_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if r["busy"]:
                     place = np.arange(r["n"])
                     keys = Rolling(np.frombuffer(part, np.uint8)).between(place, place + LENGTH).astype(np.int64)
-                    single.append((keys, np.full(len(keys), r["anchor"]), np.full(len(keys), r["content"]), place.astype(np.int32)))
+                    single.append((keys, np.full(len(keys), r["anchor"]), np.full(len(keys), r["content"]), np.full(len(keys), r["known"]), place.astype(np.int32)))
                 else:
-                    whole.append((r["anchor"], r["anchor"], r["content"], 0, r["n"], part.to_pybytes()))
-        columns = list(zip(*whole, strict=True)) or [[]] * 6
+                    whole.append((r["anchor"], r["anchor"], r["content"], r["known"], 0, r["n"], part.to_pybytes()))
+        columns = list(zip(*whole, strict=True)) or [[]] * 7
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
         if single:
-            keys, anchor, content, place = (np.concatenate(x) for x in zip(*single, strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(anchor), pa.array(content), pa.array(place), pa.array(np.ones(len(keys), np.int32)), pa.nulls(len(keys), pa.binary())], schema=schema)
+            keys, anchor, content, known, place = (np.concatenate(x) for x in zip(*single, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(anchor), pa.array(content), pa.array(known), pa.array(place), pa.array(np.ones(len(keys), np.int32)), pa.nulls(len(keys), pa.binary())], schema=schema)
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -188,9 +188,13 @@ def repeated_starts(texts: list[bytes], counts: np.ndarray) -> tuple[np.ndarray,
 
 
 def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``fetch_runs`` sorted by key to the repeated strings of each run: anchor, content, first, after."""
+    """Rows of ``fetch_runs`` sorted by key to the repeated strings of each run: anchor, content, first, after.
 
-    def ranges(anchor, content, owner, offset) -> pa.RecordBatch:
+    Runs known to repeat as a whole are compared with the others, but not reported again.
+    """
+
+    def ranges(anchor, content, known, owner, offset) -> pa.RecordBatch:
+        owner, offset = owner[~known[owner]], offset[~known[owner]]
         order = np.lexsort((offset, owner))
         owner, offset = owner[order], offset[order]
         begins = np.ones(len(owner), bool)
@@ -203,16 +207,17 @@ def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def solve(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         anchor, content = rows["anchor"].to_numpy(), rows["content"].to_numpy()
+        known = rows["known"].to_numpy()
         has_text = rows["text"].is_valid().to_numpy()
         if has_text.any():
             at = np.flatnonzero(has_text)
             owner, offset = repeated_starts([rows["text"][i].as_py() for i in at], rows["n"].to_numpy()[at])
-            yield ranges(anchor, content, at[owner], offset)
+            yield ranges(anchor, content, known, at[owner], offset)
         if not has_text.all():
             at = np.flatnonzero(~has_text)
             _, place, count = np.unique(rows["key"].to_numpy()[at], return_inverse=True, return_counts=True)
             at = at[count[place] > 1]
-            yield ranges(anchor, content, at, rows["offset"].to_numpy()[at].astype(np.int64))
+            yield ranges(anchor, content, known, at, rows["offset"].to_numpy()[at].astype(np.int64))
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -272,10 +277,10 @@ def drop_repeats(docs: DataFrame, work: Scratch) -> DataFrame:
     kinds = work.save(kinds, "kinds")
     anchors = kinds.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
     wanted = kinds.join(anchors, "anchor").groupBy("one.doc").agg(
-        F.collect_list(F.struct("one.start", "one.n", "anchor", "content", (F.col("contents") > BUSY).alias("busy"))).alias("wanted")
+        F.collect_list(F.struct("one.start", "one.n", "anchor", "content", (F.col("times") > 1).alias("known"), (F.col("contents") > BUSY).alias("busy"))).alias("wanted")
     )
     texts = docs.select("doc", "text").join(wanted, "doc").select("text", "wanted")
-    texts = texts.mapInArrow(fetch_runs, "key bigint, anchor bigint, content bigint, offset int, n int, text binary")
+    texts = texts.mapInArrow(fetch_runs, "key bigint, anchor bigint, content bigint, known boolean, offset int, n int, text binary")
     parts = texts.repartition("key").sortWithinPartitions("key").mapInArrow(compare_runs, "anchor bigint, content bigint, first int, after int")
     whole = kinds.where("times > 1").select("anchor", "content", F.lit(0).alias("first"), F.col("one.n").cast("int").alias("after"))
     found = work.save(parts.unionAll(whole), "repeated")
