@@ -8,16 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import raw_rows, session
+from tests.helpers import marts, raw_rows, session
 from visitlake.operators import ordered
 from visitlake.operators.dedup import with_global_position
 from visitlake.operators.flatten import flatten_sessions
 from visitlake.plans import history, journeys
-from visitlake.plans.batch import HIT_MART_COLUMNS, SESSION_MART_COLUMNS
-from visitlake.entities import HIT_SCHEMA, SESSION_SCHEMA
 
 D = [dt.date(2024, 1, n) for n in range(1, 11)]
-T = dt.datetime(2024, 2, 1)
 
 
 @pytest.fixture()
@@ -25,16 +22,6 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(ordered, "BLOCK", 7)
 
 
-def marts(spark, folder, sessions, hits, daily=()):
-    """Marts of made-up rows: (visitor, date, visit, channel) and (visitor, visit, type, time)."""
-    full = [{"fullVisitorId": v, "date": d, "visitId": n, "channelGrouping": c, "record_id": "r", "load_timestamp": T} for v, d, n, c in sessions]
-    spark.createDataFrame([tuple(r.get(c) for c in SESSION_MART_COLUMNS) for r in full], SESSION_SCHEMA).write.parquet(f"{folder}/mart_ga_sessions.parquet")
-    full = [{"fullVisitorId": v, "visitId": n, "type": k, "time": t} for v, n, k, t in hits]
-    spark.createDataFrame([tuple(r.get(c) for c in HIT_MART_COLUMNS) for r in full], HIT_SCHEMA).write.parquet(f"{folder}/mart_ga_hits.parquet")
-    spark.createDataFrame(list(daily), "visit_date date, total_visits bigint").write.parquet(f"{folder}/mart_daily_visits.parquet")
-    return folder
-
-
 def test_running_sums_and_neighbours_equal_plain_windows(spark, small_blocks):
     draw = random.Random(2)
     rows = [(draw.choice(["hot", "hot", "hot", None, "a", "b"]), i, draw.randint(0, 9)) for i in range(300)]

@@ -13,6 +13,7 @@ from visitlake.entities import (
     DAILY_KEY,
     HIT_COLUMNS,
     HIT_KEY,
+    HITS_ARRAY,
     LINEAGE,
     NEWEST_FIRST,
     SESSION_COLUMNS,
@@ -45,30 +46,47 @@ class StrictModeError(ValueError):
     """A value present in the feed could not be typed and strict mode is on."""
 
 
-def raise_on_losses(raw: DataFrame, fields, what: str) -> None:
-    """Fail when a value present in the JSON turns NULL on typing.
+# The column whose text must type before a strict run goes on, by stage.
+STRICT_COLUMNS = {"stg_daily_visits": "visit_date", "stg_ga_sessions": "date", "stg_ga_hits": "visitId"}
 
-    By default such rows are quarantined (a bad key) or keep a NULL (other
-    columns); strict mode stops the batch instead, before anything is written.
+
+def strict_failures(raw: DataFrame, *stages: str) -> DataFrame:
+    """Raw records that stop a strict run of ``stages``: stage, record_id, column_name and the offending value.
+
+    Each record is parsed once.  A visit id stops the hits only where the record has hits and names a visitor.
+    """
+    fields = {f.name: f for f in (*fl.SESSION_FIELDS, *fl.DAILY_FIELDS)}
+    cases = []
+    for stage in stages:
+        field = fields[STRICT_COLUMNS[stage]]
+        value = json_text("_v", field.path)
+        stops = value.isNotNull() & fl.typed(field).isNull()
+        if stage == "stg_ga_hits":
+            stops &= json_text("_v", fields["fullVisitorId"].path).isNotNull() & (F.size(json_array("_v", HITS_ARRAY)) > 0)
+        case = F.struct(F.lit(stage).alias("stage"), F.lit(field.name).alias("column_name"), value.alias("value"))
+        cases.append(F.when(stops, case))
+    found = fl.with_parsed(raw, ["record_id"]).select("record_id", F.explode(F.array_compact(F.array(*cases))).alias("f"))
+    return found.select("f.stage", "record_id", "f.column_name", "f.value")
+
+
+def require_strict(raw: DataFrame, stage: str) -> None:
+    """Stop a strict run before anything is written, where a value that is present does not type.
+
+    By default such records are quarantined instead.
     """
-    parsed = fl.with_parsed(raw, [])
-    lost = parsed.agg(
-        *[F.count_if(json_text("_v", f.path).isNotNull() & fl.typed(f).isNull()).alias(f.name) for f in fields]
-    ).first()
-    bad = {k: v for k, v in lost.asDict().items() if v}
-    if bad:
-        raise StrictModeError(f"{what}: values that do not type, per column: {bad}")
+    found = strict_failures(raw, stage).first()
+    if found:
+        raise StrictModeError(f"{stage}: record {found.record_id} has {found.column_name} {found.value!r}")
 
 
 def stage_sessions(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
     """Validated, deduplicated sessions: one row per key, newest load wins.
 
-    With ``strict`` a malformed date or visit id raises instead of sending
-    the row to the rejects.
+    With ``strict`` a malformed date raises instead of sending the row to the
+    rejects.
     """
     if strict:
-        keys = [f for f in fl.SESSION_FIELDS if f.name in ("date", "visitId")]
-        raise_on_losses(read_table(spark, base, "raw_ga_sessions"), keys, "raw_ga_sessions")
+        require_strict(read_table(spark, base, "raw_ga_sessions"), "stg_ga_sessions")
     return st.stage_sessions_from_flat(flatten_sessions(spark, base))
 
 
@@ -134,8 +152,7 @@ def stage_hits(spark: SparkSession, base: str, strict: bool = False) -> DataFram
     session's hits to the rejects.
     """
     if strict:
-        key = [f for f in fl.SESSION_FIELDS if f.name == "visitId"]
-        raise_on_losses(read_table(spark, base, "raw_ga_sessions"), key, "raw_ga_sessions")
+        require_strict(read_table(spark, base, "raw_ga_sessions"), "stg_ga_hits")
     return st.stage_hits_from_flat(_flat_hits(spark, base))
 
 
@@ -155,8 +172,7 @@ def stage_daily_visits(spark: SparkSession, base: str, strict: bool = False) ->
     With ``strict`` a visit_date that is present but malformed raises.
     """
     if strict:
-        day = [f for f in fl.DAILY_FIELDS if f.name == "visit_date"]
-        raise_on_losses(read_table(spark, base, "raw_daily_visits"), day, "raw_daily_visits")
+        require_strict(read_table(spark, base, "raw_daily_visits"), "stg_daily_visits")
     return st.stage_daily_from_flat(_flat_daily(spark, base))
 
 

@@ -147,7 +147,7 @@ def top_pages(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "pagePath", "pageviews", "sessions")
 
 
-def _hit_order() -> Column:
+def hit_order() -> Column:
     """Hit order with NULL above every value: (time, hitNumber, pagePath)."""
     c = F.col
     return F.struct(
@@ -158,7 +158,7 @@ def _hit_order() -> Column:
 def landing_pages(spark: SparkSession, base: str) -> DataFrame:
     """Entrance pages with entrances, bounced sessions and bounce rate."""
     owner = first_session(_sessions(spark, base), "bounces")
-    entrance = _page_hits(spark, base).groupBy("fullVisitorId", "visitId").agg(F.min(_hit_order()).alias("_e"))
+    entrance = _page_hits(spark, base).groupBy("fullVisitorId", "visitId").agg(F.min(hit_order()).alias("_e"))
     per_session = entrance.join(owner, ["fullVisitorId", "visitId"]).select(F.col("_e.pagePath").alias("pagePath"), "bounces")
     g = per_session.where(F.col("pagePath").isNotNull()).groupBy("pagePath").agg(
         F.count(F.lit(1)).alias("entrances"), F.count_if(F.col("bounces") > 0).alias("bounced")
@@ -171,7 +171,7 @@ def exit_pages(spark: SparkSession, base: str) -> DataFrame:
     hits = _page_hits(spark, base)
     exits = (
         hits.groupBy("fullVisitorId", "visitId")
-        .agg(F.max(_hit_order()).alias("_x"))
+        .agg(F.max(hit_order()).alias("_x"))
         .select(F.col("_x.pagePath").alias("pagePath"))
         .where(F.col("pagePath").isNotNull())
         .groupBy("pagePath")

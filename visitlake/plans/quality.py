@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlake.entities import (
@@ -419,3 +419,28 @@ def daily_visits_revisions(spark: SparkSession, base: str) -> DataFrame:
         F.col("_newest.total_visits").alias("latest_total"),
         (F.col("values") > 1).alias("revised"),
     )
+
+
+def strict_stage_failures(spark: SparkSession, base: str) -> DataFrame:
+    """Raw records that would stop a strict run of the daily, session or hit stage, with the offending value."""
+    daily = batch.strict_failures(read_table(spark, base, "raw_daily_visits"), "stg_daily_visits")
+    return daily.unionAll(batch.strict_failures(read_table(spark, base, "raw_ga_sessions"), "stg_ga_sessions", "stg_ga_hits"))
+
+
+def mart_partition_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and sessions of each date of the session and hit marts, and how far a date is from the mean.
+
+    Hits take the date of their session, or none.  Rows are counted by session
+    before anything is joined, so a session with very many hits is one row.
+    """
+    sessions = read_table(spark, base, "mart_ga_sessions")
+    keys = ["fullVisitorId", "visitId"]
+    days = sessions.groupBy(*keys).agg(F.min("date").alias("date"))
+    in_sessions = sessions.groupBy(*keys, "date").agg(F.count("*").alias("n"))
+    in_hits = read_table(spark, base, "mart_ga_hits").groupBy(*keys).agg(F.count("*").alias("n")).join(days, keys, "left")
+    counted = in_sessions.select(F.lit("mart_ga_sessions").alias("table_name"), "date", "n")
+    counted = counted.unionAll(in_hits.select(F.lit("mart_ga_hits"), "date", "n"))
+    stats = counted.groupBy("table_name", "date").agg(F.sum("n").alias("rows"), F.count("*").alias("sessions"))
+    # One row for each date.
+    mean = F.avg("rows").over(Window.partitionBy("table_name"))
+    return stats.withColumn("skew", F.col("rows") / mean)
