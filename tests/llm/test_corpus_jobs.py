@@ -100,7 +100,26 @@ def test_token_counts_of_every_prefix():
         text = "".join(draw.choice(parts) for _ in range(draw.randint(0, 10)))
         want = [len(library.encode(text[: i + 1], add_special_tokens=False).ids) for i in range(len(text))]
         assert own.prefixes(text) == want
-        assert own.count(text, 3) == ((want or [0])[-1], max((i + 1 for i, n in enumerate(want) if n <= 3), default=0))
+        steps = own.steps(text)
+        assert [tokens.count_within(steps, i) for i in range(len(text) + 1)] == [0, *want]
+        assert tokens.longest_within(steps, 3) == max((i + 1 for i, n in enumerate(want) if n <= 3), default=0)
+
+
+def test_stored_counts_answer_for_any_cut_and_budget(spark, docs, texts, empty):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    stored = Scratch(spark, "test").save(tokens.store_prefixes(docs, tokens.load(path)), "prefixes")
+    cut = stored.select("doc_id", tokens.tokens_within("steps", F.lit(50)).alias("n"), tokens.chars_within("steps", F.lit(7)).alias("chars"))
+    for r in cut.collect():
+        text = texts[r["doc_id"]] or ""
+        assert r["n"] == count(text[:50]) and count(text[: r["chars"]]) <= 7
+        assert r["chars"] == len(text) or count(text[: r["chars"] + 1]) > 7
+    for r in tokens.count_tokens(stored, 100).collect():
+        text = texts[r["doc_id"]] or ""
+        assert (r["n_bytes"], r["n_tokens"], r["over_limit"]) == (len(text.encode()), count(text), count(text) > 100)
+    assert tokens.count_tokens(tokens.store_prefixes(empty, tokens.load(path))).count() == 0
 
 
 def test_language_of_held_out_texts(spark, empty):
@@ -212,6 +231,20 @@ def test_benchmark_items_are_found_inside_texts(spark, docs, texts, empty):
     assert contamination.find_items(docs, items.limit(0)).count() == contamination.find_items(empty, items).count() == 0
 
 
+def test_items_of_all_sizes_are_found_and_only_their_rows_dropped(spark):
+    draw = random.Random(6)
+    text = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    passages = {n: text(n) for n in (5, 6, 9, 14, 40, 300)}
+    worn = {n: " ".join("changed" if n > 30 and k == n // 2 else w for k, w in enumerate(p.split())) for n, p in passages.items()}
+    rows = [(n, f"{text(50)} {p} {text(2000)}") for n, p in worn.items()] + [(5, text(30)), (None, passages[9]), (None, text(9)), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("row", F.lit(1))
+    items = spark.createDataFrame(list(passages.items()), "item_id bigint, text string")
+    found = contamination.find_items(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(n, n) for n in passages} | {(None, 9)}
+    kept = contamination.drop_contaminated(docs, items)
+    assert kept.columns == docs.columns and {tuple(r)[:2] for r in kept.collect()} == set(rows[-4:]) - {rows[-3]}
+
+
 def test_site_lines_are_dropped_only_within_the_site(spark):
     page = lambda i, host: (i, f"https://{host}/{i}", f"<html><script>var a</script><nav>Menu</nav><p>Text <b>{i}</b></p></html>")
     pages = [page(i, "a.example") for i in range(6)] + [page(9, "b.example"), (10, None, "<p>Menu</p>"), (11, "https://a.example/x", None)]

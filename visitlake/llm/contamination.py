@@ -1,12 +1,13 @@
 """Finding benchmark items inside documents, however long the documents are.
 
 An item counts as contained where at least a given share of its distinct word
-shingles occurs in the document.  Items are grouped by their number of
-shingles n.  An item that is contained lacks at most n - ceil(share * n) of
-them, so one of its n - ceil(share * n) + 1 smallest hash values (its
-MinHash sketch, whose length follows from the size group) is certain to be in
-the document.  A document's shingles are looked up among the sketches, and
-the items they point to are then counted out over all their shingles.
+shingles occurs in the document.  Items are partitioned by their number of
+shingles n, doubling from one partition to the next.  An item that is contained
+lacks at most n - ceil(share * n) of its shingles, so one of its
+n - ceil(share * n) + 1 smallest hash values (its MinHash sketch) is certain to
+be in the document.  A document's shingles are looked up in the sketches of
+every partition whose items are small enough for it.  Only items whose own
+sketch was hit are then compared, by all their shingles.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.llm.words import U, shingle_sets
+from visitlake.llm.scratch import fresh
+from visitlake.llm.words import shingle_sets
 from visitlake.sources.tables import read_table
 
 WORDS = 5
@@ -28,35 +30,44 @@ BLOCK_ITEMS = 20_000
 MATCHES = "item_id bigint, n_shared int, n_item_shingles int"
 
 
-class ItemIndex:
-    """The shingles of one block of items, with a sketch of each item by its size group."""
+class Partition:
+    """The sketches of items of similar size."""
 
-    def __init__(self, ids: np.ndarray, sets: list[np.ndarray], percent: int):
-        self.ids = ids
-        self.sizes = np.array([len(s) for s in sets], np.int64)
-        needed = -(-percent * self.sizes // 100)
-        self.needed = np.maximum(needed, 1)
-        owner = np.repeat(np.arange(len(sets)), self.sizes)
-        values = np.concatenate([*sets, np.zeros(0, U)])
-        rank = np.arange(len(values)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+    def __init__(self, owners: np.ndarray, sketches: list[np.ndarray], needed: np.ndarray):
+        self.least = int(needed.min())
+        owner, values = np.repeat(owners, [len(s) for s in sketches]), np.concatenate(sketches)
         order = np.argsort(values, kind="stable")
         self.values, self.owner = values[order], owner[order]
-        in_sketch = rank < (self.sizes - self.needed + 1)[owner]
-        self.sketch = np.unique(values[in_sketch])
+
+    def candidates(self, shingles: np.ndarray) -> np.ndarray:
+        """The items whose sketch shares a value with a sorted set of shingles."""
+        at = np.searchsorted(shingles, self.values)
+        return self.owner[shingles[np.minimum(at, len(shingles) - 1)] == self.values]
+
+
+class ItemIndex:
+    """One block of items, partitioned by size."""
+
+    def __init__(self, ids: np.ndarray, sets: list[np.ndarray], percent: int):
+        self.ids, self.sets = ids, sets
+        sizes = np.array([len(s) for s in sets], np.int64)
+        self.needed = np.maximum(-(-percent * sizes // 100), 1)
+        band = np.frexp(sizes)[1]
+        self.partitions = []
+        for b in np.unique(band):
+            at = np.flatnonzero(band == b)
+            sketches = [sets[i][: sizes[i] - self.needed[i] + 1] for i in at]
+            self.partitions.append(Partition(at, sketches, self.needed[at]))
 
     def search(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item id, shared shingles, item shingles) of the items contained in a set of shingles."""
-        if not len(self.sketch) or not len(shingles):
-            return
-        at = np.searchsorted(self.sketch, shingles)
-        if not (self.sketch[np.minimum(at, len(self.sketch) - 1)] == shingles).any():
-            return
-        lo, hi = np.searchsorted(self.values, shingles), np.searchsorted(self.values, shingles, "right")
-        counts = hi - lo
-        hits = np.repeat(lo, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        shared = np.bincount(self.owner[hits], minlength=len(self.ids))
-        for i in np.flatnonzero(shared >= self.needed):
-            yield int(self.ids[i]), int(shared[i]), int(self.sizes[i])
+        """(item id, shared shingles, item shingles) of the items contained in a sorted set of shingles."""
+        hit = [p.candidates(shingles) for p in self.partitions if p.least <= len(shingles)]
+        for i in np.unique(np.concatenate(hit)) if hit else ():
+            own = self.sets[i]
+            at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
+            shared = int(np.count_nonzero(shingles[at] == own))
+            if shared >= self.needed[i]:
+                yield int(self.ids[i]), shared, len(own)
 
 
 def find_items(docs: DataFrame, items: DataFrame, percent: int = SHARE_PERCENT, words: int = WORDS, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -103,9 +114,11 @@ def searcher(index: ItemIndex, words: int):
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, percent: int = SHARE_PERCENT) -> DataFrame:
-    """``docs`` without the rows whose doc_id contains an item; rows with a null doc_id stay."""
-    leaks = find_items(docs, items, percent).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text contains an item; other rows with the same doc_id stay."""
+    (row,) = fresh(docs, "row")
+    docs_by_row = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    leaks = find_items(docs_by_row.select(F.col(row).alias("doc_id"), "text"), items, percent)
+    return docs_by_row.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

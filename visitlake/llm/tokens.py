@@ -3,9 +3,10 @@
 In a byte-pair encoding the last token of a prefix follows from the last
 tokens of shorter prefixes: it is the one token that ends there and that the
 merge rules would not join or break against the token before it.  One pass
-over a text therefore gives the token count at each of its prefixes.  With
-those counts kept, how many tokens a truncated text has and how much of it fits
-a budget are lookups.
+over a text therefore gives the token count at each of its prefixes.  These
+counts are stored, as the steps from one character to the next.  How many tokens
+a whole or truncated text has, and how much of it fits a budget, are then
+lookups, for any length and budget.
 
 Encoding never crosses the start of a white-space run that follows other text,
 so each such piece is solved once and remembered by the worker.
@@ -15,22 +16,27 @@ from __future__ import annotations
 
 import json
 import os
-from bisect import bisect_right
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from operator import sub
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from visitlake.llm.scratch import Scratch
 from visitlake.sources.tables import read_table
 
 LIMIT = 512
 MEMORY = 1_000_000
 LONG = 64
 NEVER = 1 << 60
+STEP = np.int16
 
 # How the tokenizer cuts text before it applies merges.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -47,6 +53,11 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def as_steps(counts: list[int]) -> bytes:
+    """Counts after each character as steps from one to the next, the first from 0."""
+    return array("h", map(sub, counts, [0, *counts])).tobytes()
+
+
 class PrefixCounter:
     """Token counts of prefixes under one vocabulary."""
 
@@ -62,10 +73,10 @@ class PrefixCounter:
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
         self.followers: dict[bytes, dict[bytes, bool]] = {}
-        # Token counts by part, by piece, and by piece without the space that it begins with.
-        self.parts_known: dict[str, int] = {}
-        self.known: dict[str, int] = {}
-        self.known_after_space: dict[str, int] = {}
+        # Counts by part; steps by piece, and by piece without the space that it begins with.
+        self.parts_known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.known_after_space: dict[str, bytes] = {}
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """What stands at the left (0) or right (1) end of a token while it is merged, and until which merge."""
@@ -133,39 +144,34 @@ class PrefixCounter:
         out: list[int] = []
         base = 0
         for part in PARTS.findall(text):
-            inside = self.merged(part)
+            inside = self.part(part)
             base, before = base + inside[-1], base
-            if part in CONTRACTIONS and len(part) > 2:
-                inside[1] = 2  # cut short, it is an apostrophe and a letter
             out += [before + c for c in inside]
         # The last space before a word is apart from the others only once the word begins.
         spaces = len(text) - len(text.lstrip(SPACES))
         return self.merged(text[:spaces]) + out[spaces:] if spaces > 1 else out
 
-    def total(self, piece: str) -> int:
-        """The count of a whole piece."""
-        if self.special and self.special.search(piece):
-            return self.prefixes(piece)[-1]
-        n = 0
-        for part in PARTS.findall(piece):
-            size = self.parts_known.get(part)
-            if size is None:
-                size = self.merged(part)[-1]
-                if len(part) < LONG:
-                    self.parts_known[part] = size
-            n += size
-        return n
-
-    def totals(self, pieces: list[str], known: dict[str, int], lead: str) -> list[int] | None:
-        """The counts of pieces that each follow ``lead``; None if a run of spaces joins two of them."""
+    def part(self, part: str) -> list[int] | bytes:
+        """Counts after each character of a part."""
+        found = self.parts_known.get(part)
+        if found is None:
+            found = self.merged(part)
+            if part in CONTRACTIONS and len(part) > 2:
+                found[1] = 2  # cut short, it is an apostrophe and a letter
+            if len(part) < LONG:
+                found = self.parts_known[part] = bytes(found)
+        return found
+
+    def pieces(self, pieces: list[str], known: dict[str, bytes], lead: str) -> list[bytes] | None:
+        """The steps of pieces that each follow ``lead``; None if a run of spaces joins two of them."""
         found = list(map(known.get, pieces))
         if None in found:
-            for i, n in enumerate(found):
-                if n is None:
+            for i, steps in enumerate(found):
+                if steps is None:
                     x = pieces[i]
                     if lead and (not x or x[0] in SPACES or x[-1] in SPACES):
                         return None
-                    found[i] = self.total(lead + x)
+                    found[i] = as_steps(self.prefixes(lead + x))
                     if len(x) < LONG:
                         known[x] = found[i]
             for memory in (self.known, self.known_after_space, self.parts_known):
@@ -173,32 +179,17 @@ class PrefixCounter:
                     memory.clear()
         return found
 
-    def split(self, text: str) -> tuple[list[str], list[int]]:
-        """Cut a text where no token ever crosses: the pieces and their counts."""
+    def steps(self, text: str) -> bytes:
+        """By how much each character of a text changes the count, as ``STEP`` integers.
+
+        The text is cut where no token ever crosses, mostly at single spaces.
+        """
         first, *rest = text.split(" ")
         if not first or first[-1] not in SPACES:
-            found = self.totals(rest, self.known_after_space, " ")
+            found = self.pieces(rest, self.known_after_space, " ")
             if found is not None:
-                return [first, *rest], [self.total(first), *found]
-        pieces = PIECES.findall(text)
-        return pieces, self.totals(pieces, self.known, "")
-
-    def count(self, text: str, limit: int) -> tuple[int, int]:
-        """All tokens of a text, and the length of its longest prefix with ``limit`` tokens at most."""
-        pieces, totals = self.split(text)
-        n = sum(totals)
-        if n <= limit:
-            return n, len(text)
-        ends = list(accumulate(totals))
-        at = bisect_right(ends, limit)
-        base = ends[at - 1] if at else 0
-        done = sum(map(len, pieces[:at]))
-        if done < len(text) and sum(map(len, pieces)) < len(text):  # the spaces between pieces belong to the later ones
-            done += max(at - 1, 0)
-            piece = (" " if at else "") + pieces[at]
-        else:
-            piece = pieces[at]
-        return n, done + max((i + 1 for i, c in enumerate(self.prefixes(piece)) if base + c <= limit), default=0)
+                return b"".join([as_steps(self.prefixes(first)), *found])
+        return b"".join(self.pieces(PIECES.findall(text), self.known, ""))
 
     def prefixes(self, text: str) -> list[int]:
         """Counts after each character of a text."""
@@ -222,8 +213,8 @@ def load(path: str) -> str:
         return file.read()
 
 
-def count_tokens(docs: DataFrame, spec: str, limit: int = LIMIT) -> DataFrame:
-    """doc_id, n_bytes, n_tokens, over_limit and fits_chars, the longest prefix with ``limit`` tokens at most.
+def store_prefixes(docs: DataFrame, spec: str) -> DataFrame:
+    """doc_id, n_bytes, n_chars and ``steps``, which hold the exact token count at every prefix.
 
     A null text counts as empty.  Special tokens that occur in a text count as
     one token each; none are added.  Every row gives a row.
@@ -231,44 +222,50 @@ def count_tokens(docs: DataFrame, spec: str, limit: int = LIMIT) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = counter(shared.value).count
+        steps = counter(shared.value).steps
         for batch in batches:
-            found = [count(t.as_py() or "", limit) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64())],
-                ["doc_id", "n_bytes", "n_tokens", "fits_chars"],
-            )
+            found = pa.array([steps(t.as_py() or "") for t in batch.column(3)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], found], ["doc_id", "n_bytes", "n_chars", "steps"])
 
-    docs = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    counted = docs.mapInArrow(run, f"doc_id {kind}, n_bytes bigint, n_tokens bigint, fits_chars bigint")
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fits_chars")
+    size = lambda measure: F.coalesce(measure("text"), F.lit(0)).cast("long")
+    docs = docs.select("doc_id", size(F.octet_length).alias("n_bytes"), size(F.char_length).alias("n_chars"), "text")
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, n_chars bigint, steps binary")
 
 
-def store_prefixes(docs: DataFrame, spec: str) -> DataFrame:
-    """doc_id and ``counts``, the token count after each character; an empty array for a null or empty text."""
-    shared = docs.sparkSession.sparkContext.broadcast(spec)
+def count_within(steps: bytes, chars: int) -> int:
+    """The tokens of a text cut after ``chars`` characters."""
+    return int(np.frombuffer(steps, STEP)[:chars].sum(dtype=np.int64))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefixes = counter(shared.value).prefixes
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([prefixes(t.as_py() or "") for t in batch.column(1)], pa.list_(pa.int32()))], ["doc_id", "counts"])
 
-    docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, counts array<int>")
+def longest_within(steps: bytes, budget: int) -> int:
+    """The length of the longest prefix with ``budget`` tokens at most."""
+    fits = np.flatnonzero(np.cumsum(np.frombuffer(steps, STEP), dtype=np.int64) <= budget)
+    return int(fits[-1]) + 1 if len(fits) else 0
 
 
-def tokens_within(counts: Column, chars: int) -> Column:
-    """The tokens of a text cut after ``chars`` characters."""
-    return F.coalesce(F.try_element_at(counts, F.least(F.lit(chars), F.size(counts))), F.lit(0)) if chars else F.lit(0)
+@F.pandas_udf(T.LongType())
+def tokens_within(steps: pd.Series, chars: pd.Series) -> pd.Series:
+    """``count_within`` for columns of stored steps and numbers of characters."""
+    return pd.Series(map(count_within, steps, chars), dtype="int64")
 
 
-def chars_within(counts: Column, budget: int) -> Column:
-    """The length of the longest prefix with ``budget`` tokens at most."""
-    return F.coalesce(F.array_max(F.transform(counts, lambda c, i: F.when(c <= budget, i + 1))), F.lit(0))
+@F.pandas_udf(T.LongType())
+def chars_within(steps: pd.Series, budget: pd.Series) -> pd.Series:
+    """``longest_within`` for columns of stored steps and budgets."""
+    return pd.Series(map(longest_within, steps, budget), dtype="int64")
+
+
+def count_tokens(stored: DataFrame, limit: int = LIMIT) -> DataFrame:
+    """doc_id, n_bytes, n_tokens, over_limit and fits_chars, the longest prefix with ``limit`` tokens at most.
+
+    All counts are looked up in what ``store_prefixes`` has stored.
+    """
+    found = stored.select("doc_id", "n_bytes", tokens_within("steps", "n_chars").alias("n_tokens"), chars_within("steps", F.lit(limit)).alias("fits_chars"))
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fits_chars")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token counts of every document under a byte-level vocabulary of 50,000 merges."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return count_tokens(read_table(spark, sf_dir, "documents"), load(path))
+    stored = Scratch(spark, "tokens").save(store_prefixes(read_table(spark, sf_dir, "documents"), load(path)), "prefixes")
+    return count_tokens(stored)
