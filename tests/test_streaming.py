@@ -85,3 +85,14 @@ def test_landing_stream_restart_gives_same_mart(spark, scratch):
     assert spark.read.parquet(os.path.join(root, "quarantine")).count() == 1
     raw = spark.read.parquet(os.path.join(root, "raw", "raw_ga_sessions"))
     assert raw.count() == 12 and raw.select("record_id").distinct().count() == 12
+
+
+def test_a_first_batch_without_a_valid_session_does_not_stop_the_stream(spark, scratch):
+    inp, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    raw = made_up_raw(spark)
+    raw.where("record_id = 'r014'").coalesce(1).write.mode("append").parquet(inp)
+    run(start_dedup_sessions(spark, read_raw_stream(spark, inp), root))
+    assert kept_sessions(spark, root).count() == 0
+    raw.where("record_id <> 'r014'").coalesce(1).write.mode("append").parquet(inp)
+    run(start_dedup_sessions(spark, read_raw_stream(spark, inp), root))
+    assert kept_sessions(spark, root).count() == 5

@@ -14,8 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from visitlake.entities import LINEAGE, NEWEST_FIRST, REASON_DUPLICATE_PK, REASON_MISSING_PK, SESSION_COLUMNS, SESSION_KEY
+from visitlake.entities import LINEAGE, NEWEST_FIRST, REASON_DUPLICATE_PK, REASON_MISSING_PK, SESSION_COLUMNS, SESSION_KEY, SESSION_SCHEMA
 from visitlake.operators import flatten as fl
 from visitlake.operators import stage as st
 from visitlake.operators.dedup import latest_per_key
@@ -23,6 +24,8 @@ from visitlake.operators.merge import path_exists, prune_to_touched, replace_tab
 from visitlake.streaming.common import batch_output
 
 KEPT_COLUMNS = [*SESSION_COLUMNS, *LINEAGE, "ingest_seq"]
+# As long as no session is kept, the table has no file to tell its schema.
+KEPT_SCHEMA = StructType([*SESSION_SCHEMA.fields, StructField("ingest_seq", LongType())])
 
 
 def _apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, root: str) -> None:
@@ -31,7 +34,7 @@ def _apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, root:
     batch_newest = st.newest_sessions(flat).select(*KEPT_COLUMNS)
     if path_exists(spark, kept_path):
         # Only the date partitions this batch touches are read.
-        current = prune_to_touched(spark.read.parquet(kept_path).select(*KEPT_COLUMNS), batch_newest, "date")
+        current = prune_to_touched(spark.read.schema(KEPT_SCHEMA).parquet(kept_path).select(*KEPT_COLUMNS), batch_newest, "date")
     else:
         current = None
     candidates = batch_newest if current is None else batch_newest.unionByName(current)
@@ -66,4 +69,4 @@ def start_dedup_sessions(spark: SparkSession, raw_stream: DataFrame, root: str,
 
 def kept_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The current newest row of every session key, in stage column order."""
-    return spark.read.parquet(f"{root}/kept").select(*SESSION_COLUMNS, *LINEAGE)
+    return spark.read.schema(KEPT_SCHEMA).parquet(f"{root}/kept").select(*SESSION_COLUMNS, *LINEAGE)
