@@ -96,3 +96,15 @@ def test_a_first_batch_without_a_valid_session_does_not_stop_the_stream(spark, s
     raw.where("record_id <> 'r014'").coalesce(1).write.mode("append").parquet(inp)
     run(start_dedup_sessions(spark, read_raw_stream(spark, inp), root))
     assert kept_sessions(spark, root).count() == 5
+
+
+def test_landing_files_that_arrive_together_make_one_batch(spark, scratch):
+    inp, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    # The newest record lies in the file that is listed first.
+    for hour in (5, 4, 3, 2, 1):
+        body = json.dumps({"records": [session(totals={"pageviews": hour})]})
+        row = (f"landing/f{hour}.json", "ga-sessions-data", dt.datetime(2024, 2, 1, hour), body)
+        spark.createDataFrame([row], "path string, endpoint string, written_at timestamp, body string").coalesce(1).write.mode("append").parquet(inp)
+    run(start_landing_to_marts(spark, read_landing_rows_stream(spark, inp), root))
+    assert [r.pageviews for r in session_mart(spark, root).collect()] == [5]
+    assert len([x for x in os.listdir(os.path.join(root, "raw", "raw_ga_sessions")) if x.startswith("batch_id=")]) == 1

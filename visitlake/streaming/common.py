@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visitlake.entities import RAW_SCHEMA
 from visitlake.operators.merge import path_exists
@@ -28,14 +29,24 @@ def batch_output(spark: SparkSession, folder: str, batch_id: int, build: Callabl
     return target
 
 
-def read_raw_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw-layer rows arriving as Parquet files in ``folder``, oldest file first."""
-    return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def _arriving(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def read_landing_rows_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Landing-file rows (path, endpoint, written_at, body) arriving as Parquet files."""
-    return spark.readStream.schema(LANDING_ROW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_raw_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw-layer rows arriving as Parquet files in ``folder``, oldest file first.
+
+    A batch takes all files that have arrived since the one before it, so the
+    number of batches does not grow with the number of files;
+    ``files_per_batch`` limits it.
+    """
+    return _arriving(spark, folder, RAW_SCHEMA, files_per_batch)
+
+
+def read_landing_rows_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landing-file rows (path, endpoint, written_at, body) arriving as Parquet files, in batches like raw rows."""
+    return _arriving(spark, folder, LANDING_ROW_SCHEMA, files_per_batch)
 
 
 def read_landing_files_stream(spark: SparkSession, folder: str, files_per_batch: int = 100) -> DataFrame:

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from visitlake.entities import LINEAGE, SESSION_COLUMNS, SESSION_KEY, SESSIONS_ENDPOINT
+from visitlake.entities import LINEAGE, RAW_SCHEMA, SESSION_COLUMNS, SESSION_KEY, SESSION_SCHEMA, SESSIONS_ENDPOINT
 from visitlake.operators import flatten as fl
 from visitlake.operators import stage as st
 from visitlake.operators.lineage import record_uuid
@@ -53,12 +54,13 @@ def _apply_batch(spark: SparkSession, files: DataFrame, batch_id: int, root: str
         )
 
     raw_path = batch_output(spark, f"{root}/raw/raw_ga_sessions", batch_id, raw_rows)
-    flat = fl.flatten_sessions(spark.read.parquet(raw_path))
+    flat = fl.flatten_sessions(spark.read.schema(RAW_SCHEMA).parquet(raw_path)).persist(StorageLevel.MEMORY_AND_DISK)
     batch_output(spark, f"{root}/rejects", batch_id, lambda: st.reject_sessions_from_flat(flat))
     source = st.stage_sessions_from_flat(flat)
     upsert_table(
         spark, f"{root}/mart/mart_ga_sessions", source, SESSION_KEY, partition_by="date", required=SESSION_KEY, table="mart_ga_sessions"
     )
+    flat.unpersist()
 
 
 def start_landing_to_marts(
@@ -87,4 +89,4 @@ def start_landing_to_marts(
 
 def session_mart(spark: SparkSession, root: str) -> DataFrame:
     """The session mart maintained by the landing stream."""
-    return spark.read.parquet(f"{root}/mart/mart_ga_sessions").select(*SESSION_COLUMNS, *LINEAGE)
+    return spark.read.schema(SESSION_SCHEMA).parquet(f"{root}/mart/mart_ga_sessions").select(*SESSION_COLUMNS, *LINEAGE)
