@@ -108,3 +108,12 @@ def test_landing_files_that_arrive_together_make_one_batch(spark, scratch):
     run(start_landing_to_marts(spark, read_landing_rows_stream(spark, inp), root))
     assert [r.pageviews for r in session_mart(spark, root).collect()] == [5]
     assert len([x for x in os.listdir(os.path.join(root, "raw", "raw_ga_sessions")) if x.startswith("batch_id=")]) == 1
+
+
+def test_raw_files_that_arrive_together_are_counted_in_one_batch(spark, scratch):
+    inp, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    made_up_raw(spark).repartition(5).write.parquet(inp)
+    run(start_daily_session_counts(spark, read_raw_stream(spark, inp), root))
+    assert sum(r.sessions for r in daily_session_counts(spark, root).collect()) == 5
+    assert os.path.exists(os.path.join(root, "_checkpoint", "commits", "0"))
+    assert not os.path.exists(os.path.join(root, "_checkpoint", "commits", "1"))
