@@ -1,7 +1,10 @@
 """Paths, audience, feed structure and erasure on typed-in rows."""
 
+import contextlib
 import datetime as dt
+import io
 import json
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -144,3 +147,13 @@ def test_the_dictionary_document_describes_every_column(spark, scratch):
     assert lines[0]["text"] == "# mart_ga_sessions"
     assert lines[4]["text"].endswith("| string | yes | a\\|b, c |") and lines[6]["text"].endswith("| string | no, 1 missing | A B |")
     assert lines[7]["text"] == "| visitId | Own words | bigint | yes | 1, 2 |"
+
+
+def test_a_record_is_parsed_once_to_find_its_visitor(spark):
+    found = spark.createDataFrame([('{"fullVisitorId": 7.0}',)], "record string").select(erasure.visitor_of(F.col("record")).alias("visitor"))
+    assert found.first().visitor == "7.0"
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        found.explain(True)
+    physical = plan.getvalue().split("== Physical Plan ==")[1]
+    assert len(re.findall(r"parse_?json\(", physical, re.IGNORECASE)) == 1

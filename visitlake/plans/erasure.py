@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.entities import SESSIONS_ENDPOINT
-from visitlake.functions.json import array_field, is_json, json_text, mark_numbers, numbers_as_written, parse_json, top_level, unmark_numbers
+from visitlake.functions.json import array_field, is_json, json_text, mark_numbers, numbers_as_written, once, parse_json, top_level, unmark_numbers
 from visitlake.operators.materialize import broadcast_if_small, materialize
 from visitlake.operators.merge import Run, replace_table
 from visitlake.plans.batch import stage_sessions
@@ -30,11 +30,10 @@ def visitors_unseen_since(spark: SparkSession, base: str, day: dt.date) -> DataF
     return seen.groupBy("fullVisitorId").agg(F.max("date").alias("last")).where(F.col("last") < F.lit(day)).select("fullVisitorId")
 
 
-def visitor_of(text: Column, parsed: Column | None = None) -> Column:
+def visitor_of(text: Column) -> Column:
     """The visitor id in a session record's JSON text, spelled as in the record."""
-    parsed = parse_json(numbers_as_written(text)) if parsed is None else parsed
     large = json_text(top_level(numbers_as_written(text), "fullVisitorId variant")["fullVisitorId"])
-    return F.when(parsed.isNotNull(), json_text(parsed, "$.fullVisitorId")).otherwise(large)
+    return once(parse_json(numbers_as_written(text)), lambda parsed: F.when(parsed.isNotNull(), json_text(parsed, "$.fullVisitorId")).otherwise(large))
 
 
 def without_visitors(rows: DataFrame, visitor: Column, chosen: DataFrame) -> DataFrame:
@@ -45,12 +44,15 @@ def without_visitors(rows: DataFrame, visitor: Column, chosen: DataFrame) -> Dat
 
 def cut_records(body: Column, positions: Column) -> Column:
     """A landing file's body without the records at ``positions``; all else in it keeps its values."""
-    marked = mark_numbers(body)
-    records = array_field(marked, parse_json(marked), "records")
-    kept = F.transform(F.filter(records, lambda _, i: ~F.array_contains(positions, i)), lambda r: F.to_json(r))
-    others = F.to_json(F.map_filter(top_level(marked, "map<string, variant>"), lambda k, _: k != "records"))
-    others = F.when(others != "{}", F.concat(F.substring(others, F.lit(2), F.length(others) - 2), F.lit(", "))).otherwise("")
-    return unmark_numbers(F.concat(F.lit("{"), others, F.lit('"records": ['), F.array_join(kept, ",\n  "), F.lit("]}")))
+
+    def cut(marked: Column) -> Column:
+        records = once(parse_json(marked), lambda parsed: array_field(marked, parsed, "records"))
+        kept = F.transform(F.filter(records, lambda _, i: ~F.array_contains(positions, i)), lambda r: F.to_json(r))
+        others = F.to_json(F.map_filter(top_level(marked, "map<string, variant>"), lambda k, _: k != "records"))
+        others = once(others, lambda o: F.when(o != "{}", F.concat(F.substring(o, F.lit(2), F.length(o) - 2), F.lit(", "))).otherwise(""))
+        return F.concat(F.lit("{"), others, F.lit('"records": ['), F.array_join(kept, ",\n  "), F.lit("]}"))
+
+    return once(once(mark_numbers(body), cut), unmark_numbers)
 
 
 def erase_from_landing(files: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
@@ -60,6 +62,8 @@ def erase_from_landing(files: DataFrame, chosen: DataFrame) -> tuple[DataFrame,
     numbers of erased and of all readable records.  Files that hold none of
     the visitors stay as they are, byte for byte.
     """
+    # Many bodies may lie in one small Parquet file, and each takes long to take apart.
+    files = files.repartition(4 * files.sparkSession.sparkContext.defaultParallelism)
     sessions = files.where(F.col("endpoint") == SESSIONS_ENDPOINT)
     found = read_envelopes(sessions)[0].select("path", "position", visitor_of(F.col("record_json")).alias("fullVisitorId"))
     found = materialize(found)
@@ -68,7 +72,7 @@ def erase_from_landing(files: DataFrame, chosen: DataFrame) -> tuple[DataFrame,
     cuts = gone.groupBy("path").agg(F.collect_set(F.col("position").cast("int")).alias("_cut"))
     rest = files.join(cuts, "path", "left")
     body = F.when(F.col("_cut").isNotNull(), cut_records(F.col("body"), F.col("_cut"))).otherwise(F.col("body"))
-    records = array_field(F.col("body"), parse_json(F.col("body")), "records")
+    records = once(parse_json(F.col("body")), lambda parsed: array_field(F.col("body"), parsed, "records"))
     unreadable = sessions.where(records.isNull()).select(F.col("path").alias("item"))
     return rest.withColumn("body", body).select(files.columns), unreadable, gone.count(), found.count()
 
