@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from visitlake.llm import similarity
@@ -65,3 +66,26 @@ def test_repeated_and_missing_ids_lose_no_link(spark):
     kept = similarity.drop_similar(docs.unionAll(docs.limit(1)), Scratch(spark, "test"))
     assert kept.columns == docs.columns
     assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {rows[0], rows[1], *rows[4:]} and kept.count() == 5
+
+
+def test_keys_that_the_same_texts_share_count_once(spark):
+    base = [f"w{i}" for i in range(400)]
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join([*base, "end"])), (3, "a text of its own")], "doc_id bigint, text string")
+    work = CountingScratch(spark, "test")
+    got = {r["doc_id"]: r["component_id"] for r in similarity.link_components(docs, work).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+    assert work.rows["shared"] == 2
+
+
+@pytest.mark.parametrize("small", [3, 1000])
+@pytest.mark.parametrize("portion", [1, 2, 7, 1000])
+def test_shared_groups_lose_no_member_between_batches(monkeypatch, small, portion):
+    monkeypatch.setattr(similarity, "SMALL_GROUP", small)
+    members = {-5: [1], 0: [1, 2], 3: [1, 2], 4: [2, 2, 3], 6: list(range(20)), 7: [4, 4], 8: [1, 2, 3], 9: list(range(5, 12))}
+    rows = [(key, node) for key, nodes in members.items() for node in nodes]
+    batches = [pa.record_batch([pa.array(x, pa.int64()) for x in zip(*rows[i : i + portion], strict=True)], ["key", "node"]) for i in range(0, len(rows), portion)]
+    groups = {}
+    for batch in similarity.shared_groups(iter(batches)):
+        for key, node in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            groups.setdefault(key, set()).add(node)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, [{1, 2}, {2, 3}, set(range(20)), {1, 2, 3}, set(range(5, 12))]))

@@ -12,13 +12,14 @@ such a segment still matches when the sets differ by one shingle there and
 so does the work of two.  A cost estimate from the number of sets in the band
 decides how many segments are treated so.
 
-Equal sets are one node throughout.  Links are needed only between sets not
-yet known to be connected.  First, nodes are compared with the most central
-node of each segment they share: the one that shares most with others, as the
-original of many edited copies does.  That leaves few links to find.  Nodes
-of different components that still share a segment are then compared through
-sketches, once for each central node that they have in common, and only those
-that look alike are passed on and verified.
+Equal sets are one node throughout, and keys that the same few nodes share are
+one key: two near copies agree in most segments, which says no more than one.
+Links are needed only between sets not yet known to be connected.  First,
+nodes are compared with the most central node of each segment they share: the
+one that shares most with others, as the original of many edited copies does.
+That leaves few links to find.  Nodes of different components that still share
+a segment are then compared through sketches, once for each central node that
+they have in common, and only those that look alike are passed on and verified.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,7 @@ PROPOSALS = (4,)
 SKETCH_LONGS = 8
 WIDE_LONGS = 64
 SHARED = 0.01
+SMALL_GROUP = 16
 
 
 @dataclass(frozen=True)
@@ -160,29 +163,38 @@ def index(words: int, bands: list[Band], percent: int):
     return run
 
 
-def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and node, keep one of each, and only keys that several nodes have.
+def shared_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by key and node to the groups of nodes that have a key in common: key, node.
 
-    The last row of a batch waits for the next, which shows whether its key goes on.
+    A small group is named by its nodes, so all keys that the same few nodes
+    share give the same rows.  Larger groups keep their keys, each of which
+    later draws a leader of its own.  Keys of one node give no rows.  The last
+    key of a batch waits for the next while its group is small.
     """
-    key, node, before = np.zeros(0, np.int64), np.zeros(0, np.int64), None
-    for batch in batches:
-        key = np.concatenate([key, batch.column(0).to_numpy()])
-        node = np.concatenate([node, batch.column(1).to_numpy()])
+    key, node, crowded = np.zeros(0, np.int64), np.zeros(0, np.int64), None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            key = np.concatenate([key, batch.column(0).to_numpy()])
+            node = np.concatenate([node, batch.column(1).to_numpy()])
         if not len(key):
             continue
         new = np.ones(len(key), bool)
         new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
         key, node = key[new], node[new]
-        same = key[1:] == key[:-1]
-        more = np.append(same, False)
-        more[1:] |= same
-        more[0] |= key[0] == before if before is not None else False
-        yield pa.RecordBatch.from_arrays([pa.array(key[:-1][more[:-1]]), pa.array(node[:-1][more[:-1]])], ["key", "node"])
-        before = key[-2] if len(key) > 1 else before
-        key, node = key[-1:], node[-1:]
-    if len(key) and before is not None and key[0] == before:
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node)], ["key", "node"])
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        sizes = np.diff(np.append(starts, len(key)))
+        named = mix(np.add.reduceat(mix(node.astype(U)), starts) + sizes.astype(U)).astype(np.int64)
+        by_key = sizes > SMALL_GROUP
+        if crowded is not None:
+            by_key |= key[starts] == crowded
+        if by_key[-1]:
+            crowded = key[-1]
+        named[by_key] = key[starts][by_key]
+        wanted = np.repeat((sizes > 1) | by_key, sizes)
+        done = len(key) if batch is None or by_key[-1] else starts[-1]
+        group = np.repeat(named, sizes)[:done][wanted[:done]]
+        yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(node[:done][wanted[:done]])], ["key", "node"])
+        key, node = key[done:], node[done:]
 
 
 def hold_sets(words: int):
@@ -259,7 +271,8 @@ def group_similar(docs: DataFrame, work: Scratch, percent: int, words: int) -> D
         counts[band_of(r["n"])] = counts.get(band_of(r["n"]), 0) + r["count"]
     keys = docs.select("text").mapInArrow(index(words, plan_bands(counts, percent), percent), "key bigint, node bigint")
     keys = keys.repartition("key").sortWithinPartitions("key", "node")
-    shared = with_leads(work.save(keys.mapInArrow(shared_only, "key bigint, node bigint"), "shared"), work)
+    groups = keys.mapInArrow(shared_groups, "key bigint, node bigint").groupBy("key", "node").agg(F.count("*").alias("times"))
+    shared = with_leads(work.save(groups, "shared"), work)
 
     # One text of each set is enough.  Its row is found by doc_id and copy, as an id may be missing or occur with several texts.
     wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").select(F.col("first.doc_id").alias("id"), F.col("first.copy").alias("of"))
@@ -268,6 +281,7 @@ def group_similar(docs: DataFrame, work: Scratch, percent: int, words: int) -> D
     sketch = ", ".join(f"s{i} bigint" for i in range(SKETCH_LONGS))
     sets = work.save(texts.mapInArrow(hold_sets(words), f"node bigint, n bigint, shingles binary, wide array<bigint>, {sketch}").dropDuplicates(["node"]), "shingles", rows=200)
     labels = merge_components(shared, sets, work, percent)
+    work.drop(shared, sets)
 
     # The first row of each component, then of each node, then of each document.
     placed = nodes.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label"))
@@ -276,14 +290,17 @@ def group_similar(docs: DataFrame, work: Scratch, percent: int, words: int) -> D
 
 
 def with_leads(shared: DataFrame, work: Scratch) -> DataFrame:
-    """``shared``, rows of key and node, with each key's most central node as ``lead``.
+    """``shared``, saved rows of key, node and times, as key, node and each key's most central node as ``lead``.
 
-    A node is the more central the more rows its keys have in all.
+    A node is the more central the more rows its keys have in all; a key
+    counts as many times as it was found.
     """
     crowd = shared.groupBy("key").agg(F.count("*").alias("crowd"))
-    central = shared.join(crowd, "key").groupBy("node").agg(F.sum("crowd").alias("central"))
+    central = shared.join(crowd, "key").groupBy("node").agg(F.sum(F.col("crowd") * F.col("times")).alias("central"))
     lead = shared.join(central, "node").groupBy("key").agg(F.max_by("node", F.struct("central", "node")).alias("lead"))
-    return work.save(shared.join(lead, "key"), "shared")
+    led = work.save(shared.drop("times").join(lead, "key"), "shared")
+    work.drop(shared)
+    return led
 
 
 def link_components(docs: DataFrame, work: Scratch, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
@@ -334,10 +351,11 @@ def merge_components(shared: DataFrame, sets: DataFrame, work: Scratch, percent:
     met = shared.join(labels, "node")
     open_keys = met.groupBy("key").agg(F.max("label").alias("high"), F.min("label").alias("low")).where("low <> high").select("key")
     met = met.join(open_keys, "key", "left_semi").select("lead", "node", "label").distinct()
-    met = work.save(met.join(sets.drop("shingles"), "node"), "open")
-    x, y = met.alias("x"), met.alias("y")
+    unsettled = work.save(met.join(sets.drop("shingles"), "node"), "open")
+    x, y = unsettled.alias("x"), unsettled.alias("y")
     pairs = x.join(y, (F.col("x.lead") == F.col("y.lead")) & (F.col("x.label") < F.col("y.label")) & close(percent) & close_widely(percent))
     pairs = work.save(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "candidates")
+    work.drop(unsettled)
     for each in PROPOSALS:
         # One link joins two components, so a few pairs of each are tried before all that are left.
         one, two = (labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in "ab")
@@ -373,7 +391,11 @@ def drop_similar(docs: DataFrame, work: Scratch, percent: int = 80, words: int =
     """
     groups = group_similar(docs, work, percent, words)
     doc_id, copy = fresh(docs, "dropped_id", "dropped_copy")
-    first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("copy") == F.col("first.copy"))
-    extra = groups.where(F.col("first").isNotNull() & ~first).select(F.col("doc_id").alias(doc_id), F.col("copy").alias(copy)).distinct()
-    dropped = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(copy))
-    return docs.join(extra, dropped, "left_anti").dropDuplicates(["doc_id", "text"])
+    # Most rows stay as they are.  Only those that repeat are gathered, so that few texts are moved.
+    first = F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("copy") == F.col("first.copy")))
+    judged = groups.groupBy(F.col("doc_id").alias(doc_id), F.col("copy").alias(copy)).agg(F.first(first).alias("stays"), F.count("*").alias("times"))
+    judged = work.save(judged.where("not stays or times > 1"), "judged")
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(copy))
+    single = docs.join(broadcast_if_small(judged.select(doc_id, copy)), same, "left_anti")
+    repeated = docs.join(broadcast_if_small(judged.where("stays").select(doc_id, copy)), same, "left_semi")
+    return single.unionAll(repeated.dropDuplicates(["doc_id", "text"]))
