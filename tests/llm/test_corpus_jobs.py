@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,22 @@ def test_busy_anchors_give_the_same_repeats(spark, docs, monkeypatch):
     assert sorted(map(tuple, repeats.drop_repeats(docs, Scratch(spark, "test")).collect())) == usual
 
 
+def test_passages_of_busy_anchors_are_reported_in_parts():
+    draw = random.Random(3)
+    letters = lambda n: bytes(draw.choices(range(97, 123), k=n))
+    passage = letters(500)
+    # Each text has a byte of its own on both sides of the passage, so that nothing longer repeats.
+    texts = [letters(450) + bytes([128 + k]) + passage + bytes([128 + k]) + letters(450) for k in range(40)]
+    wanted = []
+    for text in texts:
+        runs = zip(*(x.tolist() for r in repeats.runs_of(np.frombuffer(text, np.uint8)) for x in r), strict=True)
+        wanted.append([{"start": s, "n": n, "anchor": a % 2**62, "content": c % 2**62, "known": False, "busy": True} for s, n, a, c in runs])
+    rows = pa.Table.from_batches(repeats.fetch_runs([pa.record_batch([pa.array(texts), pa.array(wanted)], ["text", "wanted"])])).sort_by("key")
+    found = pa.Table.from_batches(repeats.compare_runs(iter(rows.to_batches(max_chunksize=100))))
+    assert sum(found["after"].to_numpy() - found["first"].to_numpy()) == 40 * 101
+    assert len(found) < 40 * 101 / 5
+
+
 def test_token_counts_of_every_prefix():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
