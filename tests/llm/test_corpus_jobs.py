@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import json
 import math
 import os
 import random
@@ -107,6 +108,19 @@ def test_passages_of_busy_anchors_are_reported_in_parts():
     assert len(found) < 40 * 101 / 5
 
 
+def test_token_counter_remembers_a_bounded_number_of_texts(monkeypatch):
+    spec = tokens.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    draw = random.Random(4)
+    texts = [" ".join("".join(draw.choices("aeinrst", k=5)) + draw.choice(["", ",", "\n"]) for _ in range(20)) for _ in range(100)]
+    usual = [tokens.counter(spec).steps(t) for t in texts]
+    monkeypatch.setattr(tokens, "MEMORY", 300)
+    small = tokens.PrefixCounter(json.loads(spec))
+    for text, steps in zip(texts, usual, strict=True):
+        assert small.steps(text) == steps
+        assert len(small.known) + len(small.known_after_space) + len(small.parts_known) <= 300
+        assert sum(map(len, small.followers.values())) <= 2 * 300
+
+
 def test_token_counts_of_every_prefix():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

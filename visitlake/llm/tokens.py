@@ -19,6 +19,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 from operator import sub
 
 import numpy as np
@@ -35,6 +36,7 @@ from visitlake.sources.tables import read_table
 LIMIT = 512
 MEMORY = 1_000_000
 LONG = 64
+STEM = 4
 NEVER = 1 << 60
 STEP = np.int16
 
@@ -42,6 +44,7 @@ STEP = np.int16
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PARTS = regex.compile("|".join(CONTRACTIONS) + rf"| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+WORD = regex.compile(r"\p{L}+")
 PIECES = regex.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACES = "".join(c for c in map(chr, range(0x3001)) if regex.match(f"[{SPACE}]", c))
 
@@ -73,10 +76,14 @@ class PrefixCounter:
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
         self.followers: dict[bytes, dict[bytes, bool]] = {}
+        self.pairs = 0  # in all of ``followers``
+        # What may follow, and counts, at each byte of the beginnings that many parts share.
+        self.stems: dict[bytes, tuple[list, list]] = {}
         # Counts by part; steps by piece, and by piece without the space that it begins with.
         self.parts_known: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
         self.known_after_space: dict[str, bytes] = {}
+        self.same: dict[bytes, bytes] = {}  # most values are equal to others, and are held once
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """What stands at the left (0) or right (1) end of a token while it is merged, and until which merge."""
@@ -109,21 +116,33 @@ class PrefixCounter:
         answer = after.get(token)
         if answer is None:
             answer = after[token] = self.side_by_side(after[b""], token)
+            self.pairs += 1
         return answer
 
-    def merged(self, part: str) -> list[int]:
-        """Counts after each character of a part within which merges are free."""
-        data = part.encode("utf-8", "surrogatepass")
+    def extend(self, data: bytes, after: list, count: list) -> tuple[list, list]:
+        """Go on to the end of ``data`` with what may follow the last token of each prefix, and the prefix's tokens."""
         tokens, followers = self.tokens, self.followers
-        after, count = [None], [0]  # what may follow the last token of each prefix, and the prefix's tokens
-        for end in range(1, len(data) + 1):
+        for end in range(len(count), len(data) + 1):
             # Exactly one token fits; short ones are the likeliest.
             for begin in range(end - 1, max(-1, end - 1 - self.longest), -1):
                 token = data[begin:end]
-                if token in tokens and (not begin or self.fits(after[begin], token)):
+                if token not in tokens:
+                    continue
+                fits = not begin or after[begin].get(token)
+                if fits or fits is None and self.fits(after[begin], token):
                     after.append(followers.setdefault(token, {b"": token}))
                     count.append(count[begin] + 1)
                     break
+        return after, count
+
+    def merged(self, part: str) -> list[int]:
+        """Counts after each character of a part within which merges are free."""
+        data = part.encode("utf-8", "surrogatepass")
+        stem = data[:STEM]
+        if stem not in self.stems:
+            self.stems[stem] = self.extend(stem, [None], [0])
+        after, count = self.stems[stem]
+        _, count = self.extend(data, after[:], count[:])
         return [c for c, b in zip(count[1:], data[1:] + b" ", strict=True) if b & 0xC0 != 0x80]
 
     def piece(self, text: str) -> list[int]:
@@ -155,13 +174,34 @@ class PrefixCounter:
         """Counts after each character of a part."""
         found = self.parts_known.get(part)
         if found is None:
+            # A word that has been a piece by itself is not held twice.
+            steps = self.known_after_space.get(part[1:]) if part[0] == " " else None
+            if steps is not None and not (self.special and self.special.search(part)):
+                return list(accumulate(array("h", steps)))
             found = self.merged(part)
             if part in CONTRACTIONS and len(part) > 2:
                 found[1] = 2  # cut short, it is an apostrophe and a letter
             if len(part) < LONG:
-                found = self.parts_known[part] = bytes(found)
+                found = self.hold(self.parts_known, part, bytes(found))
         return found
 
+    def hold(self, memory: dict[str, bytes], text: str, value: bytes) -> bytes:
+        """Remember a value for a text."""
+        memory[text] = value = self.same.setdefault(value, value)
+        return value
+
+    def forget(self) -> None:
+        """Make room where too much is remembered.  Common texts come early, so the first half of each memory stays."""
+        if len(self.known) + len(self.known_after_space) + len(self.parts_known) > MEMORY:
+            for memory in (self.known, self.known_after_space, self.parts_known):
+                for _ in range(len(memory) - len(memory) // 2):
+                    memory.popitem()
+            self.same.clear()
+        if self.pairs + len(self.stems) > MEMORY // 2:
+            self.followers.clear()
+            self.stems.clear()
+            self.pairs = 0
+
     def pieces(self, pieces: list[str], known: dict[str, bytes], lead: str) -> list[bytes] | None:
         """The steps of pieces that each follow ``lead``; None if a run of spaces joins two of them."""
         found = list(map(known.get, pieces))
@@ -171,12 +211,14 @@ class PrefixCounter:
                     x = pieces[i]
                     if lead and (not x or x[0] in SPACES or x[-1] in SPACES):
                         return None
-                    found[i] = as_steps(self.prefixes(lead + x))
+                    if lead and WORD.fullmatch(x) and not (self.special and self.special.search(x)):
+                        # One part, which is not held a second time.
+                        found[i] = as_steps(self.parts_known.get(lead + x) or self.merged(lead + x))
+                    else:
+                        found[i] = as_steps(self.prefixes(lead + x))
                     if len(x) < LONG:
-                        known[x] = found[i]
-            for memory in (self.known, self.known_after_space, self.parts_known):
-                if len(memory) > MEMORY:
-                    memory.clear()
+                        found[i] = self.hold(known, x, found[i])
+            self.forget()
         return found
 
     def steps(self, text: str) -> bytes:
