@@ -66,6 +66,23 @@ def test_daily_counts_stream_counts_late_copies_once(spark, scratch):
     assert got == {"2024-01-01": 2, "2024-01-02": 2, "2023-12-01": 1}
 
 
+def test_daily_counts_keep_seen_keys_in_a_table_and_stand_a_repeated_batch(spark, scratch):
+    raw = made_up_raw(spark)
+    inp, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    for part in (raw.where("ingest_seq <= 8"), raw.where("ingest_seq > 8")):
+        part.coalesce(1).write.mode("append").parquet(inp)
+        query = start_daily_session_counts(spark, read_raw_stream(spark, inp), root)
+        run(query)
+        assert not query.lastProgress["stateOperators"]
+    # As after a stop between the batch's output and its commit.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(root, "_checkpoint", "commits", name))
+    run(start_daily_session_counts(spark, read_raw_stream(spark, inp), root))
+    assert sorted(r.sessions for r in daily_session_counts(spark, root).collect()) == [1, 2, 2]
+    keys = spark.read.parquet(os.path.join(root, "keys")).select("fullVisitorId", "date", "visitId")
+    assert keys.count() == keys.distinct().count() == 5
+
+
 def test_landing_stream_restart_gives_same_mart(spark, scratch):
     t0 = dt.datetime(2024, 2, 1)
     rows = []
