@@ -178,6 +178,16 @@ def test_word_scores_equal_their_formula(spark, docs, texts, empty):
     assert perplexity.score_texts(docs, model, others, work).count() == len(texts)
 
 
+def test_words_are_found_at_their_places():
+    rng = np.random.default_rng(1)
+    spread = rng.integers(-(2**63), 2**63 - 1, 3000)
+    for words in (spread[:0], spread[:1], spread, np.array([-(2**63), -1, 0, 1, 2, 3, 2**63 - 1])):
+        words = np.unique(words)
+        tokens = np.concatenate([words, words[:-1] + 1, spread, [-(2**63), 0, 5, 2**63 - 1]])
+        place = {w: i for i, w in enumerate(words.tolist())}
+        assert perplexity.finder(words)(tokens).tolist() == [place.get(t, -1) for t in tokens.tolist()]
+
+
 def test_rare_words_have_classes_of_their_own(spark, monkeypatch):
     """Made-up words of two kinds take turns; their endings do not tell the kinds apart."""
     draw = random.Random(3)

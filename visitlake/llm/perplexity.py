@@ -89,22 +89,40 @@ class ClassModel:
     steps: np.ndarray  # log10 probability of a class after another, less the class's word total
 
 
-def places(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Where each token is in the sorted ``words``; -1 if it is not."""
-    if not len(words):
-        return np.full(len(tokens), -1, np.int32)
-    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-    return np.where(words[at] == tokens, at, -1).astype(np.int32)
+def finder(words: np.ndarray):
+    """A function that tells where each token is in the sorted ``words``; -1 if it is not.
+
+    Hashes are spread evenly, so the first bits of one lead to within a few
+    places of it.
+    """
+    bits = max(len(words).bit_length(), 1)
+    heads = np.arange(-(1 << (bits - 1)), 1 << (bits - 1))
+    first = np.searchsorted(words, heads << (64 - bits))
+    last = len(words) - 1
+
+    def places(tokens: np.ndarray) -> np.ndarray:
+        if last < 0:
+            return np.full(len(tokens), -1, np.int32)
+        at = np.minimum(first[(tokens >> (64 - bits)) + (1 << (bits - 1))], last)
+        short = np.flatnonzero((words[at] < tokens) & (at < last))
+        while len(short):
+            at[short] += 1
+            now = at[short]
+            short = short[(words[now] < tokens[short]) & (now < last)]
+        return np.where(words[at] == tokens, at, -1).astype(np.int32)
+
+    return places
 
 
 def encode(words: np.ndarray):
     """Arrow batches of text to blocks of tokens: their places in ``words``, and the hashes of those that it lacks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = finder(words)
         for batch in batches:
             for _, _, data, bounds in text_blocks(batch.column(0)):
                 tokens, _ = block_tokens(data, bounds)
-                at = places(words, tokens)
+                at = places(tokens)
                 others = pa.array([tokens[at < 0]], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array([at.tobytes()], pa.binary()), others], ["at", "others"])
 
@@ -113,7 +131,7 @@ def encode(words: np.ndarray):
 
 def decode(words: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places and the hashes of each block's tokens, after the end that comes before its first text."""
-    end = places(words, np.array([END]))
+    end = finder(words)(np.array([END]))
     for batch in batches:
         for at, others in zip(batch.column(0), batch.column(1), strict=True):
             at = np.concatenate([end, np.frombuffer(at.as_buffer(), np.int32)])
@@ -210,11 +228,13 @@ def exchange(steps: np.ndarray, classes: int = CLASSES, passes: int = EXCHANGES)
 
 def pack(word: np.ndarray, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """One row for each word, with all it stands next to in one value: word, no ``near``, ``many``."""
-    order = np.lexsort((cell, word))
-    word, cell = word[order], cell[order]
-    starts = np.flatnonzero((np.diff(word, prepend=0) != 0) | (np.diff(cell, prepend=-1) != 0))
-    sums = np.add.reduceat(n[order], starts).astype(np.int64) * CELLS + cell[starts] if len(starts) else starts
-    word = word[starts]
+    # Two plain sorts take less time than one by both columns.
+    order = np.argsort(word)
+    key = np.cumsum(np.diff(word[order], prepend=0) != 0) * CELLS + cell[order]
+    order = order[again := np.argsort(key)]
+    starts = np.flatnonzero(np.diff(key[again], prepend=-1))
+    sums = np.add.reduceat(n[order], starts).astype(np.int64) * CELLS + cell[order[starts]] if len(starts) else starts
+    word = word[order[starts]]
     first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
     bounds = pa.py_buffer((8 * np.append(first, len(word))).astype(np.int32))
     many = pa.Array.from_buffers(pa.binary(), len(first), [None, bounds, pa.py_buffer(sums)])
@@ -244,6 +264,7 @@ def meet(words: np.ndarray, classes: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(words) * CELLS, np.int32)
+        one = total.dtype.type(1)  # of another type, adding takes ten times as long
         held, size = [], 0  # of words that are not in ``words``
 
         def flush() -> pa.RecordBatch:
@@ -258,7 +279,7 @@ def meet(words: np.ndarray, classes: np.ndarray):
             before = np.where(same | (near[:-1] < 0), -1, BEFORE + near[:-1])
             for place, token, cell in ((at[:-1], tokens[:-1], after), (at[1:], tokens[1:], before)):
                 known = (place >= 0) & (cell >= 0)
-                np.add.at(total, place[known].astype(np.int64) * CELLS + cell[known], 1)
+                np.add.at(total, place[known].astype(np.int64) * CELLS + cell[known], one)
                 rare = (place < 0) & (cell >= 0)
                 held.append((token[rare], cell[rare]))
                 size += len(held[-1][0])
@@ -463,10 +484,11 @@ def look_up(model: ClassModel):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, done = TaskContext.get().partitionId() << 40, 0
+        places = finder(model.words)
         for batch in batches:
             for lo, hi, data, bounds in text_blocks(batch.column(1)):
                 tokens, rows = block_tokens(data, bounds)
-                at = places(model.words, tokens)
+                at = places(tokens)
                 of, new = np.where(tokens == END, 0, classes[at]).astype(np.uint8), at < 0
                 sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[rows])
                 offsets = pa.py_buffer(rows.astype(np.int32))
