@@ -117,6 +117,22 @@ def test_partitioned_upsert_rewrites_only_touched_days(spark, scratch):
     assert [f for f in os.listdir(os.path.join(path, "d=2024-01-02")) if f.endswith(".parquet")] == day2
 
 
+def test_rows_of_touched_days_are_laid_out_only_where_they_end_up(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "mart")
+    target = spark.createDataFrame([("a", D1, "x", OLD), ("b", D2, "y", OLD)], SCHEMA)
+    upsert_table(spark, path, target, ["k", "d"], partition_by="d")
+    make, folders = merge._make_moves, []
+
+    def look(spark, moves):
+        folders.extend(name for move in moves for name in os.listdir(move["staged"]) if name.startswith("d="))
+        make(spark, moves)
+
+    monkeypatch.setattr(merge, "_make_moves", look)
+    upsert_table(spark, path, spark.createDataFrame([("a", D1, "new", NEW)], SCHEMA), ["k", "d"], partition_by="d")
+    assert not folders
+    assert sorted((r.k, r.d, r.v) for r in spark.read.parquet(path).collect()) == [("a", D1, "new"), ("b", D2, "y")]
+
+
 def test_null_safe_merge_updates_rows_without_a_hit_number(spark):
     schema = "k string, n bigint, v string"
     target = spark.createDataFrame([("a", None, "old"), ("b", 2, "keep")], schema)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.helpers import raw_rows, session
 from visitlake.operators import flatten as fl
 from visitlake.operators import stage as st
-from visitlake.streaming.common import read_landing_rows_stream, read_raw_stream
+from visitlake.streaming import dedup
+from visitlake.streaming.common import batch_output, read_landing_rows_stream, read_raw_stream
 from visitlake.streaming.counts import daily_session_counts, start_daily_session_counts
 from visitlake.streaming.dedup import kept_sessions, start_dedup_sessions
 from visitlake.streaming.landing import session_mart, start_landing_to_marts
@@ -55,6 +56,35 @@ def test_dedup_stream_survives_restart_and_matches_batch(spark, scratch):
     assert rejects.select("record_id").distinct().count() == rejects.count()
 
 
+def test_dedup_stream_finds_rejects_without_computing_the_kept_rows_again(spark, scratch, monkeypatch):
+    plans = []
+
+    def keep_plan(spark, folder, batch_id, build):
+        plans.append(build()._jdf.queryExecution().optimizedPlan().toString())
+        return batch_output(spark, folder, batch_id, build)
+
+    monkeypatch.setattr(dedup, "batch_output", keep_plan)
+    inp, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    raw = made_up_raw(spark)
+    for part in (raw.where("ingest_seq <= 8"), raw.where("ingest_seq > 8")):
+        part.coalesce(1).write.mode("append").parquet(inp)
+        run(start_dedup_sessions(spark, read_raw_stream(spark, inp), root))
+    assert len(plans) == 2 and not any("Aggregate" in plan for plan in plans)
+
+
+def test_dedup_stream_with_every_row_twice(spark, scratch):
+    inp, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    raw = made_up_raw(spark)
+    for part in (raw.where("ingest_seq <= 8"), raw.where("ingest_seq > 8")):
+        part.unionAll(part).coalesce(1).write.mode("append").parquet(inp)
+        run(start_dedup_sessions(spark, read_raw_stream(spark, inp), root))
+    kept = sorted(r.record_id for r in kept_sessions(spark, root).collect())
+    assert kept == ["r009", "r010", "r011", "r012", "r013"]
+    rejects = spark.read.parquet(os.path.join(root, "rejects")).groupBy("record_id", "reject_reason").count().collect()
+    # A row that was kept is displaced once; the others were never kept, and both copies are rejected.
+    assert {r.record_id: r["count"] for r in rejects} == {f"r{i:03d}": 2 if i in (1, 2, 3, 4, 14) else 1 for i in (1, 2, 3, 4, 5, 6, 7, 8, 14)}
+
+
 def test_daily_counts_stream_counts_late_copies_once(spark, scratch):
     raw = made_up_raw(spark)
     inp, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")

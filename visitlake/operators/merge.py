stream_dedup_sessions: compute each batch's kept rows once

Symptom: Every batch worked out its new kept rows twice, once for the rejects and once for the table, and shuffled them twice more on the way into the table.
Evidence: The plan had 54 exchanges, 44 sort aggregates and 62 sorts; over 0.06 GB of input the run wrote 879 MB of shuffle data and took 1866 CPU seconds a GB.
Fix: One aggregation over the batch and the rows kept so far is written beside the table, and the rejects only read its record ids. Rows that replace single partitions are laid out when they move into the table, no longer also before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2031 -> 1491 s, shuffle 12.45 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 7.71 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 8548 -> 6496 s, shuffle 75.80 -> 38.39 GB, spill 0.00 -> 0.00 GB, read 54.66 -> 45.95 GB, longest task 86 -> 69 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2231 -> 1442 s, shuffle 12.45 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 7.71 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -219,11 +219,15 @@ class Run:
         self.moves.append({"how": how, "staged": staged, "path": path, **details})
 
     def write(self, df: DataFrame, how: str, path: str, parts: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> int:
-        """Write ``df`` aside for the table at ``path``; returns its rows."""
+        """Write ``df`` aside for the table at ``path``; returns its rows.
+
+        Rows for single partitions are laid out when they move into the table, which writes them anew.
+        """
         staged = f"{self.folder}/{len(self.moves)}-{uuid.uuid4().hex[:6]}"
-        if parts:
-            df = df.repartitionByRange(*parts, *cluster_by)
-        df.write.partitionBy(*parts).parquet(staged)
+        if parts and how == "replace":
+            df.repartitionByRange(*parts, *cluster_by).write.partitionBy(*parts).parquet(staged)
+        else:
+            df.write.parquet(staged)
         self.add(how, staged, path, parts=list(parts), cluster_by=list(cluster_by), schema=df.schema.jsonValue())
         return self.spark.read.schema(df.schema).parquet(staged).count()
 

@@ -1,10 +1,9 @@
 """Streaming deduplication of raw session records into a newest-per-key table.
 
-Each micro-batch is flattened, reduced to its newest row per session key and
-combined with the rows already kept for the same dates; the newest of both
-wins, so the result does not depend on batch boundaries or on arrival order.
-The kept table is partitioned by session date and only touched dates are
-rewritten.  Rejects of a batch (missing keys, copies beaten within the batch,
+Each micro-batch is flattened and combined with the rows already kept for the
+same dates; the newest row of each session key wins, so the result does not
+depend on batch boundaries or on arrival order.  The kept table is partitioned
+by session date and only touched dates are rewritten.  Rejects of a batch (missing keys, copies beaten within the batch,
 and kept rows a newer copy displaces) are written once per batch id.
 """
 
@@ -16,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from visitlake.entities import LINEAGE, NEWEST_FIRST, REASON_DUPLICATE_PK, REASON_MISSING_PK, SESSION_COLUMNS, SESSION_KEY, SESSION_SCHEMA
+from visitlake.entities import LINEAGE, REASON_DUPLICATE_PK, REASON_MISSING_PK, SESSION_COLUMNS, SESSION_KEY, SESSION_SCHEMA
 from visitlake.operators import flatten as fl
 from visitlake.operators import stage as st
-from visitlake.operators.dedup import latest_per_key
-from visitlake.operators.merge import path_exists, prune_to_touched, replace_table
+from visitlake.operators.merge import Run, path_exists, prune_to_touched, replace_table, runs_of
 from visitlake.streaming.common import batch_output
 
 KEPT_COLUMNS = [*SESSION_COLUMNS, *LINEAGE, "ingest_seq"]
@@ -31,26 +29,25 @@ KEPT_SCHEMA = StructType([*SESSION_SCHEMA.fields, StructField("ingest_seq", Long
 def _apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, root: str) -> None:
     kept_path = f"{root}/kept"
     flat = fl.flatten_sessions(raw_batch).persist(StorageLevel.MEMORY_AND_DISK)
-    batch_newest = st.newest_sessions(flat).select(*KEPT_COLUMNS)
+    pool = st.session_keys_present(flat).select(*KEPT_COLUMNS)
     if path_exists(spark, kept_path):
         # Only the date partitions this batch touches are read.
-        current = prune_to_touched(spark.read.schema(KEPT_SCHEMA).parquet(kept_path).select(*KEPT_COLUMNS), batch_newest, "date")
-    else:
-        current = None
-    candidates = batch_newest if current is None else batch_newest.unionByName(current)
-    new_kept = latest_per_key(candidates, SESSION_KEY, NEWEST_FIRST)
+        kept = spark.read.schema(KEPT_SCHEMA).parquet(kept_path).select(*KEPT_COLUMNS)
+        pool = pool.unionByName(prune_to_touched(kept, pool, "date"))
+
+    # The new kept rows are computed once, beside the table; the rejects are what they leave of the pool.
+    run = Run(spark, runs_of(kept_path))
+    replace_table(spark, st.newest_sessions(pool), kept_path, ["date"], dynamic=True, cluster_by=["fullVisitorId", "visitId"], run=run)
 
     def rejects() -> DataFrame:
         cols = [*SESSION_COLUMNS, *LINEAGE]
         missing = flat.where(~st.all_not_null(SESSION_KEY)).select(*cols, F.lit(REASON_MISSING_PK).alias("reject_reason"))
-        keyed = st.session_keys_present(flat).select(*KEPT_COLUMNS)
-        pool = keyed if current is None else keyed.unionByName(current)
-        beaten = pool.join(new_kept.select("record_id"), "record_id", "left_anti")
+        beaten = pool.join(run.read(kept_path).select("record_id"), "record_id", "left_anti")
         return missing.unionByName(beaten.select(*cols, F.lit(REASON_DUPLICATE_PK).alias("reject_reason")))
 
     # Rejects are fixed from the state before this batch, then the state moves on.
     batch_output(spark, f"{root}/rejects", batch_id, rejects)
-    replace_table(spark, new_kept, kept_path, ["date"], dynamic=True, cluster_by=["fullVisitorId", "visitId"])
+    run.finish()
     flat.unpersist()
 
 
