@@ -1,6 +1,9 @@
 """Plan shape: JVM-only expressions, one JSON parse per plan, pruned scans, bounded broadcasts."""
 
-from visitlake.plans import batch, metrics
+import os
+
+from tests.helpers import raw_rows, session
+from visitlake.plans import batch, metrics, quality
 
 
 def plan_text(df) -> str:
@@ -64,3 +67,34 @@ def test_dictionary_lookup_fails_for_unknown_tables(spark, sf001):
 
     with pytest.raises(ValueError):
         profiling.data_dictionary(spark, sf001, table="no_such_table")
+
+
+def balance_of(spark, folder, sessions, daily):
+    for name, records in (("raw_ga_sessions", sessions), ("raw_daily_visits", daily)):
+        raw_rows(spark, records).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return quality.raw_stage_reject_balance(spark, folder)
+
+
+def test_balance_finds_records_on_both_sides(spark, scratch):
+    hit = {"hitNumber": 1}
+    day = {"visit_date": "2024-01-01", "total_visits": 3}
+    sessions = [
+        ("r1", 0, session(hits_sample=[hit, hit]), 1),
+        ("r1", 0, session(visitor=None, hits_sample=[hit]), 2),  # another record with the same id
+        ("r2", 9, session(), 3),  # a newer copy of the first
+        ("r3", 0, "no json", 4),
+        (None, 0, session(visitor="v"), 5),
+        (None, 0, session(visitor=None), 6),
+    ]
+    daily = [("d1", 0, day, 1), ("d2", 0, {"visit_date": "soon"}, 2), (None, 0, day, 3), (None, 0, {}, 4)]
+    got = {r.entity: tuple(r)[1:] for r in balance_of(spark, scratch, sessions, daily).collect()}
+    assert got == {"daily_visits": (4, 2, 2, True), "sessions": (6, 2, 5, False), "hits": (6, 4, 2, False)}
+
+
+def test_balance_of_empty_tables(spark, scratch):
+    assert {tuple(r)[1:] for r in balance_of(spark, scratch, [], []).collect()} == {(0, 0, 0, True)}
+
+
+def test_balance_works_out_the_rejects_once(spark, scratch):
+    balance = balance_of(spark, scratch, [("r1", 0, session(), 1)], [])
+    assert balance._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1

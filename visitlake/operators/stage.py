raw_stage_reject_balance: work out each side once and compare sides by record

Symptom: The check shuffled several times more data than it read.
Evidence: Over 0.06 GB of input it wrote 213 MB of shuffle data in 23 exchanges. The rejects were worked out twice, whole session rows were shuffled to find the newest copies although only their ids were used, and every single hit was joined to look for overlaps.
Fix: Each side is read once and its rows are counted by record, which gives both the totals and the overlap. The stage step can be asked for the columns that are needed, so it shares its shuffle with the rejects.
Effect: at 1 GB of input CPU 856 -> 851 s, shuffle 2.23 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 49 -> 55 s, peak JVM execution memory of a task 168 -> 218 MB; at 6 GB of input CPU 4198 -> 4321 s, shuffle 13.38 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 81 -> 124 s, peak JVM execution memory of a task 252 -> 268 MB; with hot keys, at 1 GB of input CPU 1041 -> 946 s, shuffle 2.23 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 60 -> 64 s, peak JVM execution memory of a task 168 -> 218 MB.

@@ -6,6 +6,7 @@ together hold every input row exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -50,9 +51,16 @@ def staged_session_keys(flat: DataFrame) -> DataFrame:
     return session_keys_present(flat).select(*SESSION_KEY).distinct()
 
 
-def stage_sessions_from_flat(flat: DataFrame) -> DataFrame:
-    """Stage rows: the 20 typed columns and lineage of the newest copy of each key."""
-    return newest_sessions(flat).select(*SESSION_COLUMNS, *LINEAGE)
+def stage_sessions_from_flat(flat: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Stage rows: the 20 typed columns and lineage of the newest copy of each key, or only ``columns`` of them.
+
+    Spark cannot tell which columns of the newest copy are used later, so it
+    shuffles all of them unless ``columns`` names those.
+    """
+    if columns is not None:
+        ordering = [*SESSION_KEY, *NEWEST_FIRST]
+        flat = flat.select(*ordering, *[c for c in columns if c not in ordering])
+    return newest_sessions(flat).select(*(columns or [*SESSION_COLUMNS, *LINEAGE]))
 
 
 def reject_sessions_from_flat(flat: DataFrame) -> DataFrame:

@@ -224,13 +224,20 @@ def lineage_trace(spark: SparkSession, base: str) -> DataFrame:
     return s.unionByName(daily)
 
 
-def _balance(entity: str, inputs: DataFrame, staged: DataFrame, rejected: DataFrame, ident: Sequence[str]) -> DataFrame:
-    i = inputs.agg(F.count(F.lit(1)).alias("input"))
-    s = staged.agg(F.count(F.lit(1)).alias("staged"))
-    r = rejected.agg(F.count(F.lit(1)).alias("rejected"))
-    both = staged.select(*ident).join(rejected.select(*ident), list(ident)).agg(F.count(F.lit(1)).alias("both"))
-    row = i.crossJoin(s).crossJoin(r).crossJoin(both)
-    return row.select(
+def _balance(entity: str, inputs: DataFrame, staged: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Counts of the inputs and of both sides, and whether each input is on exactly one side.
+
+    Both sides are read once: their rows are counted by record, and a record with rows on both is out of balance.
+    """
+    sides = staged.select("record_id", F.lit(True).alias("_staged")).unionAll(rejected.select("record_id", F.lit(False)))
+    records = sides.groupBy("record_id").agg(F.count_if("_staged").alias("_s"), F.count_if(~F.col("_staged")).alias("_r"))
+    on_both = F.col("record_id").isNotNull() & (F.col("_s") > 0) & (F.col("_r") > 0)
+    totals = records.agg(
+        F.coalesce(F.sum("_s"), F.lit(0)).alias("staged"),
+        F.coalesce(F.sum("_r"), F.lit(0)).alias("rejected"),
+        F.count_if(on_both).alias("both"),
+    )
+    return inputs.agg(F.count(F.lit(1)).alias("input")).crossJoin(totals).select(
         F.lit(entity).alias("entity"),
         "input",
         "staged",
@@ -242,25 +249,20 @@ def _balance(entity: str, inputs: DataFrame, staged: DataFrame, rejected: DataFr
 def raw_stage_reject_balance(spark: SparkSession, base: str) -> DataFrame:
     """Every raw record and unnested hit lands in exactly one of stage or reject.
 
-    The cross joins combine single-row aggregates only.
+    The cross joins combine single-row aggregates only.  The hits of every
+    record are numbered from 0, so records that share an id and have hits on
+    both sides have the same hit on both.
     """
     raw_d = read_table(spark, base, "raw_daily_visits")
     raw_s = read_table(spark, base, "raw_ga_sessions")
     flat_d = materialize(fl.flatten_daily_visits(raw_d))
     flat_s, flat_h = fl.flatten_sessions_and_hits(raw_s)
+    staged_s = st.stage_sessions_from_flat(flat_s, ["record_id"])
     return (
-        _balance("daily_visits", raw_d, st.stage_daily_from_flat(flat_d), st.reject_daily_from_flat(flat_d), ["record_id"])
-        .unionByName(
-            _balance("sessions", raw_s, st.stage_sessions_from_flat(flat_s), st.reject_sessions_from_flat(flat_s), ["record_id"])
-        )
+        _balance("daily_visits", raw_d, st.stage_daily_from_flat(flat_d), st.reject_daily_from_flat(flat_d))
+        .unionByName(_balance("sessions", raw_s, staged_s, st.reject_sessions_from_flat(flat_s)))
         .unionByName(
-            _balance(
-                "hits",
-                flat_h,
-                flat_h.where(st.hit_parent_present(flat_h)),
-                flat_h.where(~st.hit_parent_present(flat_h)),
-                ["record_id", "position"],
-            )
+            _balance("hits", flat_h, flat_h.where(st.hit_parent_present(flat_h)), flat_h.where(~st.hit_parent_present(flat_h)))
         )
     )
 
