@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from visitlake.llm import boilerplate, contamination, language, mixing, perplexity, repeats, rules, sharding, similarity, tokens
 from visitlake.llm.scratch import Scratch
+from visitlake.llm.words import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -208,6 +209,29 @@ def test_rare_words_have_classes_of_their_own(spark, monkeypatch):
     assert gain() == pytest.approx(carried)
 
 
+def test_last_class_table_counts_each_pair_of_tokens_once(spark, monkeypatch):
+    """Made-up words, of which most are not carried; some follow themselves."""
+    draw = random.Random(5)
+    texts = [None, "", "x1 x1 x1", "x1 x2 x2 x3", *(" ".join(f"w{min(draw.randrange(40), draw.randrange(40))}" for _ in range(draw.randrange(9))) for _ in range(200))]
+    sequence = np.concatenate([[perplexity.END], *(perplexity.block_tokens(data, bounds)[0] for _, _, data, bounds in text_blocks(pa.array(texts)))])
+    count, seen = perplexity.count_between, []
+
+    def compare(stream, words, classes, beside, placed):
+        table = count(stream, words, classes, beside, placed)
+        of = {r["word"]: r["class"] for r in placed.collect()}
+        expected = np.zeros_like(table)
+        for pair in itertools.pairwise(sequence.tolist()):
+            expected[of[pair[0]], of[pair[1]]] += 1
+        seen.append((len(of) - len(words), np.array_equal(table, expected)))
+        return table
+
+    for name, value in (("count_between", compare), ("FREQUENT", 12), ("FIRST", 5), ("PASSES", 1)):
+        monkeypatch.setattr(perplexity, name, value)
+    perplexity.learn(spark.createDataFrame([(t,) for t in texts], "text string"), Scratch(spark, "test"))
+    [(rare, same)] = seen
+    assert rare > 20 and same
+
+
 def test_exchange_ends_where_no_single_move_helps():
     steps = np.random.default_rng(4).integers(0, 9, (30, 30)).astype(float)
     likelihood = lambda of: perplexity.likelihood(np.eye(4)[of].T @ steps @ np.eye(4)[of])

@@ -330,6 +330,47 @@ def meet_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pack(word, cell, np.ones(len(word), np.int64))
 
 
+def count_beside(words: np.ndarray, classes: np.ndarray):
+    """Rows of ``hold_neighbours`` with the other's class to counts of one class after another: word, cell, n.
+
+    A word that is not in ``words`` comes with the class after it, for its own
+    class has yet to be joined.  All other counts have no word.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = finder(words)
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            word, side = (batch.column(i).flatten().to_numpy() for i in (0, 1))
+            other = np.repeat(batch.column(2).to_numpy().astype(np.int64), batch.column(0).value_lengths().to_numpy())
+            at = places(word)
+            mine = classes[at]
+            cell = np.where(side == BEFORE, other * CLASSES + mine, mine * CLASSES + other)
+            total += np.bincount(cell[at >= 0], minlength=len(total))
+            # Two words that both lack a class here stand in each other's rows; one of these counts.
+            rare = (at < 0) & (side != BEFORE)
+            yield pa.RecordBatch.from_arrays([pa.array(word[rare]), pa.array(other[rare]), pa.array(np.ones(rare.sum(), np.int64))], ["word", "cell", "n"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(total), pa.int64()), pa.array(np.arange(len(total))), pa.array(total)], ["word", "cell", "n"])
+
+    return run
+
+
+def count_between(stream: DataFrame, words: np.ndarray, classes: np.ndarray, beside: DataFrame, placed: DataFrame) -> np.ndarray:
+    """The counts of one class after another, once every word has a class.
+
+    ``beside`` has rows of ``hold_neighbours`` with the other's class.  Only
+    pairs of two words that are not in ``words`` are shuffled.
+    """
+    size = CLASSES + 1  # the last stands for words that are not in ``words``
+    table = square(stream.mapInArrow(count_steps(words, np.append(classes, CLASSES), size), "cell bigint, n bigint"), size)[:CLASSES, :CLASSES]
+    pairs = beside.mapInArrow(count_beside(words, classes), "word bigint, cell bigint, n bigint").join(placed.select("word", "class"), "word", "left")
+    table = table + square(pairs.select((F.coalesce("class", F.lit(0)) * CLASSES + F.col("cell")).alias("cell"), "n"), CLASSES)
+    # One token comes after each.  What a class still lacks are words that are not in ``words`` and follow themselves.
+    for r in placed.groupBy("class").agg(F.sum("n").alias("n")).collect():
+        table[r["class"], r["class"]] += r["n"] - table[r["class"]].sum()
+    return table
+
+
 def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by word to one row for each word: word, n, class, and the numbers for all it stands next to.
 
@@ -414,13 +455,17 @@ def cluster(stream: DataFrame, words: np.ndarray, frequent: Column, placed: Data
     for turn in range(PASSES + 1):
         carried = placed.where(frequent).select("word", "class").toArrow()
         classes = carried["class"].to_numpy()[np.argsort(carried["word"].to_numpy())]
-        near = stream.mapInArrow(meet(words, classes), "word bigint, near bigint, many binary")
-        others = loose.join(placed.where(~frequent & (F.col("class") >= 0)).select(F.col("word").alias("other"), "class"), "other")
-        others = others.select("words", "sides", "class").mapInArrow(meet_others, "word bigint, near bigint, many binary")
-        own = placed.select("word", (F.col("n") * (CLASSES + 1) + F.col("class") + 1) * CELLS + OWN_ROW, F.lit(None))
-        near = near.unionAll(others).unionAll(own).repartition("word").sortWithinPartitions("word")
-        near = work.save(near.mapInArrow(gather, "word bigint, n bigint, class int, near binary"), "near", ROWS)
-        table = square(near.mapInArrow(count_classes, "cell bigint, n bigint"), CLASSES)
+        beside = loose.join(placed.where(~frequent & (F.col("class") >= 0)).select(F.col("word").alias("other"), "class"), "other")
+        beside = beside.select("words", "sides", "class")
+        if turn == PASSES:  # no word chooses again, so their neighbours need not come together
+            table = count_between(stream, words, classes, beside, placed)
+        else:
+            near = stream.mapInArrow(meet(words, classes), "word bigint, near bigint, many binary")
+            others = beside.mapInArrow(meet_others, "word bigint, near bigint, many binary")
+            own = placed.select("word", (F.col("n") * (CLASSES + 1) + F.col("class") + 1) * CELLS + OWN_ROW, F.lit(None))
+            near = near.unionAll(others).unionAll(own).repartition("word").sortWithinPartitions("word")
+            near = work.save(near.mapInArrow(gather, "word bigint, n bigint, class int, near binary"), "near", ROWS)
+            table = square(near.mapInArrow(count_classes, "cell bigint, n bigint"), CLASSES)
         # Before the first pass most words have no class, so its likelihood says nothing.
         if turn:
             if likelihood(table) <= reached:
@@ -428,7 +473,7 @@ def cluster(stream: DataFrame, words: np.ndarray, frequent: Column, placed: Data
             best, reached = (placed, table), likelihood(table)
         if turn < PASSES:
             placed = work.save(near.mapInArrow(choose(table), "word bigint, n bigint, class int"), "classes", ROWS)
-        work.drop(near)
+            work.drop(near)
     work.drop(loose)
     return best
 
